@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialdesk.plans import analysis as an
 from trialdesk.plans import companies as co
+from trialdesk.plans import lines as ln
 from trialdesk.plans import studies as st
 from trialdesk.sources import tables
 
+# Line columns carried into the study table by jobs that need them.
+LINE_KEYS = ("line_id", "source_file", "line_no", "loaded_at")
+
 
 def _studies(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return st.clean_studies(tables.registry_lines(spark, folder), **kw)
@@ -95,3 +100,67 @@ def sponsors_not_in_parent_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def pharma_sponsor_activity(spark: SparkSession, folder: str) -> DataFrame:
     return co.pharma_sponsor_activity(_studies(spark, folder), _companies(spark, folder))
+
+
+# --- raw lines ---------------------------------------------------------------------
+
+def split_registry_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return ln.split_registry_fields(tables.registry_lines(spark, folder))
+
+
+def strip_comma_padding(spark: SparkSession, folder: str) -> DataFrame:
+    return ln.strip_comma_padding(tables.registry_lines(spark, folder))
+
+
+def field_count_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ln.field_count_profile(tables.registry_lines(spark, folder))
+
+
+def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return ln.file_load_audit(tables.registry_lines(spark, folder))
+
+
+def validate_registry_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return ln.validate_registry_lines(tables.registry_lines(spark, folder))
+
+
+# --- analyses of the study table ---------------------------------------------------
+
+def _analysis(fn):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(_studies(spark, folder))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+status_frequencies = _analysis(an.status_frequencies)
+funder_type_status_counts = _analysis(an.funder_type_status_counts)
+status_monthly_counts = _analysis(an.status_monthly_counts)
+termination_rate_by_sponsor = _analysis(an.termination_rate_by_sponsor)
+top_conditions_by_year = _analysis(an.top_conditions_by_year)
+top_sponsors_by_condition = _analysis(an.top_sponsors_by_condition)
+condition_pairs = _analysis(an.condition_pairs)
+intervention_type_frequencies = _analysis(an.intervention_type_frequencies)
+collaborator_frequencies = _analysis(an.collaborator_frequencies)
+enrollment_by_type = _analysis(an.enrollment_by_type)
+study_duration_by_type = _analysis(an.study_duration_by_type)
+overdue_studies_by_sponsor = _analysis(an.overdue_studies_by_sponsor)
+duplicate_ids = _analysis(an.duplicate_ids)
+sponsor_completion_trend = _analysis(an.sponsor_completion_trend)
+studies_completed_in_year = _analysis(an.studies_completed_in_year)
+completion_date_parts = _analysis(an.completion_date_parts)
+completed_months_alphabetical = _analysis(an.completed_months_alphabetical)
+distinct_sponsors = _analysis(an.distinct_sponsors)
+distinct_profile = _analysis(an.distinct_profile)
+preview_studies = _analysis(an.preview_studies)
+sponsor_name_variants = _analysis(an.sponsor_name_variants)
+sponsor_collaboration_degree = _analysis(an.sponsor_collaboration_degree)
+
+
+def latest_study_records(spark: SparkSession, folder: str) -> DataFrame:
+    return an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS))
+
+
+def normalized_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFrame:
+    return an.normalized_non_pharma_sponsors(_studies(spark, folder), _companies(spark, folder))

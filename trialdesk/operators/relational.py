@@ -45,14 +45,47 @@ def top_k(df: DataFrame, k: int, keys, n: str = "n") -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group, k: int, keys, n: str = "n",
-                    rank: str = "rank") -> DataFrame:
-    """Ranks 1..k of ``keys`` within each ``group`` by count descending, then
-    key ascending.  Input is already aggregated (one row per group and key),
-    so each window partition holds at most the distinct keys of one group."""
+                    rank: str = "rank", salt_buckets: int = 32) -> DataFrame:
+    """Ranks 1..k of ``keys`` within each ``group``, by count descending, then
+    key ascending.  ``df`` holds one row per group and key.
+
+    Two stages keep a group with very many keys from landing in one task:
+    first the top k within (group, hash(key) mod ``salt_buckets``), then the
+    top k of those at most ``salt_buckets * k`` rows per group.  Any overall
+    top-k row is in its bucket's top k, so the result is exact.
+    """
+    from pyspark.sql import Window
+    groups, key_names = _names(group), _names(keys)
+    order = [F.desc(n), *[F.asc_nulls_last(c) for c in key_names]]
+    salted = df.withColumn("_bucket", F.pmod(F.hash(*key_names), F.lit(salt_buckets)))
+    w1 = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    firsts = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_bucket")
+    w2 = Window.partitionBy(*groups).orderBy(*order)
+    return firsts.withColumn(rank, F.row_number().over(w2)).where(F.col(rank) <= k)
+
+
+def exact_median(df: DataFrame, group, value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values for
+    an even count), without gathering a group's values in one place.
+
+    Values are first counted per (group, value), which shrinks a hot group to
+    its distinct values; a running sum over those finds the middle ranks.
+    """
     from pyspark.sql import Window
-    w = Window.partitionBy(*_names(group)).orderBy(
-        F.desc(n), *[F.asc_nulls_last(c) for c in _names(keys)])
-    return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+    groups = _names(group)
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    total = Window.partitionBy(*groups)
+    ranked = (counts.withColumn("_cum", F.sum("_c").over(w))
+              .withColumn("_m", F.sum("_c").over(total)))
+    lo = F.floor((F.col("_m") + 1) / 2)
+    hi = F.floor(F.col("_m") / 2) + 1
+    start = F.col("_cum") - F.col("_c")
+    return (ranked.groupBy(*groups).agg(
+        ((F.min(F.when((start < lo) & (lo <= F.col("_cum")), F.col(value)))
+          + F.min(F.when((start < hi) & (hi <= F.col("_cum")), F.col(value)))) / 2.0)
+        .cast("double").alias(name)))
 
 
 def distinct_values(df: DataFrame, cols) -> DataFrame:
@@ -124,3 +157,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     size does not grow with the fact data.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on same-named keys where NULL equals NULL (for group keys
+    that include a NULL group); the keys appear once, from the left side."""
+    keys = _names(keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
