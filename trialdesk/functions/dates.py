@@ -53,15 +53,16 @@ def date_text_parts(col) -> tuple[Column, Column]:
 
 def month_full_name(month) -> Column:
     """``January`` .. ``December`` for 1..12, ``Unknown`` otherwise."""
+    m = as_col(month).cast("int")
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.coalesce(F.try_element_at(names, as_col(month).cast("int")), F.lit("Unknown"))
+    return F.coalesce(F.when(m.between(1, 12), F.get(names, m - 1)), F.lit("Unknown"))
 
 
 def month_abbreviation_of_number(month) -> Column:
     """``Jan`` .. ``Dec`` for 1..12, NULL otherwise."""
     m = as_col(month).cast("int")
     abbrs = F.array(*[F.lit(a) for a in MONTH_ABBRS])
-    return F.when(m.between(1, 12), F.try_element_at(abbrs, m))
+    return F.when(m.between(1, 12), F.get(abbrs, m - 1))
 
 
 def month_abbreviation(token) -> Column:
