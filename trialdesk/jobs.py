@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trialdesk.plans import analysis as an
 from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
+from trialdesk.plans import snapshots as sn
 from trialdesk.plans import studies as st
 from trialdesk.sources import tables
+from trialdesk.sources.archives import damaged_archives, scan_zip_lines, unzip_archives
 
 # Line columns carried into the study table by jobs that need them.
 LINE_KEYS = ("line_id", "source_file", "line_no", "loaded_at")
@@ -164,3 +166,46 @@ def latest_study_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFrame:
     return an.normalized_non_pharma_sponsors(_studies(spark, folder), _companies(spark, folder))
+
+
+# --- zipped yearly snapshots -----------------------------------------------------------
+
+def unzip_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every member of the readable archives."""
+    return scan_zip_lines(tables.export_archives(spark, folder))
+
+
+def damaged_export_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives that cannot be opened, with the error."""
+    return damaged_archives(unzip_archives(tables.export_archives(spark, folder)))
+
+
+def ingest_export_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.ingest_export_archives(tables.export_archives(spark, folder))
+
+
+def _snapshots_and_current(spark: SparkSession, folder: str):
+    snapshot_rows = sn.ingest_export_archives(tables.export_archives(spark, folder))
+    current = an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS))
+    return snapshot_rows, current
+
+
+def merge_study_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.merge_study_snapshots(*_snapshots_and_current(spark, folder))
+
+
+def snapshot_study_counts(spark: SparkSession, folder: str) -> DataFrame:
+    snapshot_rows = sn.ingest_export_archives(tables.export_archives(spark, folder))
+    return sn.snapshot_study_counts(snapshot_rows, _studies(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.status_transitions(*_snapshots_and_current(spark, folder))
+
+
+def study_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.study_changes_between_snapshots(*_snapshots_and_current(spark, folder))
+
+
+def archive_condition_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.archive_condition_growth(*_snapshots_and_current(spark, folder))
