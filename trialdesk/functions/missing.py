@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from trialdesk.functions._util import as_col
 
+# Text that reads as floating-point NaN: any letter case, white space around it.
+NAN_TEXT_PATTERN = r"^\s*(?i:nan)\s*$"
+
 
 def is_missing(col, data_type: T.DataType | None = None) -> Column:
     """True for NULL, and for values that read as floating-point NaN.
@@ -18,7 +21,9 @@ def is_missing(col, data_type: T.DataType | None = None) -> Column:
     """
     c = as_col(col)
     if data_type is None or isinstance(data_type, T.StringType):
-        return c.isNull() | F.coalesce(F.isnan(c.try_cast("double")), F.lit(False))
+        # A pattern test instead of a cast to double: parsing every cell as a
+        # number is far slower, and only the NaN spelling matters here.
+        return c.isNull() | c.rlike(NAN_TEXT_PATTERN)
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()

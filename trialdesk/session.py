@@ -7,6 +7,7 @@ final tables are written, under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,8 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from the SparkContext (``setCheckpointDir``) or the
-    ``spark.checkpoint.dir`` setting; raise when neither is set, because a
-    machine-local fallback would break on a cluster.
+    ``spark.checkpoint.dir`` setting.  When neither is set, a local-mode
+    session gets a new local folder; on a cluster this raises, because a
+    machine-local folder is not visible to the executors.
     """
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
@@ -51,6 +53,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return spark.sparkContext.getCheckpointDir() or conf_dir
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine session: the local disk is the shared storage.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trialdesk-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(e.g. --conf spark.checkpoint.dir=hdfs:///tmp/checkpoints)")
