@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialdesk.plans import analysis as an
+from trialdesk.plans import answers, exports, incremental
 from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
 from trialdesk.plans import snapshots as sn
 from trialdesk.plans import studies as st
+from trialdesk.session import shared_output_dir
 from trialdesk.sources import tables
 from trialdesk.sources.archives import damaged_archives, scan_zip_lines, unzip_archives
 
@@ -209,3 +211,24 @@ def study_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFra
 
 def archive_condition_growth(spark: SparkSession, folder: str) -> DataFrame:
     return sn.archive_condition_growth(*_snapshots_and_current(spark, folder))
+
+
+# --- runs that write tables ------------------------------------------------------------
+
+def registry_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest and answer every registry question in one run; the study table,
+    the null profile and each answer are written under a new shared folder."""
+    out = shared_output_dir(spark, "registry_answers")
+    return answers.registry_answers(tables.registry_lines(spark, folder), tables.company_lines(spark, folder), out)
+
+
+def partitioned_study_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = shared_output_dir(spark, "partitioned_study_export")
+    return exports.partitioned_study_export(_studies(spark, folder), out)
+
+
+def incremental_study_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply all deliveries present in the folder's lines to a new study table."""
+    base = shared_output_dir(spark, "incremental_study_ingest")
+    incremental.ingest_new_deliveries(tables.registry_lines(spark, folder), f"{base}/table", f"{base}/ledger")
+    return incremental.read_study_table(spark, f"{base}/table")
