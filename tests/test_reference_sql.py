@@ -12,8 +12,11 @@ import pytest
 from trialdesk import jobs
 from trialdesk.plans import analysis as an
 from trialdesk.plans import companies as co
+from trialdesk.plans import answers, exports, incremental
 from trialdesk.plans import lines as ln
+from trialdesk.plans import registry_views as views
 from trialdesk.plans import studies as st
+from trialdesk.streaming import runs as stream_runs
 
 TABLES = ["registry_lines", "company_lines", "export_archives"]
 
@@ -61,8 +64,20 @@ CASES = {
     "preview_studies": an.PREVIEW_STUDIES_SQL,
     "sponsor_collaboration_degree": an.SPONSOR_COLLABORATION_DEGREE_SQL,
     "latest_study_records": an.LATEST_STUDY_RECORDS_SQL,
+    "registry_answers": answers.REGISTRY_ANSWERS_SQL,
+    "partitioned_study_export": exports.PARTITIONED_STUDY_EXPORT_SQL,
+    "incremental_study_ingest": incremental.INCREMENTAL_STUDY_INGEST_SQL,
 }
 
+# Single-operator views: function name -> reference SQL.
+VIEWS = sorted(
+    name[:-4].lower() for name in dir(views)
+    if name.endswith("_SQL") and not name.startswith("_")
+    and getattr(getattr(views, name[:-4].lower(), None), "__module__", None) == views.__name__)
+
+STREAMS = ["stream_clean_studies", "stream_type_frequencies", "stream_sponsor_counts", "stream_completed_by_month",
+           "stream_lines_per_hour", "stream_exports_per_day", "stream_late_files"]
+
 # Jobs whose row order is part of the answer.
 ORDERED = {"study_type_frequencies", "top_conditions", "condition_frequencies", "completed_by_month",
            "top_sponsors", "terminated_by_month", "monthly_chart_series", "top_non_pharma_sponsors",
@@ -89,10 +104,26 @@ def duck_rows(folder, sql):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_dir, folder_name, name):
-    folder = os.path.join(data_dir, folder_name)
-    got = [tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, folder).collect()]
-    want = duck_rows(folder, CASES[name])
-    if name in ORDERED:
+    _check(spark, getattr(jobs, name), os.path.join(data_dir, folder_name), CASES[name], name in ORDERED)
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_view_matches_reference_sql(spark, data_dir, name):
+    ordered = name in {"first_study_rows", "sponsors_by_frequency", "rows_per_completion_month",
+                       "terminated_months_by_label", "top_four_study_types", "completed_months_filled"}
+    _check(spark, getattr(views, name), os.path.join(data_dir, "odd"), getattr(views, name.upper() + "_SQL"), ordered)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_final_state_matches_batch_sql(spark, data_dir, name):
+    _check(spark, getattr(stream_runs, name), os.path.join(data_dir, "sf0.01"),
+           getattr(stream_runs, name.upper() + "_SQL"), False)
+
+
+def _check(spark, job, folder, sql, ordered):
+    got = [tuple(_norm(v) for v in r) for r in job(spark, folder).collect()]
+    want = duck_rows(folder, sql)
+    if ordered:
         assert got == want
     else:
         assert Counter(got) == Counter(want)

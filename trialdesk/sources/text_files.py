@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from trialdesk.functions.text import literal_replace, split_string
 
 
-def scan_text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str, with_file: bool = False,
+                    line_sep: str | None = None) -> DataFrame:
     """One row per line of the text file(s) at ``path``, blank lines kept.
 
-    ``with_file`` adds the file each line came from, read from the scan's
-    hidden ``_metadata`` column.
+    Lines end at ``\n``, ``\r\n`` or ``\r`` unless ``line_sep`` names the
+    one separator.  ``with_file`` adds the file each line came from, read
+    from the scan's hidden ``_metadata`` column.
     """
-    df = spark.read.text(path)
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    df = reader.text(path)
     if with_file:
         df = df.select("value", F.col("_metadata.file_path").alias("file_path"))
     return df
