@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialdesk.plans import analysis as an
-from trialdesk.plans import answers, exports, incremental
+from trialdesk.plans import answers, estimates, exports, incremental, network
 from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
 from trialdesk.plans import snapshots as sn
@@ -232,3 +232,25 @@ def incremental_study_ingest(spark: SparkSession, folder: str) -> DataFrame:
     base = shared_output_dir(spark, "incremental_study_ingest")
     incremental.ingest_new_deliveries(tables.registry_lines(spark, folder), f"{base}/table", f"{base}/ledger")
     return incremental.read_study_table(spark, f"{base}/table")
+
+
+# --- network -----------------------------------------------------------------------------
+
+def org_components(spark: SparkSession, folder: str) -> DataFrame:
+    return network.org_components(_studies(spark, folder))
+
+
+def org_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.org_pagerank(_studies(spark, folder))
+
+
+# --- estimates and samples -----------------------------------------------------------------
+
+approx_distinct_studies = _analysis(estimates.approx_distinct_studies)
+approx_distinct_sponsors = _analysis(estimates.approx_distinct_sponsors)
+approx_top_conditions = _analysis(estimates.approx_top_conditions)
+approx_enrollment_quantiles = _analysis(estimates.approx_enrollment_quantiles)
+
+
+def stratified_study_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.stratified_study_sample(latest_study_records(spark, folder))
