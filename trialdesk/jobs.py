@@ -9,15 +9,17 @@ DataFrame.  They are the entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialdesk.plans import analysis as an
-from trialdesk.plans import answers, estimates, exports, incremental, network
+from trialdesk.plans import answers, estimates, exports, incremental, models, network, topics
 from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
 from trialdesk.plans import snapshots as sn
 from trialdesk.plans import studies as st
 from trialdesk.session import shared_output_dir
 from trialdesk.sources import tables
+from trialdesk.operators.similarity import similar_pairs
 from trialdesk.sources.archives import damaged_archives, scan_zip_lines, unzip_archives
 
 # Line columns carried into the study table by jobs that need them.
@@ -254,3 +256,22 @@ approx_enrollment_quantiles = _analysis(estimates.approx_enrollment_quantiles)
 
 def stratified_study_sample(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.stratified_study_sample(latest_study_records(spark, folder))
+
+
+# --- similarity, learning and topics --------------------------------------------------------
+
+def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    pairs = similar_pairs(_studies(spark, folder), "id", "study_title", threshold=0.8)
+    return pairs.select(F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "similarity")
+
+
+def predict_study_type(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_study_type(latest_study_records(spark, folder))
+
+
+def predict_termination(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_termination(latest_study_records(spark, folder))
+
+
+def condition_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.condition_clusters(_studies(spark, folder))
