@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from trialdesk.functions._util import as_col
 
 
+# Characters with a meaning in Java regular expressions.
+REGEX_METACHARACTERS = ".$|()[]{}^?*+\\"
+
+
 def regex_quote(text: str) -> str:
-    """Java-regex literal for ``text`` (split() takes a pattern, not a string)."""
-    if "\\E" in text:
-        return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
-    return "\\Q" + text + "\\E"
+    """Java-regex literal for ``text`` (split() takes a pattern, not a string).
+
+    A single character is escaped with one backslash only when needed, so the
+    JVM's fast path for one-character separators applies."""
+    return "".join("\\" + ch if ch in REGEX_METACHARACTERS else ch for ch in text)
 
 
 def regex_remove(col, pattern: str) -> Column:

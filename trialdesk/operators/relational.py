@@ -113,11 +113,17 @@ def join_anti(left: DataFrame, right: DataFrame, left_on: str, right_on: str) ->
 def join_not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
     """``left_col NOT IN (SELECT right_col FROM right)`` with SQL null logic: a
     NULL left value never qualifies, and one NULL on the right empties the
-    result.  Planned as a null-aware anti join; nothing is collected."""
-    spark = left.sparkSession
-    return spark.sql(
-        f"SELECT * FROM {{left}} WHERE `{left_col}` NOT IN (SELECT `{right_col}` FROM {{right}})",
-        left=left, right=right)
+    result.
+
+    Written as a NULL check on the right (a job that stops at the first NULL)
+    and an ordinary anti join, so Spark may shuffle both sides; a ``NOT IN``
+    subquery would instead need a broadcastable right side or fall back to a
+    nested-loop join."""
+    right_has_null = right.where(F.col(right_col).isNull()).limit(1).count() > 0
+    if right_has_null:
+        return left.limit(0)
+    keys = right.select(F.col(right_col).alias("_not_in_key")).distinct()
+    return join_anti(left.where(F.col(left_col).isNotNull()), keys, left_col, "_not_in_key")
 
 
 def month_scaffold(spark: SparkSession, keys: dict[str, Sequence] | None = None,

@@ -78,12 +78,16 @@ def clean_studies(lines: DataFrame, keep=("line_id",), value: str = "value",
     ``keep`` names input columns carried through (``line_id`` by default).
     """
     body, fields = study_fields(value)
-    kept = lines.where(is_data_line(body, fields, min_fields))
+    # The split array is projected once and every column reads it, instead of
+    # each of the 14 columns re-splitting the line.
+    staged = lines.select(*[F.col(k) for k in keep], F.col(value).alias("_line"),
+                          body.alias("_body"), fields.alias("_fields"))
+    kept = staged.where(is_data_line(F.col("_body"), F.col("_fields"), min_fields))
     if strict:
-        kept = kept.where(raise_on_long(fields, len(STUDY_COLUMNS), F.col(value)))
-    cols = positional_columns(fields, STUDY_COLUMNS)
-    cols[0] = literal_replace(F.get(fields, 0), '"').alias("id")
-    cols[-1] = regex_remove(F.get(fields, len(STUDY_COLUMNS) - 1), '[",]').alias("completion")
+        kept = kept.where(raise_on_long(F.col("_fields"), len(STUDY_COLUMNS), F.col("_line")))
+    cols = positional_columns(F.col("_fields"), STUDY_COLUMNS)
+    cols[0] = literal_replace(F.get(F.col("_fields"), 0), '"').alias("id")
+    cols[-1] = regex_remove(F.get(F.col("_fields"), len(STUDY_COLUMNS) - 1), '[",]').alias("completion")
     return kept.select(*[F.col(k) for k in keep], *cols)
 
 
