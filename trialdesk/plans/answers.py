@@ -8,6 +8,8 @@ its own table, and the answers are returned together as one long table of
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,6 @@ def registry_answers(lines: DataFrame, company_lines: DataFrame, out_dir: str, y
     st.clean_studies(lines).write.mode("overwrite").parquet(f"{base}/studies")
     studies = spark.read.parquet(f"{base}/studies")
     companies = ingest_company_list(company_lines, COMPANY_TYPES)
-    st.null_profile(studies).write.mode("overwrite").parquet(f"{base}/null_profile")
 
     chart = st.monthly_chart_series(studies, year)
     monthly = {f"{s.lower()}_{year}": chart.where(F.col("status") == s) for s in (st.COMPLETED, st.TERMINATED)}
@@ -51,8 +52,15 @@ def registry_answers(lines: DataFrame, company_lines: DataFrame, out_dir: str, y
                         F.col("month_abbr").alias("label"), F.col("n").cast("bigint").alias("n"))
            for q, df in monthly.items()},
     }
-    for question, answer in answers.items():
-        answer.write.mode("overwrite").parquet(f"{base}/answers/{question}")
+    extra = {"null_profile": st.null_profile(studies)}
+    # The answers are small, independent jobs over the written study table;
+    # submitting them from several threads lets Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=min(8, len(answers))) as pool:
+        writes = [pool.submit(answer.write.mode("overwrite").parquet, f"{base}/answers/{question}")
+                  for question, answer in answers.items()]
+        writes += [pool.submit(df.write.mode("overwrite").parquet, f"{base}/{name}") for name, df in extra.items()]
+        for done in writes:
+            done.result()
     return spark.read.parquet(*[f"{base}/answers/{q}" for q in answers]).select(*ANSWER_COLUMNS)
 
 
