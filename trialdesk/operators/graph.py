@@ -49,32 +49,41 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "id", damping: float = 0.85,
-             tolerance: float = 1e-7, max_rounds: int = 500) -> DataFrame:
+             tolerance: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """(vertex, rank): PageRank of an undirected graph (each link counted
     once in each direction), ranks summing to 1.  Vertices without links
-    spread their rank evenly over all vertices.  Stops when the largest
-    relative change of a round falls below ``tolerance``."""
+    spread their rank evenly over all vertices.
+
+    Stops when the largest relative change of a round is below ``tolerance``;
+    the remaining error is then at most about ``tolerance * d / (1 - d)``.
+    Each round writes its ranks with a reliable checkpoint (a round reads the
+    previous ranks twice, so without cutting lineage the plan would double
+    every round), then one aggregation measures the change and yields the
+    rank held by vertices without links for the next round."""
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    verts = vertices.select(F.col(vertex).alias("v")).distinct().checkpoint(eager=True)
-    n = verts.count()
     arcs = _both_directions(edges)
     degree = arcs.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
+    verts = (vertices.select(F.col(vertex).alias("v")).distinct()
+             .join(degree, "v", "left").select("v", (F.coalesce("deg", F.lit(0)) == 0).alias("dangling"))
+             .checkpoint(eager=True))
+    n = verts.count()
     weighted = (arcs.join(degree, arcs.src == degree.v)
                 .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint(eager=True))
-    dangling = verts.join(degree, "v", "left_anti").checkpoint(eager=True)
-    ranks = verts.select("v", F.lit(1.0 / n).alias("rank"))
-    for round_no in range(1, max_rounds + 1):
-        lost = dangling.join(ranks, "v").agg(F.sum("rank")).first()[0] or 0.0
+    ranks = verts.select("v", "dangling", F.lit(1.0 / n).alias("rank"))
+    lost = verts.where("dangling").count() / n
+    for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * lost / n
-        contrib = (weighted.join(ranks, weighted.src == ranks.v)
+        contrib = (weighted.join(ranks.select("v", "rank"), weighted.src == ranks.v)
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         new = (ranks.join(contrib, "v", "left")
-               .select("v", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
+               .select("v", "dangling", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("_old")))
         new = new.checkpoint(eager=True)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0]
-        ranks = new.select("v", "rank")
-        if delta is None or delta < tolerance:
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("lost")).first()
+        ranks = new.select("v", "dangling", "rank")
+        lost = stats["lost"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tolerance:
             break
     return ranks.select(F.col("v").alias(vertex), "rank")
