@@ -107,3 +107,25 @@ def test_joins_against_parents(studies, companies):
 def test_distinct_sponsor_count_counts_null(studies):
     from trialdesk.operators.relational import count_distinct_values
     assert rows(count_distinct_values(studies, "sponsor")) == [(7,)]
+
+
+def test_failed_strict_write_leaves_no_data(spark, scratch):
+    import glob
+    import os
+    path = os.path.join(scratch, "strict")
+    with pytest.raises(Exception, match="more than 14 fields"):
+        st.clean_studies(fixtures.registry_lines(spark), strict=True).write.parquet(path)
+    assert not glob.glob(os.path.join(path, "*.parquet")) and not os.path.exists(os.path.join(path, "_SUCCESS"))
+
+
+def test_validation_outputs_cover_every_line_once(spark, scratch):
+    import os
+    from trialdesk.plans.lines import write_validated
+    lines = fixtures.registry_lines(spark)
+    write_validated(lines, os.path.join(scratch, "valid"), os.path.join(scratch, "quarantine"))
+    valid = spark.read.parquet(os.path.join(scratch, "valid"))
+    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    ids = [r.line_id for r in valid.select("line_id").union(quarantine.select("line_id")).collect()]
+    assert sorted(ids) == sorted(r.line_id for r in lines.collect())
+    reasons = {r.line_id: r.reason for r in quarantine.collect()}
+    assert reasons[0] == "header" and reasons[len(fixtures.study_lines_text()) - 1] == "blank"

@@ -34,16 +34,26 @@ def _companies(spark: SparkSession, folder: str) -> DataFrame:
     return co.ingest_company_list(tables.company_lines(spark, folder))
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table under a new shared folder and return the table
+    read back.  A failed write commits nothing."""
+    path = shared_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- study table and the core questions ---------------------------------------
 
 def clean_studies(spark: SparkSession, folder: str) -> DataFrame:
-    """The 14-column study table, one row per data line, with its line_id."""
-    return _studies(spark, folder)
+    """Write the 14-column study table (one row per data line, with its
+    line_id) and return it."""
+    return _written(spark, _studies(spark, folder), "studies")
 
 
 def clean_studies_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """As clean_studies, but the job fails on a kept line with more than 14 fields."""
-    return _studies(spark, folder, strict=True)
+    """As clean_studies, but the job fails, writing nothing, when a kept line
+    has more than 14 fields."""
+    return _written(spark, _studies(spark, folder, strict=True), "studies_strict")
 
 
 def study_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +99,8 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- company list ----------------------------------------------------------------
 
 def ingest_company_list(spark: SparkSession, folder: str) -> DataFrame:
-    return _companies(spark, folder)
+    """Write the typed company table and return it."""
+    return _written(spark, _companies(spark, folder), "companies")
 
 
 def penalty_totals_by_parent(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +138,11 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_registry_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ln.validate_registry_lines(tables.registry_lines(spark, folder))
+    """Write the valid lines as study rows and the quarantined lines with
+    their reason; return the quarantine."""
+    base = shared_output_dir(spark, "validated")
+    ln.write_validated(tables.registry_lines(spark, folder), f"{base}/studies", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 # --- analyses of the study table ---------------------------------------------------
@@ -185,7 +200,11 @@ def damaged_export_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_export_archives(spark: SparkSession, folder: str) -> DataFrame:
-    return sn.ingest_export_archives(tables.export_archives(spark, folder))
+    """Write the snapshot study table and the list of damaged archives;
+    return the snapshot table."""
+    base = shared_output_dir(spark, "snapshots")
+    sn.write_snapshot_ingest(tables.export_archives(spark, folder), f"{base}/studies", f"{base}/damaged")
+    return spark.read.parquet(f"{base}/studies")
 
 
 def _snapshots_and_current(spark: SparkSession, folder: str):
@@ -195,7 +214,14 @@ def _snapshots_and_current(spark: SparkSession, folder: str):
 
 
 def merge_study_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return sn.merge_study_snapshots(*_snapshots_and_current(spark, folder))
+    """Write the merged study table (damaged archives set aside) and return it."""
+    base = shared_output_dir(spark, "merged")
+    sn.write_snapshot_ingest(tables.export_archives(spark, folder), f"{base}/snapshots", f"{base}/damaged")
+    snapshot_rows = spark.read.parquet(f"{base}/snapshots")
+    current = an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS))
+    merged = sn.merge_study_snapshots(snapshot_rows, current)
+    merged.write.mode("overwrite").parquet(f"{base}/studies")
+    return spark.read.parquet(f"{base}/studies")
 
 
 def snapshot_study_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,15 +116,10 @@ def valid_study_rows(lines: DataFrame) -> DataFrame:
 def write_validated(lines: DataFrame, studies_path: str, quarantine_path: str) -> None:
     """Write valid lines as study rows and quarantined lines with their reason.
 
-    The classification is written once and both outputs read it back, so
-    the raw lines are parsed a single time."""
-    classified = classify_registry_lines(lines)
-    staged = studies_path.rstrip("/") + "_classified"
-    classified.write.mode("overwrite").parquet(staged)
-    back = lines.sparkSession.read.parquet(staged)
-    clean_studies(back.where(F.col("reason").isNull())).write.mode("overwrite").parquet(studies_path)
-    (back.where(F.col("reason").isNotNull()).select("line_id", "source_file", "line_no", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+    Each output classifies the raw lines itself: classifying is a cheap map
+    step, cheaper than writing and re-reading a staged copy of every line."""
+    valid_study_rows(lines).write.mode("overwrite").parquet(studies_path)
+    validate_registry_lines(lines).write.mode("overwrite").parquet(quarantine_path)
 
 
 # --- DuckDB reference SQL -----------------------------------------------------
