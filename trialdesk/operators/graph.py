@@ -5,8 +5,8 @@ grouped aggregation, so the work is spread by vertex; a vertex with very
 many links still reaches its reducer as one partial aggregate per map task.
 Each round's result is written with a reliable ``checkpoint()`` (to the
 session's checkpoint folder), so the plan stays one round deep however long
-the run, and a lost executor costs at most one round.  Only one number per round (a convergence measure) reaches the
-driver.
+the run, and a lost executor costs at most one round.  Only one number per
+round (a convergence measure) reaches the driver.
 """
 
 from __future__ import annotations

@@ -32,7 +32,6 @@ from trialdesk.plans.sqltext import MONTH_ABBR_SQL, sql_date, with_studies
 from trialdesk.plans.studies import (
     CLEAN_STUDIES_SQL,
     COMPLETED,
-    CONDITION_TOKENS_SQL,
     STUDY_COLUMNS,
     TERMINATED,
     condition_tokens,

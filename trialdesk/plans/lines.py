@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trialdesk.functions.text import literal_replace, split_string, trim_chars
 from trialdesk.operators.relational import group_count
-from trialdesk.plans.studies import HEADER_TEXT, STUDY_COLUMNS, _HEADER_SQL, clean_studies, study_fields
+from trialdesk.plans.studies import _HEADER_SQL, HEADER_TEXT, clean_studies, study_fields
 
 # Export time inside a chunk file name: ctg_<yyyyMMddTHHmm>_...
 EXPORT_TIME_PATTERN = r"ctg_([0-9]{8}T[0-9]{4})"
