@@ -38,7 +38,8 @@ def test_parsing_stays_in_the_jvm(spark, folder):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # A plan without an exchange is not adaptive, so its code-generated
     # stages show before it runs: the whole parse is one fused stage.
-    assert "*(1) Project" in plan_of(jobs.clean_studies(spark, folder), "simple")
+    cleaned = st.clean_studies(tables.registry_lines(spark, folder))
+    assert "*(1) Project" in plan_of(cleaned, "simple")
 
 
 def test_scan_reads_only_needed_columns(spark, folder):
