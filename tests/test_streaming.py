@@ -76,3 +76,29 @@ def test_late_file_alerts_once_per_delivery(spark, waves, scratch):
     rows = sj.read_table(spark, out, ["source_file", "loaded_at", "exported_at", "lag_hours"]).collect()
     keys = [(r.source_file, r.loaded_at) for r in rows]
     assert len(keys) == len(set(keys)) and all(r.lag_hours > 24 for r in rows)
+
+
+def test_export_day_counts_include_files_landing_late(spark, scratch):
+    # Made-up deliveries for the test: three export days, the first file
+    # landing 40 days after its export, after the others were processed.
+    from tests import fixtures
+    data = [t for t in fixtures.study_lines_text() if t.startswith('"S')]
+    deliveries = [
+        ("registry_export_2023/ctg_20230301T0900_000_00000.csv", "2023-03-02 10:00:00"),
+        ("registry_export_2023/ctg_20230310T0900_000_00001.csv", "2023-03-11 10:00:00"),
+        ("registry_export_2023/ctg_20230201T0900_000_00002.csv", "2023-03-13 10:00:00"),
+    ]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    line_id = 0
+    for i, (source_file, loaded_at) in enumerate(deliveries):
+        rows = []
+        for no, text in enumerate(data, start=1):
+            rows.append((line_id, source_file, no, text, pd.Timestamp(loaded_at)))
+            line_id += 1
+        frame = pd.DataFrame(rows, columns=["line_id", "source_file", "line_no", "value", "loaded_at"])
+        frame.to_parquet(os.path.join(landing, f"delivery_{i}.parquet"), index=False)
+        run_stream(spark, sj.start_exports_per_day, landing, out, checkpoint)
+    got = {str(r.export_day): r.n_data for r in sj.read_totals(spark, out, ["export_day"], ["n_data"]).collect()}
+    assert got == {"2023-03-01": len(data), "2023-03-10": len(data), "2023-02-01": len(data)}
