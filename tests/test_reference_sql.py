@@ -127,3 +127,15 @@ def _check(spark, job, folder, sql, ordered):
         assert got == want
     else:
         assert Counter(got) == Counter(want)
+
+
+@pytest.mark.parametrize("name", ["file_load_audit", "stream_exports_per_day", "stream_lines_per_hour",
+                                  "stream_late_files"])
+def test_time_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    job = getattr(jobs, name, None) or getattr(stream_runs, name)
+    sql = CASES.get(name) or getattr(stream_runs, name.upper() + "_SQL")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        _check(spark, job, os.path.join(data_dir, "sf0.01"), sql, False)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
