@@ -55,3 +55,15 @@ def test_partitioned_export_reads_back_whole(spark, data_dir, scratch):
     assert sum(r.n_rows for r in counts) == studies.count()
     back = spark.read.parquet(path).select(*studies.columns)
     assert bag(back.collect()) == bag(studies.collect())
+
+
+def test_redelivery_without_data_lines_clears_the_file(spark, scratch):
+    from tests import fixtures
+    lines = fixtures.registry_lines(spark)
+    table, ledger = os.path.join(scratch, "table"), os.path.join(scratch, "ledger")
+    incremental.ingest_new_deliveries(lines, table, ledger)
+    assert incremental.read_study_table(spark, table).count() == 11
+    # The same file delivered again later, holding only its header line.
+    again = lines.where(F.col("line_id") == 0).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY"))
+    assert incremental.ingest_new_deliveries(again, table, ledger) == 1
+    assert incremental.read_study_table(spark, table).count() == 0

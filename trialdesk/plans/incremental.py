@@ -7,7 +7,9 @@ State lives in two folders:
   * a ledger of applied deliveries (source_file, loaded_at), appended after
     the table write succeeds.
 
-A run that stops between the two writes leaves the ledger behind the table;
+A file whose newest delivery holds no data line is written as one tombstone
+row, so its earlier rows are still replaced.  A run that stops between the
+two writes leaves the ledger behind the table;
 the next run sees the same deliveries as new and rewrites the same
 partitions with the same rows, so re-running is always safe.
 """
@@ -58,14 +60,22 @@ def ingest_new_deliveries(lines: DataFrame, table_path: str, ledger_path: str) -
     if n_files:
         rows = clean_studies(lines.join(bounded_broadcast(todo), ["source_file", "loaded_at"], "left_semi"),
                              keep=("line_id", "source_file", "line_no"))
-        (rows.sortWithinPartitions("source_file").write.mode("overwrite")
+        # A file whose newest delivery has no data line still replaces its
+        # partition: it gets one tombstone row (NULL line_id) that readers skip.
+        empty_files = todo.select("source_file").join(rows.select("source_file").distinct(), "source_file",
+                                                      "left_anti")
+        tombstones = empty_files.select(*[
+            F.col("source_file") if c == "source_file" else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+            for c in rows.columns])
+        (rows.unionByName(tombstones).sortWithinPartitions("source_file").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table_path))
         todo.write.mode("append").parquet(ledger_path)
     return n_files
 
 
 def read_study_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+    """The current study table (tombstones of emptied files left out)."""
+    return spark.read.parquet(table_path).where(F.col("line_id").isNotNull()).select(*TABLE_COLUMNS)
 
 
 # DuckDB reference SQL: clean_studies over the newest delivery of each file.
