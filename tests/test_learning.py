@@ -100,5 +100,7 @@ def test_condition_topics_cover_every_condition(spark, folder):
     topics = jobs.condition_clusters(spark, folder).collect()
     names = [r.condition for r in topics]
     assert len(names) == len(set(names))
+    assert all(0 <= r.topic < 12 and 0.0 < r.weight <= 1.0 for r in topics)
+    assert len({r.topic for r in topics}) > 1
     tokens = {r.condition for r in jobs.condition_frequencies(spark, folder).collect() if r.condition != ""}
     assert set(names) == tokens
