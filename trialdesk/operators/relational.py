@@ -159,10 +159,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     ``max_rows`` rows; otherwise return it unchanged so Spark shuffles both
     sides (adaptive execution may still pick a broadcast at run time).
 
-    The check runs one count over ``df``; use it for reference lists whose
-    size does not grow with the fact data.
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a
+    large input; use it for reference lists, which stay small next to the
+    fact data.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
