@@ -2,8 +2,10 @@
 
 Each function takes a SparkSession and the folder holding
 ``registry_lines.parquet``, ``company_lines.parquet`` and
-``export_archives.parquet`` and returns the job's result as a lazy
-DataFrame.  They are the entry points a scheduler or notebook calls.
+``export_archives.parquet``.  Questions return their answer as a lazy
+DataFrame; ingest jobs write their tables under a new folder below the
+session's ``spark.checkpoint.dir`` and return them read back.  They are the
+entry points a scheduler calls.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
 from trialdesk.plans import snapshots as sn
 from trialdesk.plans import studies as st
+from trialdesk.operators.similarity import similar_pairs
 from trialdesk.session import shared_output_dir
 from trialdesk.sources import tables
-from trialdesk.operators.similarity import similar_pairs
 from trialdesk.sources.archives import damaged_archives, scan_zip_lines, unzip_archives
 
 # Line columns carried into the study table by jobs that need them.
