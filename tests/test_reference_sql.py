@@ -93,12 +93,21 @@ def _norm(v):
     return v
 
 
-def duck_rows(folder, sql):
+# Spark type names and the DuckDB types the reference SQL must produce.
+DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double": "DOUBLE", "date": "DATE",
+              "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "array<string>": "VARCHAR[]"}
+
+
+def duck_con(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
+    return con
+
+
+def duck_rows(folder, sql):
+    return [tuple(_norm(v) for v in r) for r in duck_con(folder).sql(sql).fetchall()]
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -121,7 +130,10 @@ def test_stream_final_state_matches_batch_sql(spark, data_dir, name):
 
 
 def _check(spark, job, folder, sql, ordered):
-    got = [tuple(_norm(v) for v in r) for r in job(spark, folder).collect()]
+    df = job(spark, folder)
+    schema = [(r[0], r[1]) for r in duck_con(folder).sql(f"DESCRIBE {sql}").fetchall()]
+    assert [(n, DUCK_TYPES.get(t, t)) for n, t in df.dtypes] == schema
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
     want = duck_rows(folder, sql)
     if ordered:
         assert got == want

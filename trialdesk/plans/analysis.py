@@ -284,7 +284,8 @@ STATUS_MONTHLY_COUNTS_SQL = _s(
     f"SELECT status, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS n "
     f"FROM (SELECT status, {_D} AS d FROM s) WHERE d IS NOT NULL GROUP BY 1, 2, 3")
 TERMINATION_RATE_BY_SPONSOR_SQL = _s(
-    "SELECT sponsor, count_if(status = 'COMPLETED') AS n_completed, count_if(status = 'TERMINATED') AS n_terminated, "
+    "SELECT sponsor, CAST(count_if(status = 'COMPLETED') AS BIGINT) AS n_completed, "
+    "CAST(count_if(status = 'TERMINATED') AS BIGINT) AS n_terminated, "
     "count_if(status = 'TERMINATED') / count(*) AS termination_rate FROM s "
     "WHERE sponsor IS NOT NULL AND status IN ('COMPLETED', 'TERMINATED') GROUP BY 1")
 TOP_CONDITIONS_BY_YEAR_SQL = _s(

@@ -89,7 +89,7 @@ STREAM_COMPLETED_BY_MONTH_SQL = with_studies(
     f"SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS n FROM "
     f"(SELECT {sql_date('completion')} AS d FROM s WHERE status = 'COMPLETED') WHERE d IS NOT NULL GROUP BY 1, 2")
 STREAM_LINES_PER_HOUR_SQL = (
-    f"SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS n_lines, count_if({_IS_DATA}) AS n_data "
+    f"SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS n_lines, CAST(count_if({_IS_DATA}) AS BIGINT) AS n_data "
     "FROM registry_lines GROUP BY 1")
 STREAM_EXPORTS_PER_DAY_SQL = (
     f"SELECT CAST({_EXPORTED} AS DATE) AS export_day, count(*) AS n_data FROM registry_lines "
