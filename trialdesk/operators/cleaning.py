@@ -46,6 +46,12 @@ def positional_columns(fields, names: Sequence[str]) -> list[Column]:
     return [F.get(arr, i).alias(name) for i, name in enumerate(names)]
 
 
+def last_field(fields) -> Column:
+    """The last element of an array (NULL for an empty or NULL array)."""
+    arr = as_col(fields)
+    return F.when(F.size(arr) > 0, F.element_at(arr, -1))
+
+
 def raise_on_long(fields, limit: int, describe: Column) -> Column:
     """A filter condition that fails the job on a row with more than ``limit``
     fields, and is true otherwise.  Used inside ``where`` so column pruning

@@ -88,6 +88,14 @@ def exact_median(df: DataFrame, group, value: str, name: str = "median") -> Data
         .cast("double").alias(name)))
 
 
+def preview_rows(df: DataFrame, n: int = 20, order=None) -> DataFrame:
+    """The first ``n`` rows in a fixed order (``order`` columns, NULL last),
+    so the preview repeats from run to run; planned as a top-k."""
+    if order is None:
+        return df.limit(n)
+    return df.orderBy(*[F.asc_nulls_last(c) for c in _names(order)]).limit(n)
+
+
 def distinct_values(df: DataFrame, cols) -> DataFrame:
     return df.select(*_names(cols)).distinct()
 

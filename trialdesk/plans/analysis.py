@@ -22,6 +22,7 @@ from trialdesk.operators.relational import (
     group_count,
     join_anti,
     join_null_safe,
+    preview_rows,
     sort_by_count,
     sort_by_key,
     top_k,
@@ -217,7 +218,7 @@ def distinct_profile(studies: DataFrame, columns=STUDY_COLUMNS) -> DataFrame:
 
 def preview_studies(studies: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows by id (NULL last), then line_id: a repeatable preview."""
-    return studies.orderBy(F.asc_nulls_last("id"), "line_id").limit(n)
+    return preview_rows(studies, n, ["id", "line_id"])
 
 
 def sponsor_name_variants(studies: DataFrame) -> DataFrame:

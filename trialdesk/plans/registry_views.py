@@ -29,6 +29,7 @@ from trialdesk.operators.cleaning import (
     filter_min_fields,
     filter_non_empty,
     filter_null,
+    last_field,
     scan_ragged_tsv,
 )
 from trialdesk.operators.relational import (
@@ -39,6 +40,7 @@ from trialdesk.operators.relational import (
     join_anti,
     join_left_outer,
     join_not_in,
+    preview_rows,
     sort_by_count,
     sort_by_key,
     sort_by_label,
@@ -90,7 +92,7 @@ def raw_fields_without_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_study_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` study rows in line order."""
-    return _studies(spark, folder).orderBy("line_id").limit(n)
+    return preview_rows(_studies(spark, folder), n, "line_id")
 
 
 # --- projections and filters -----------------------------------------------------------
@@ -104,7 +106,7 @@ def first_sponsor_and_last_fields(spark: SparkSession, folder: str) -> DataFrame
     _, fields = study_fields()
     return _lines(spark, folder).select(
         "line_id", F.get(fields, 0).alias("first_field"), F.get(fields, 6).alias("seventh_field"),
-        F.get(fields, F.size(fields) - 1).alias("last_field"))
+        last_field(fields).alias("last_field"))
 
 
 def studies_with_completion_date(spark: SparkSession, folder: str) -> DataFrame:
