@@ -27,10 +27,23 @@ def table_stream_path(folder: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def run_stream(spark: SparkSession, start: Callable, source_path: str, out: str, checkpoint: str) -> None:
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session sharing ``spark``'s context with its own SQL settings, where
+    stateful streams get ``state_partitions`` partitions (default: the
+    cluster's default parallelism).  The caller's session is not changed; a
+    checkpoint keeps the partition count of its first run."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions",
+                     str(state_partitions or spark.sparkContext.defaultParallelism))
+    return session
+
+
+def run_stream(spark: SparkSession, start: Callable, source_path: str, out: str, checkpoint: str,
+               state_partitions: int | None = None) -> None:
     """Run one availableNow pass of a streaming job; call again with the same
     folders after new files land (or after a stop) to continue."""
-    query = start(sj.registry_line_stream(spark, source_path), out, checkpoint)
+    session = stream_session(spark, state_partitions)
+    query = start(sj.registry_line_stream(session, source_path), out, checkpoint)
     query.awaitTermination()
 
 
