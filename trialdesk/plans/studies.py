@@ -70,7 +70,7 @@ def has_min_fields(body, min_fields: int, sep: str = "\t"):
     return (F.length(body) - F.length(F.replace(body, F.lit(sep), F.lit("")))) >= min_fields - 1
 
 
-def is_data_line(body, fields=None, min_fields: int = 2):
+def is_data_line(body, min_fields: int = 2):
     """Not a header and at least ``min_fields`` fields (a blank line has one)."""
     return (body != F.lit(HEADER_TEXT)) & has_min_fields(body, min_fields)
 
@@ -92,7 +92,7 @@ def clean_studies(lines: DataFrame, keep=("line_id",), value: str = "value",
     # each of the 14 columns re-splitting the line.
     staged = lines.select(*[F.col(k) for k in keep], F.col(value).alias("_line"),
                           body.alias("_body"), fields.alias("_fields"))
-    kept = staged.where(is_data_line(F.col("_body"), min_fields=min_fields))
+    kept = staged.where(is_data_line(F.col("_body"), min_fields))
     if strict:
         kept = kept.where(raise_on_long(F.col("_fields"), len(STUDY_COLUMNS), F.col("_line")))
     cols = positional_columns(F.col("_fields"), STUDY_COLUMNS)

@@ -83,9 +83,9 @@ def start_completed_by_month(lines: DataFrame, path: str, checkpoint: str,
 def start_lines_per_hour(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Lines and data lines per UTC hour of landing time.  No watermark: every
     line counts however late; the state is one row per hour."""
-    body, fields = study_fields()
+    body, _ = study_fields()
     counts = (lines.groupBy(F.window("loaded_at", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(is_data_line(body, fields)).alias("n_data"))
+              .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(is_data_line(body)).alias("n_data"))
               .select(F.col("w.start").alias("window_start"), "n_lines", "n_data"))
     return _start_totals(counts, path, checkpoint, available_now)
 
@@ -96,9 +96,9 @@ def start_exports_per_day(lines: DataFrame, path: str, checkpoint: str, availabl
 
     The watermark on export time allows deliveries ``lateness`` behind the
     newest export seen; state for days older than that is dropped."""
-    body, fields = study_fields()
+    body, _ = study_fields()
     exp = exported_at(F.col("source_file"))
-    data = (lines.where(is_data_line(body, fields))
+    data = (lines.where(is_data_line(body))
             .select(utc_instant(exp).alias("event_time"), F.to_date(exp).alias("export_day")))
     counts = (data.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 day").alias("w"), "export_day")
