@@ -59,42 +59,52 @@ def clean_studies_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def study_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct study ids (NULL counted as one value)."""
     return st.study_count(_studies(spark, folder))
 
 
 def study_type_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per non-NULL study type, most frequent first."""
     return st.study_type_frequencies(_studies(spark, folder))
 
 
 def top_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent condition tokens."""
     return st.top_conditions(_studies(spark, folder))
 
 
 def condition_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every condition token, most frequent first."""
     return st.condition_frequencies(_studies(spark, folder))
 
 
 def top_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent sponsors that are not a listed parent company."""
     return st.top_non_pharma_sponsors(_studies(spark, folder), _companies(spark, folder))
 
 
 def completed_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed rows per completion month of 2023, with month names."""
     return st.completed_by_month(_studies(spark, folder))
 
 
 def top_sponsors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent sponsors, NULL included."""
     return st.top_sponsors(_studies(spark, folder))
 
 
 def terminated_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminated rows per completion month of 2023, with month abbreviations."""
     return st.terminated_by_month(_studies(spark, folder))
 
 
 def monthly_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-filled monthly points of 2023 for completed and terminated rows."""
     return st.monthly_chart_series(_studies(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing (NULL or NaN-text) cells per study column, in one row."""
     return st.null_profile(_studies(spark, folder))
 
 
@@ -106,36 +116,44 @@ def ingest_company_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def penalty_totals_by_parent(spark: SparkSession, folder: str) -> DataFrame:
+    """Enforcement records and penalty totals per parent company."""
     return co.penalty_totals_by_parent(_companies(spark, folder))
 
 
 def studies_with_company_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every study row with the company records of its sponsor, unmatched rows kept."""
     return co.studies_with_company_records(_studies(spark, folder), _companies(spark, folder))
 
 
 def sponsors_not_in_parent_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per sponsor passing SQL NOT IN against all parent-company values."""
     return co.sponsors_not_in_parent_list(_studies(spark, folder), _companies(spark, folder))
 
 
 def pharma_sponsor_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Study rows, distinct ids and penalties of parent companies that sponsor studies."""
     return co.pharma_sponsor_activity(_studies(spark, folder), _companies(spark, folder))
 
 
 # --- raw lines ---------------------------------------------------------------------
 
 def split_registry_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw line split on TAB, with no trimming or quote handling."""
     return ln.split_registry_fields(tables.registry_lines(spark, folder))
 
 
 def strip_comma_padding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw line after the legacy doubled-comma and end-trimming clean-up."""
     return ln.strip_comma_padding(tables.registry_lines(spark, folder))
 
 
 def field_count_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines per number of TAB-separated fields."""
     return ln.field_count_profile(tables.registry_lines(spark, folder))
 
 
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: line kinds, export time, landing delay and whether it was superseded."""
     return ln.file_load_audit(tables.registry_lines(spark, folder))
 
 
@@ -182,10 +200,12 @@ sponsor_collaboration_degree = _analysis(an.sponsor_collaboration_degree)
 
 
 def latest_study_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per study id, from its most recently loaded line."""
     return an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS))
 
 
 def normalized_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFrame:
+    """Top sponsors by matching key (NFKC, case, spacing) outside the parent list."""
     return an.normalized_non_pharma_sponsors(_studies(spark, folder), _companies(spark, folder))
 
 
@@ -227,19 +247,23 @@ def merge_study_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_study_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct ids per yearly snapshot and in the current export."""
     snapshot_rows = sn.ingest_export_archives(tables.export_archives(spark, folder))
     return sn.snapshot_study_counts(snapshot_rows, _studies(spark, folder))
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids per (2022 status, current status) pair."""
     return sn.status_transitions(*_snapshots_and_current(spark, folder))
 
 
 def study_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Each id as added, removed, changed or same between 2022 and now."""
     return sn.study_changes_between_snapshots(*_snapshots_and_current(spark, folder))
 
 
 def archive_condition_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct studies per condition in the 2022 snapshot and now, and the change."""
     return sn.archive_condition_growth(*_snapshots_and_current(spark, folder))
 
 
@@ -253,6 +277,7 @@ def registry_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partitioned_study_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the study table partitioned by completion year; rows per partition."""
     out = shared_output_dir(spark, "partitioned_study_export")
     return exports.partitioned_study_export(_studies(spark, folder), out)
 
@@ -267,10 +292,12 @@ def incremental_study_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # --- network -----------------------------------------------------------------------------
 
 def org_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each organisation with the smallest name in its collaboration cluster."""
     return network.org_components(_studies(spark, folder))
 
 
 def org_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of each organisation in the sponsor-collaborator network."""
     return network.org_pagerank(_studies(spark, folder))
 
 
@@ -283,23 +310,28 @@ approx_enrollment_quantiles = _analysis(estimates.approx_enrollment_quantiles)
 
 
 def stratified_study_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible one-percent sample of study ids, each drawn independently."""
     return estimates.stratified_study_sample(latest_study_records(spark, folder))
 
 
 # --- similarity, learning and topics --------------------------------------------------------
 
 def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of different ids whose titles have shingle Jaccard similarity >= 0.8."""
     pairs = similar_pairs(_studies(spark, folder), "id", "study_title", threshold=0.8)
     return pairs.select(F.col("key_a").alias("id_a"), F.col("key_b").alias("id_b"), "similarity")
 
 
 def predict_study_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted study type for every id (learned from labelled, not held-out ids)."""
     return models.predict_study_type(latest_study_records(spark, folder))
 
 
 def predict_termination(spark: SparkSession, folder: str) -> DataFrame:
+    """Termination risk for finished and open studies (random forest)."""
     return models.predict_termination(latest_study_records(spark, folder))
 
 
 def condition_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each condition's topic from an LDA model of conditions across study rows."""
     return topics.condition_clusters(_studies(spark, folder))

@@ -43,10 +43,12 @@ DIGITS_PATTERN = r"^[0-9]+$"
 
 
 def status_frequencies(studies: DataFrame) -> DataFrame:
+    """Rows per status (NULL and '' are groups), most frequent first."""
     return sort_by_count(group_count(studies, "status"), "status")
 
 
 def funder_type_status_counts(studies: DataFrame) -> DataFrame:
+    """Rows per (funder type, status) pair."""
     return group_count(studies, ["funder_type", "status"])
 
 
@@ -58,6 +60,7 @@ def status_monthly_counts(studies: DataFrame) -> DataFrame:
 
 
 def termination_rate_by_sponsor(studies: DataFrame) -> DataFrame:
+    """Completed and terminated rows per sponsor and the terminated share."""
     finished = studies.where(F.col("sponsor").isNotNull() & F.col("status").isin(COMPLETED, TERMINATED))
     counts = finished.groupBy("sponsor").agg(
         F.count_if(F.col("status") == COMPLETED).alias("n_completed"),
@@ -67,6 +70,7 @@ def termination_rate_by_sponsor(studies: DataFrame) -> DataFrame:
 
 
 def top_conditions_by_year(studies: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent conditions of each completion year."""
     d = date_of_text(F.col("completion"))
     dated = studies.where(d.isNotNull()).withColumn("year", F.year(d))
     counts = group_count(condition_tokens(dated, keep=["year"]), ["year", "condition"])
@@ -75,6 +79,7 @@ def top_conditions_by_year(studies: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_sponsors_by_condition(studies: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` sponsors with most rows of each condition."""
     rows = studies.where(F.col("sponsor").isNotNull())
     counts = group_count(condition_tokens(rows, keep=["sponsor"]), ["condition", "sponsor"])
     return (top_k_per_group(counts, "condition", k, "sponsor")
@@ -98,6 +103,7 @@ def condition_pairs(studies: DataFrame, k: int = 20) -> DataFrame:
 
 
 def intervention_type_frequencies(studies: DataFrame) -> DataFrame:
+    """Intervention tokens per kind (the text before the first ': ')."""
     tokens = explode_delimited(filter_non_empty(studies, "interventions"), "interventions", "|",
                                "token", drop_empty_tokens=True)
     kinds = tokens.select(F.substring_index(F.col("token"), ": ", 1).alias("intervention_type"))
@@ -105,11 +111,13 @@ def intervention_type_frequencies(studies: DataFrame) -> DataFrame:
 
 
 def collaborator_tokens(studies: DataFrame, keep=()) -> DataFrame:
+    """One row per non-empty collaborator token of each row."""
     return explode_delimited(filter_non_empty(studies, "collaborators"), "collaborators", "|",
                              "collaborator", keep=keep, drop_empty_tokens=True)
 
 
 def collaborator_frequencies(studies: DataFrame) -> DataFrame:
+    """Occurrences of each collaborator, most frequent first."""
     return sort_by_count(group_count(collaborator_tokens(studies), "collaborator"), "collaborator")
 
 
@@ -120,6 +128,7 @@ def enrollment_number(col) -> F.Column:
 
 
 def enrollment_by_type(studies: DataFrame) -> DataFrame:
+    """Rows, enrollment count, sum, mean, exact median and maximum per study type."""
     rows = studies.select("type", enrollment_number(F.col("enrollment")).alias("enr"))
     stats = rows.groupBy("type").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -134,6 +143,7 @@ def enrollment_by_type(studies: DataFrame) -> DataFrame:
 
 
 def study_duration_by_type(studies: DataFrame) -> DataFrame:
+    """Days from start to completion per type: count, mean and exact median."""
     start, end = date_of_text(F.col("start")), date_of_text(F.col("completion"))
     rows = (studies.select("type", F.datediff(end, start).alias("days"))
             .where(F.col("days").isNotNull() & (F.col("days") >= 0)))
@@ -143,6 +153,7 @@ def study_duration_by_type(studies: DataFrame) -> DataFrame:
 
 
 def overdue_studies_by_sponsor(studies: DataFrame, before: str = "2023-01-01") -> DataFrame:
+    """Distinct open studies per sponsor whose completion date lies before ``before``."""
     d = date_of_text(F.col("completion"))
     overdue = studies.where(F.col("sponsor").isNotNull() & F.col("status").isin(OPEN_STATUSES)
                             & (d < F.lit(before).cast("date")))
@@ -176,18 +187,21 @@ def latest_study_records(studies: DataFrame) -> DataFrame:
 
 
 def sponsor_completion_trend(studies: DataFrame) -> DataFrame:
+    """Completed rows per sponsor and completion year."""
     d = date_of_text(F.col("completion"))
     rows = studies.where((F.col("status") == COMPLETED) & d.isNotNull()).select("sponsor", F.year(d).alias("year"))
     return group_count(rows, ["sponsor", "year"])
 
 
 def studies_completed_in_year(studies: DataFrame, year: int = 2023) -> DataFrame:
+    """Completed rows whose completion date lies in ``year``, with that date."""
     d = date_of_text(F.col("completion"))
     return (studies.where((F.col("status") == COMPLETED) & (F.year(d) == year))
             .select("line_id", "id", "sponsor", "completion", d.alias("completion_date")))
 
 
 def completion_date_parts(studies: DataFrame) -> DataFrame:
+    """Validated and text-token year and month of every row's completion."""
     d = date_of_text(F.col("completion"))
     text_year, text_month = date_text_parts(F.col("completion"))
     return studies.select("line_id", "completion", F.year(d).alias("year"), F.month(d).alias("month"),
@@ -205,6 +219,7 @@ def completed_months_alphabetical(studies: DataFrame, year: int = 2023) -> DataF
 
 
 def distinct_sponsors(studies: DataFrame) -> DataFrame:
+    """The distinct sponsor values (NULL is one)."""
     return studies.select("sponsor").distinct()
 
 
@@ -264,6 +279,7 @@ def organisation_rows(studies: DataFrame) -> DataFrame:
 
 
 def sponsor_collaboration_degree(studies: DataFrame) -> DataFrame:
+    """Distinct partners and rows per organisation of the collaboration network."""
     links = organisation_links(studies)
     ends = links.select(F.col("a").alias("organization")).unionAll(links.select(F.col("b").alias("organization")))
     degree = group_count(ends, "organization", "degree")

@@ -54,36 +54,43 @@ def _run(spark: SparkSession, folder: str, name: str, start: Callable) -> str:
 
 
 def stream_clean_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lines into an appended study table; return the table."""
     out = _run(spark, folder, "stream_clean_studies", sj.start_clean_studies)
     return sj.read_table(spark, out, sj.STUDY_TABLE_COLUMNS)
 
 
 def stream_type_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream running rows per study type; return the final totals."""
     out = _run(spark, folder, "stream_type_frequencies", sj.start_type_frequencies)
     return sj.read_totals(spark, out, ["type"], ["n"])
 
 
 def stream_sponsor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream running rows per sponsor; return the final totals."""
     out = _run(spark, folder, "stream_sponsor_counts", sj.start_sponsor_counts)
     return sj.read_totals(spark, out, ["sponsor"], ["n"])
 
 
 def stream_completed_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream running completed rows per completion year and month."""
     out = _run(spark, folder, "stream_completed_by_month", sj.start_completed_by_month)
     return sj.read_totals(spark, out, ["year", "month"], ["n"])
 
 
 def stream_lines_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream lines and data lines per UTC hour of landing time."""
     out = _run(spark, folder, "stream_lines_per_hour", sj.start_lines_per_hour)
     return sj.read_totals(spark, out, ["window_start"], ["n_lines", "n_data"])
 
 
 def stream_exports_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream data lines per export day, counting files that land late."""
     out = _run(spark, folder, "stream_exports_per_day", sj.start_exports_per_day)
     return sj.read_totals(spark, out, ["export_day"], ["n_data"])
 
 
 def stream_late_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream one alert per delivery landing over a day after its export."""
     out = _run(spark, folder, "stream_late_files", sj.start_late_files)
     return sj.read_table(spark, out, ["source_file", "loaded_at", "exported_at", "lag_hours"])
 
