@@ -18,6 +18,7 @@ from trialdesk.streaming import runs as stream_runs
 
 
 def available_jobs() -> dict:
+    """Job functions taking (spark, folder), by name."""
     found = {}
     for module in (jobs, stream_runs):
         for name, fn in inspect.getmembers(module, callable):
@@ -30,6 +31,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="trialdesk", description="Run a registry job over delivered tables.")
     parser.add_argument("job", choices=sorted(registry))

@@ -1,3 +1,5 @@
+"""Small shared helper for the column functions."""
+
 from __future__ import annotations
 
 from pyspark.sql import Column

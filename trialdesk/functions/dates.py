@@ -26,6 +26,7 @@ MONTH_ABBRS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 
 
 def strip_space(col) -> Column:
+    """The text with white space trimmed from both ends."""
     return F.regexp_replace(as_col(col), r"^\s+|\s+$", "")
 
 

@@ -27,10 +27,12 @@ def filter_min_fields(df: DataFrame, fields, n: int) -> DataFrame:
 
 
 def filter_not_null(df: DataFrame, col) -> DataFrame:
+    """Keep rows whose value is not NULL."""
     return df.where(as_col(col).isNotNull())
 
 
 def filter_null(df: DataFrame, col) -> DataFrame:
+    """Keep only rows whose value is NULL."""
     return df.where(as_col(col).isNull())
 
 

@@ -31,6 +31,7 @@ def sort_by_count(df: DataFrame, keys, n: str = "n") -> DataFrame:
 
 
 def sort_by_key(df: DataFrame, keys) -> DataFrame:
+    """Keys ascending, NULL last."""
     return df.orderBy(*[F.asc_nulls_last(k) for k in _names(keys)])
 
 
@@ -97,6 +98,7 @@ def preview_rows(df: DataFrame, n: int = 20, order=None) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, cols) -> DataFrame:
+    """The distinct values (or value tuples) of ``cols``."""
     return df.select(*_names(cols)).distinct()
 
 
@@ -159,6 +161,7 @@ def fill_missing_months(counts: DataFrame, month: str = "month", n: str = "n",
 
 
 def count_rows_col(name: str = "n") -> Column:
+    """A row-count aggregate named ``name``."""
     return F.count(F.lit(1)).alias(name)
 
 

@@ -76,6 +76,7 @@ def band_keys(signature: Column, bands: int, rows: int) -> Column:
 
 
 def jaccard(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two arrays taken as sets."""
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 

@@ -31,6 +31,7 @@ def _ranked(df: DataFrame, question: str, label: str) -> DataFrame:
 
 
 def registry_answers(lines: DataFrame, company_lines: DataFrame, out_dir: str, year: int = 2023) -> DataFrame:
+    """Clean once, write the study table, null profile and every answer; return the answers as one long table."""
     spark = lines.sparkSession
     base = out_dir.rstrip("/")
     st.clean_studies(lines).write.mode("overwrite").parquet(f"{base}/studies")

@@ -14,6 +14,7 @@ QUARTILES_AND_P90 = (0.25, 0.5, 0.75, 0.9)
 
 
 def approx_distinct_studies(studies: DataFrame) -> DataFrame:
+    """HyperLogLog estimate of the distinct non-NULL study ids."""
     return approx_distinct(studies, "id", name="n_studies_estimate")
 
 
@@ -31,6 +32,7 @@ def approx_top_conditions(studies: DataFrame, share: float = 0.01, slack: float
 
 
 def approx_enrollment_quantiles(studies: DataFrame, qs=QUARTILES_AND_P90) -> DataFrame:
+    """Approximate enrollment quartiles and 90th percentile per study type."""
     rows = studies.select("type", enrollment_number(F.col("enrollment")).alias("enrollment"))
     return approx_quantiles(rows, "enrollment", qs, by=["type"]).select(
         "type", F.col("q").cast("double"), F.col("value").cast("bigint").alias("enrollment"))

@@ -30,6 +30,7 @@ LEDGER_SCHEMA = "source_file STRING, loaded_at TIMESTAMP_NTZ"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:

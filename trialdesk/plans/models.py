@@ -22,6 +22,7 @@ STUDY_TYPES = ["INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS"]
 
 
 def held_out(id_col: str = "id") -> F.Column:
+    """True for ids kept out of training (last character 0)."""
     return F.col(id_col).endswith("0")
 
 

@@ -12,6 +12,7 @@ from trialdesk.plans.analysis import organisation_links, organisation_rows
 
 
 def organisations(studies: DataFrame) -> DataFrame:
+    """Every organisation of the network, one row each."""
     return organisation_rows(studies).select("organization")
 
 

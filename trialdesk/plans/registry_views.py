@@ -98,6 +98,7 @@ def first_study_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame
 # --- projections and filters -----------------------------------------------------------
 
 def study_ids_and_sponsors(spark: SparkSession, folder: str) -> DataFrame:
+    """Study id and sponsor of each cleaned row."""
     return _studies(spark, folder).select("line_id", F.col("id").alias("study_id"), "sponsor")
 
 
@@ -132,14 +133,17 @@ def lines_with_study_type_field(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def studies_without_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows whose type is NULL."""
     return filter_null(_studies(spark, folder), "type").select("line_id", "id")
 
 
 def studies_with_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows whose conditions cell is neither NULL nor empty."""
     return filter_non_empty(_studies(spark, folder), "conditions").select("line_id", "conditions")
 
 
 def completed_interventional_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed interventional rows (exact, case-sensitive tests)."""
     s = _studies(spark, folder)
     return s.where((F.col("status") == COMPLETED) & (F.col("type") == "INTERVENTIONAL")).select("line_id", "id")
 
@@ -160,21 +164,25 @@ def condition_mentions(spark: SparkSession, folder: str) -> DataFrame:
 # --- joins ------------------------------------------------------------------------------
 
 def studies_with_parent_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each study row with every equal parent-company name; unmatched rows once."""
     rows = _studies(spark, folder).select("line_id", "sponsor")
     return join_left_outer(rows, _parents(spark, folder), "sponsor", "parent_company")
 
 
 def studies_of_non_parent_sponsors(spark: SparkSession, folder: str) -> DataFrame:
+    """Study rows whose sponsor equals no parent company (NULL sponsors kept)."""
     rows = _studies(spark, folder).select("line_id", "sponsor")
     return join_anti(rows, _parents(spark, folder), "sponsor", "parent_company")
 
 
 def studies_sponsor_not_in_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Study rows passing sponsor NOT IN the parent column, SQL null logic."""
     rows = _studies(spark, folder).select("line_id", "sponsor")
     return join_not_in(rows, _parents(spark, folder), "sponsor", "parent_company")
 
 
 def completed_months_filled(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    """Completed rows per month of ``year``, all twelve months, zero-filled."""
     counts = status_by_month(_studies(spark, folder), [COMPLETED], year).drop("status")
     return sort_by_key(fill_missing_months(counts), "month")
 
@@ -182,34 +190,41 @@ def completed_months_filled(spark: SparkSession, folder: str, year: int = 2023)
 # --- aggregates and sorts -------------------------------------------------------------------
 
 def status_type_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct (status, type) pairs."""
     return distinct_values(_studies(spark, folder), ["status", "type"])
 
 
 def distinct_sponsor_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct sponsors, NULL counted as a value."""
     return count_distinct_values(_studies(spark, folder), "sponsor", "n_sponsors")
 
 
 def funder_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per funder type."""
     return group_count(_studies(spark, folder), "funder_type")
 
 
 def sponsors_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sponsor by row count, most frequent first."""
     return sort_by_count(group_count(_studies(spark, folder), "sponsor"), "sponsor")
 
 
 def rows_per_completion_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per validated completion month, in month order."""
     _, month = date_parts(F.col("completion"))
     rows = _studies(spark, folder).select(month.alias("month"))
     return sort_by_key(group_count(rows, "month"), "month")
 
 
 def terminated_months_by_label(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    """Terminated rows of ``year`` per month abbreviation, alphabetical."""
     counts = status_by_month(_studies(spark, folder), [TERMINATED], year)
     labelled = counts.select(month_abbreviation_of_number(F.col("month")).alias("month_abbr"), "n")
     return sort_by_label(labelled, "month_abbr")
 
 
 def top_four_study_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The four most frequent study types."""
     s = _studies(spark, folder).where(F.col("type").isNotNull())
     return top_k(group_count(s, "type"), 4, "type")
 
@@ -223,14 +238,17 @@ def completion_field_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_without_double_commas(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines with every doubled comma deleted."""
     return _lines(spark, folder).select("line_id", literal_replace(F.col("value"), ",,").alias("value"))
 
 
 def lines_trimmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines with quote and comma runs stripped from both ends."""
     return _lines(spark, folder).select("line_id", trim_chars(F.col("value"), '",').alias("value"))
 
 
 def condition_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's conditions split on the pipe, empty tokens kept."""
     s = _studies(spark, folder)
     return s.select("line_id", split_string(F.col("conditions"), "|").alias("conditions"))
 
@@ -242,26 +260,31 @@ def padded_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completion_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated completion year and month of each row."""
     year, month = date_parts(F.col("completion"))
     return _studies(spark, folder).select("line_id", year.alias("year"), month.alias("month"))
 
 
 def completion_text_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion year and month as raw text tokens."""
     ty, tm = date_text_parts(F.col("completion"))
     return _studies(spark, folder).select("line_id", ty.alias("text_year"), tm.alias("text_month"))
 
 
 def completion_month_names(spark: SparkSession, folder: str) -> DataFrame:
+    """English month name of each row's completion month, Unknown without one."""
     _, month = date_parts(F.col("completion"))
     return _studies(spark, folder).select("line_id", month_full_name(month).alias("month_name"))
 
 
 def completion_month_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
+    """Month abbreviation of each row's two-digit text month token."""
     _, tm = date_text_parts(F.col("completion"))
     return _studies(spark, folder).select("line_id", month_abbreviation(tm).alias("month_abbr"))
 
 
 def enrollment_missing_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each row's enrollment is missing (NULL or NaN text)."""
     return _studies(spark, folder).select("line_id", is_missing(F.col("enrollment")).alias("enrollment_missing"))
 
 

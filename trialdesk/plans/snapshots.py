@@ -86,6 +86,7 @@ def _year_records(snapshot_rows: DataFrame, year: int) -> DataFrame:
 
 
 def status_transitions(snapshot_rows: DataFrame, current: DataFrame, year: int = 2022) -> DataFrame:
+    """Ids per (snapshot status, current status) pair."""
     old = _year_records(snapshot_rows, year).select("id", F.col("status").alias(f"status_{year}"))
     cur = current.select("id", F.col("status").alias("status_2023"))
     return group_count(old.join(cur, "id"), [f"status_{year}", "status_2023"])

@@ -148,6 +148,7 @@ def top_sponsors(studies: DataFrame, k: int = 5) -> DataFrame:
 
 
 def with_completion_date(studies: DataFrame, name: str = "completion_date") -> DataFrame:
+    """The rows with the validated completion date added."""
     return studies.withColumn(name, date_of_text(F.col("completion")))
 
 

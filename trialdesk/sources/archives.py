@@ -69,10 +69,12 @@ def unzip_archives(archives: DataFrame, member_pattern: str | None = None) -> Da
 
 
 def readable_lines(unzipped: DataFrame) -> DataFrame:
+    """The line rows of unzipped archives (damaged-archive rows left out)."""
     return unzipped.where(F.col("error").isNull()).drop("error")
 
 
 def damaged_archives(unzipped: DataFrame) -> DataFrame:
+    """One row per archive that could not be opened, with the error."""
     return unzipped.where(F.col("error").isNotNull()).select("path", "error")
 
 

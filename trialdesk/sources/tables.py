@@ -26,12 +26,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def registry_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered export lines."""
     return read_table(spark, folder, "registry_lines")
 
 
 def company_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered company-file lines."""
     return read_table(spark, folder, "company_lines")
 
 
 def export_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered zip archives (path, content, ...)."""
     return read_table(spark, folder, "export_archives")

@@ -125,10 +125,12 @@ def start_late_files(lines: DataFrame, table_path: str, checkpoint: str, availab
 
 
 def read_table(spark: SparkSession, path: str, columns) -> DataFrame:
+    """A streamed table (file sink folder) read back with ``columns``."""
     return spark.read.parquet(path).select(*columns)
 
 
 def read_totals(spark: SparkSession, path: str, keys, values) -> DataFrame:
+    """Current running totals of a totals folder (latest batch per key)."""
     return read_keyed_totals(spark, path, keys, values)
 
 
