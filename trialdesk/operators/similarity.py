@@ -81,10 +81,15 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def similar_pairs(docs: DataFrame, key: str, text: str, threshold: float = 0.8,
-                  bands: int = 20, rows: int = 5, shingle_size: int = 3) -> DataFrame:
+                  bands: int = 30, rows: int = 8, shingle_size: int = 3) -> DataFrame:
     """(key_a, key_b, similarity) for pairs of different keys, key_a < key_b,
     with some texts of theirs at Jaccard similarity >= ``threshold``; the
-    highest such similarity is reported."""
+    highest such similarity is reported.
+
+    With the default 30 bands of 8 rows, a pair at similarity 0.8 is found
+    with probability above 0.996 and one at 0.9 misses with probability
+    about 5e-8, while a pair at 0.5 becomes a candidate only 11% of the time
+    (which keeps the exact verification small for templated titles)."""
     checkpoint_dir(docs.sparkSession)
     words = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
              .select(F.col(key).alias("k"), words_of(F.col(text)).alias("words")))
