@@ -71,3 +71,15 @@ def test_group_count_keeps_null_group(spark):
     df = spark.createDataFrame([(None,), (None,), ("a",)], "x STRING")
     assert {r.x: r.n for r in group_count(df, "x").collect()} == {None: 2, "a": 1}
     assert group_count(df, "x").where(F.col("x").isNull()).first().n == 2
+
+
+def test_anti_join_equals_outer_join_with_null_filter(spark, data_dir):
+    import os
+    from trialdesk import jobs
+    from trialdesk.operators.relational import join_anti, join_left_outer
+    folder = os.path.join(data_dir, "odd")
+    studies = jobs.clean_studies(spark, folder).select("line_id", "sponsor")
+    parents = jobs.ingest_company_list(spark, folder).select(F.col("Parent_Company").alias("parent"))
+    anti = Counter(tuple(r) for r in join_anti(studies, parents, "sponsor", "parent").collect())
+    outer = join_left_outer(studies, parents, "sponsor", "parent").where(F.col("parent").isNull())
+    assert anti == Counter(tuple(r) for r in outer.select("line_id", "sponsor").collect())
