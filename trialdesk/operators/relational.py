@@ -72,17 +72,27 @@ def exact_median(df: DataFrame, group, value: str, name: str = "median") -> Data
     Values are first counted per (group, value), which shrinks a hot group to
     its distinct values; a running sum over those finds the middle ranks.
     """
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*_names(group), value).agg(F.count(F.lit(1)).alias("_c")))
+    return median_of_counts(counts, group, value, "_c", name)
+
+
+def median_of_counts(counts: DataFrame, group, value: str, count: str, name: str = "median") -> DataFrame:
+    """Exact median per group from (group, value, count) rows, one row per
+    group and value.  Rows with a NULL value weigh nothing, so the caller
+    need not filter them out (and the counts can be shared with other
+    aggregates of the same query)."""
     from pyspark.sql import Window
     groups = _names(group)
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
+    weight = F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col(count))
     w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     total = Window.partitionBy(*groups)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(w))
-              .withColumn("_m", F.sum("_c").over(total)))
+    ranked = (counts.withColumn("_w", weight)
+              .withColumn("_cum", F.sum("_w").over(w))
+              .withColumn("_m", F.sum("_w").over(total)))
     lo = F.floor((F.col("_m") + 1) / 2)
     hi = F.floor(F.col("_m") / 2) + 1
-    start = F.col("_cum") - F.col("_c")
+    start = F.col("_cum") - F.col("_w")
     return (ranked.groupBy(*groups).agg(
         ((F.min(F.when((start < lo) & (lo <= F.col("_cum")), F.col(value)))
           + F.min(F.when((start < hi) & (hi <= F.col("_cum")), F.col(value)))) / 2.0)

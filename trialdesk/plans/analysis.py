@@ -18,10 +18,10 @@ from trialdesk.functions.text import split_string
 from trialdesk.operators.cleaning import explode_delimited, filter_non_empty
 from trialdesk.operators.relational import (
     bounded_broadcast,
-    exact_median,
     group_count,
     join_anti,
     join_null_safe,
+    median_of_counts,
     preview_rows,
     sort_by_count,
     sort_by_key,
@@ -128,27 +128,39 @@ def enrollment_number(col) -> F.Column:
 
 
 def enrollment_by_type(studies: DataFrame) -> DataFrame:
-    """Rows, enrollment count, sum, mean, exact median and maximum per study type."""
-    rows = studies.select("type", enrollment_number(F.col("enrollment")).alias("enr"))
-    stats = rows.groupBy("type").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("enr").alias("n_with_enrollment"),
-        F.sum("enr").alias("total_enrollment"),
-        F.avg("enr").alias("mean_enrollment"),
+    """Rows, enrollment count, sum, mean, exact median and maximum per study type.
+
+    Everything comes from one table of (type, enrollment, rows): the
+    statistics sum it, the median runs over it, and both read the same
+    shuffle, so the study rows are scanned and shuffled once."""
+    counts = (studies.select("type", enrollment_number(F.col("enrollment")).alias("enr"))
+              .groupBy("type", "enr").agg(F.count(F.lit(1)).alias("_c")))
+    with_value = F.col("enr").isNotNull()
+    n_with = F.coalesce(F.sum(F.when(with_value, F.col("_c"))), F.lit(0))
+    stats = counts.groupBy("type").agg(
+        F.sum("_c").cast("bigint").alias("n_rows"),
+        n_with.cast("bigint").alias("n_with_enrollment"),
+        F.sum(F.col("enr") * F.col("_c")).cast("bigint").alias("total_enrollment"),
         F.max("enr").alias("max_enrollment"))
-    medians = exact_median(rows, "type", "enr", "median_enrollment")
+    stats = stats.withColumn("mean_enrollment", F.when(
+        F.col("n_with_enrollment") > 0, F.col("total_enrollment") / F.col("n_with_enrollment")))
+    medians = median_of_counts(counts, "type", "enr", "_c", "median_enrollment")
     return (join_null_safe(stats, medians, "type", "left")
             .select("type", "n_rows", "n_with_enrollment", "total_enrollment", "mean_enrollment",
                     "median_enrollment", "max_enrollment"))
 
 
 def study_duration_by_type(studies: DataFrame) -> DataFrame:
-    """Days from start to completion per type: count, mean and exact median."""
+    """Days from start to completion per type: count, mean and exact median,
+    all from one table of (type, days, rows)."""
     start, end = date_of_text(F.col("start")), date_of_text(F.col("completion"))
-    rows = (studies.select("type", F.datediff(end, start).alias("days"))
-            .where(F.col("days").isNotNull() & (F.col("days") >= 0)))
-    stats = rows.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.avg("days").alias("mean_days"))
-    medians = exact_median(rows, "type", "days", "median_days")
+    counts = (studies.select("type", F.datediff(end, start).alias("days"))
+              .where(F.col("days").isNotNull() & (F.col("days") >= 0))
+              .groupBy("type", "days").agg(F.count(F.lit(1)).alias("_c")))
+    stats = counts.groupBy("type").agg(
+        F.sum("_c").cast("bigint").alias("n"),
+        (F.sum(F.col("days") * F.col("_c")) / F.sum("_c")).cast("double").alias("mean_days"))
+    medians = median_of_counts(counts, "type", "days", "_c", "median_days")
     return join_null_safe(stats, medians, "type", "left").select("type", "n", "mean_days", "median_days")
 
 
