@@ -99,3 +99,12 @@ def test_broadcast_only_under_the_checked_size(spark, folder):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_enrollment_statistics_scan_once(spark, folder):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.enrollment_by_type(spark, folder), "simple")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
