@@ -1,19 +1,15 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-Equal shingle sets are one item from the start.  Items that can be similar meet
-through routes: the lowest hashes among their shingles.  The lowest shingle of
-two sets together is in both with a probability equal to their similarity, so
-items at 0.75 that shared none of their 48 lowest would have missed 48 times.
-
-Items that meet are searched with a signature tree.  Its nodes hold the
-OR-combined bitmaps of the shingles below them and the range of set sizes:
-at the top the items of one linked group on one route, at the bottom single
-items.  Two trees are descended together, and pairs of nodes whose largest
-possible overlap is too small are dropped with all that is below them.  What is
-left at the bottom is compared shingle by shingle.
-
-Groups of copies are linked to one of their members before the tree is built,
-so a group of any size is one node, not a square of pairs.
+Equal shingle sets are one item from the start.  Similar items meet on routes,
+the lowest hashes among their shingles: an item at 0.75 shares some three
+quarters of its 48 lowest with its partner.  Of those, the rarest two thirds are
+followed, which always include a shared one (by a margin of more than six
+standard deviations, and for sets of up to 48 shingles without exception).
+
+First each item is compared with one central item on each of its routes.  That
+links nearly all copies, and groups of any size become one name.  Only where a
+route still joins several groups are its items searched with a signature tree
+for further links.
 """
 
 from __future__ import annotations
@@ -23,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialdesk.llm.joins import broadcast_if_small
 from trialdesk.llm.shingles import sequence_hashes, words_of
+from trialdesk.llm.signature_tree import links_between, overlaps_enough
 from trialdesk.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -35,10 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Lowest shingle hashes by which items meet.
 ROUTES = 48
-#: A route used by more linked groups than this is a passage of many documents.
-COMMON = 50
-#: The columns of a node's bitmap, of 64 bits each.
-BITMAP = [f"bits{i}" for i in range(8)]
+#: Shingles of the items of one block; a task compares two blocks.
+BLOCK_SHINGLES = 1 << 21
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -52,19 +47,16 @@ def item_of(shingles: np.ndarray) -> int:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """For each document (id, text) its item, the size of its shingle set, its routes and bitmap."""
+    """For each document (id, text) its item, the size of its shingle set and its routes."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 found = shingle_set(text)
-                flags = np.zeros(64 * len(BITMAP), np.uint8)
-                flags[found % np.uint64(len(flags))] = 1
-                rows.append((doc_id, item_of(found), len(found), found[:ROUTES].view(np.int64),
-                             np.packbits(flags).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "item", "n", "routes", "bits"])
+                rows.append((doc_id, item_of(found), len(found), found[:ROUTES].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "item", "n", "routes"])
 
-    return docs.mapInPandas(scan, "id BIGINT, item BIGINT, n BIGINT, routes ARRAY<BIGINT>, bits ARRAY<BIGINT>")
+    return docs.mapInPandas(scan, "id BIGINT, item BIGINT, n BIGINT, routes ARRAY<BIGINT>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -80,38 +72,12 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return read.join(wanted.select("item"), "item", "left_semi").dropDuplicates(["item"])
 
 
-def can_overlap(a: str, b: str) -> Column:
-    """Whether some item below node ``a`` may be similar to one below node ``b``.
-
-    Shared shingles share bits, and each shared bit stands for one shingle and
-    at most the ``extra`` ones that fell on a bit already set."""
-    col = lambda side, name: F.col(f"{side}.{name}")
-    shared = sum((F.bit_count(col(a, w).bitwiseAND(col(b, w))) for w in BITMAP), F.lit(0))
-    overlap = F.least(col(a, "most"), col(b, "most"), shared + F.least(col(a, "extra"), col(b, "extra")))
-    union = F.greatest(col(a, "least"), col(b, "least"), col(a, "least") + col(b, "least") - overlap)
-    return 100 * overlap >= SIMILARITY * union
-
-
-def parents(nodes: DataFrame, by: list[str]) -> DataFrame:
-    """One node above all those that agree in the columns ``by``."""
-    return nodes.groupBy(by).agg(F.min("least").alias("least"), F.max("most").alias("most"),
-                                 F.max("extra").alias("extra"), *[F.bit_or(w).alias(w) for w in BITMAP])
-
-
-def similar_pairs(pairs: DataFrame, leaves: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of items that are similar: first by their nodes, then in full."""
-    pairs = (pairs.alias("p").join(leaves.alias("x"), F.col("p.a") == F.col("x.item"))
-             .join(leaves.alias("y"), F.col("p.b") == F.col("y.item"))
-             .where(can_overlap("x", "y")).select("a", "b", F.col("x.id").alias("a_id"), F.col("y.id").alias("b_id"))
-             .checkpoint())
-    wanted = (pairs.select(F.col("a").alias("item"), F.col("a_id").alias("id"))
-              .unionByName(pairs.select(F.col("b").alias("item"), F.col("b_id").alias("id"))).distinct().checkpoint())
-    sets = shingle_sets(docs, wanted).checkpoint()
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of items whose sets are similar, compared in full."""
     left, right = (sets.select(F.col("item").alias(s), F.col("hashes").alias(f"{s}_hashes")) for s in "ab")
     shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    union = F.size("a_hashes") + F.size("b_hashes") - shared
-    return (pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILARITY * union)
-            .select("a", "b").checkpoint())
+    return (pairs.join(left, "a").join(right, "b")
+            .where(overlaps_enough(shared, F.size("a_hashes"), F.size("b_hashes"), SIMILARITY)).select("a", "b"))
 
 
 def grouped(links: DataFrame) -> DataFrame:
@@ -120,30 +86,40 @@ def grouped(links: DataFrame) -> DataFrame:
     return connected_components(ends, links, "item").withColumnRenamed("component", "group")
 
 
-def tree_pairs(met: DataFrame, leaves: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of items of different groups that meet on a route and may be similar."""
-    group = F.coalesce("group", "item").alias("group")
-    met = met.join(groups, "item", "left").select("route", "item", "n", group)
-    users = (met.select("route", "group").distinct().groupBy("route").agg(F.count(F.lit(1)).alias("groups"))
-             .where("groups > 1"))
-    met = met.join(users.select("route", (F.col("groups") > COMMON).alias("common")), "route").checkpoint()
-    # Of similar sets, each lacks at most a quarter of the other. An item with more than a quarter of
-    # its routes off the common passages meets its partners there; others need the common ones too.
-    routes = F.least(F.first("n"), F.lit(ROUTES))
-    elsewhere = (met.where("common").groupBy("item").agg(((routes - F.count(F.lit(1))) * 4 > routes).alias("enough"))
-                 .where("enough").select("item"))
-    met = met.where("not common").unionByName(met.where("common").join(elsewhere, "item", "left_anti"))
-
-    below = leaves.join(met.select("item", "group").distinct(), "item").checkpoint()
-    tops = parents(met.select("route", "item", "group").join(leaves, "item"), ["route", "group"]).checkpoint()
-    pairs = (tops.alias("x").join(tops.alias("y"), (F.col("x.route") == F.col("y.route"))
-                                  & (F.col("x.group") < F.col("y.group")) & can_overlap("x", "y"))
-             .select(F.col("x.group").alias("ga"), F.col("y.group").alias("gb")).distinct())
-    whole = parents(below, ["group"])
-    half = (pairs.join(below.alias("x"), F.col("ga") == F.col("x.group"))
-            .join(whole.alias("y"), F.col("gb") == F.col("y.group")).where(can_overlap("x", "y"))
-            .select(F.col("x.item").alias("a"), "gb"))
-    return half.join(below.select(F.col("group").alias("gb"), F.col("item").alias("b")), "gb").select("a", "b")
+def links_on_routes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Search the items of each (route, block pair), which arrive one after another."""
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        items = rows["item"].to_numpy()
+        found = links_between(rows["hashes"].tolist(), rows["group"].to_numpy(), SIMILARITY)
+        return pd.DataFrame([(items[i], items[j]) for i, j in found], columns=["a", "b"])
+
+    held, key = [], None
+    for batch in batches:
+        keys = batch[["route", "low", "high"]].to_numpy()
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            if held and tuple(keys[start]) != key:
+                yield links(pd.concat(held))
+                held = []
+            held.append(batch.iloc[start:end])
+            key = tuple(keys[start])
+    if held:
+        yield links(pd.concat(held))
+
+
+def routes_followed(items: DataFrame) -> DataFrame:
+    """(route, item, id, n, centre): each item's rarest routes that it shares.
+
+    ``centre`` is larger the more other items are on an item's routes."""
+    routes = items.select("item", "id", "n", F.explode("routes").alias("route"))
+    users = routes.groupBy("route").agg(F.count(F.lit(1)).alias("users")).where("users > 1")
+    own = Window.partitionBy("item")
+    total = F.least("n", F.lit(ROUTES))
+    unshared = total - F.count(F.lit(1)).over(own)
+    rank = F.row_number().over(own.orderBy("users", "route"))
+    return (routes.join(users, "route")
+            .withColumns({"centre": F.sum(F.log2("users")).over(own), "place": rank + unshared})
+            .where(F.col("place") <= F.ceil(total * 2 / 3)).select("route", "item", "id", "n", "centre"))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,31 +133,38 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     drawn = sketches(docs).checkpoint()
     items = (drawn.where("n > 0").groupBy("item")
              .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"),
-                  F.first("routes").alias("routes"), F.first("bits").alias("bits")).checkpoint())
-    ones = sum((F.bit_count(F.get("bits", F.lit(i))) for i in range(len(BITMAP))), F.lit(0))
-    leaves = items.select("item", "id", F.col("n").alias("least"), F.col("n").alias("most"),
-                          (F.col("n") - ones).alias("extra"),
-                          *[F.get("bits", F.lit(i)).alias(w) for i, w in enumerate(BITMAP)])
-
-    routes = items.select("item", "n", F.explode("routes").alias("route"))
-    first = (routes.groupBy("route").agg(F.min("item").alias("first"), F.max("item").alias("last"))
-             .where("first != last").select("route", "first"))
-    met = routes.join(first, "route").checkpoint()
-    leaves = leaves.join(met.select("item").distinct(), "item", "left_semi").checkpoint()
-
-    # Link each item to the first one on each of its routes, then look for links between the groups.
-    to_first = met.where("item != first").select(F.col("item").alias("a"), F.col("first").alias("b")).distinct()
-    links = similar_pairs(to_first, leaves, docs)
-    across = similar_pairs(tree_pairs(met.drop("first"), leaves, grouped(links)), leaves, docs)
-    groups = grouped(links.unionByName(across))
-
-    ids = items.select("item", "id", "copies").join(groups, "item", "left").withColumn(
-        "group", F.coalesce("group", "item"))
-    smallest = ids.where("copies > 1").select("item", "group", "id")
-    smallest = smallest.unionByName(ids.where("copies = 1").join(groups.select("item"), "item", "left_semi")
-                                    .select("item", "group", "id"))
-    lowest = smallest.groupBy("group").agg(F.min("id").alias("component"))
-    named = smallest.join(lowest, "group").select("item", "component").checkpoint()
-    return drawn.join(broadcast_if_small(named), "item", "left").select(
+                  F.first("routes").alias("routes")))
+    met = routes_followed(items).checkpoint()
+
+    central = met.groupBy("route").agg(F.max_by(F.struct("item", "id", "n"), F.struct("centre", "item")).alias("to"))
+    pairs = (met.join(central, "route").where("item != to.item")
+             .where((100 * F.col("n") >= SIMILARITY * F.col("to.n")) & (100 * F.col("to.n") >= SIMILARITY * F.col("n")))
+             .select(F.col("item").alias("a"), "id", F.col("to.item").alias("b"), F.col("to.id").alias("to_id"))
+             .distinct().checkpoint())
+    ends = pairs.select(F.col("a").alias("item"), "id").union(pairs.select("b", "to_id")).distinct()
+    links = similar_pairs(pairs.select("a", "b"), shingle_sets(docs, ends.checkpoint()).checkpoint()).checkpoint()
+    groups = grouped(links)
+
+    # Routes that still join several groups, their items dealt to blocks; each pair of blocks is a task's work.
+    named = met.join(groups, "item", "left").select(
+        "route", "item", "id", "n", F.coalesce("group", "item").alias("group"))
+    mixed = (named.groupBy("route").agg(F.sum("n").alias("n"), F.min("group").alias("g"), F.max("group").alias("h"))
+             .where("g != h").select("route", F.ceil(F.col("n") / BLOCK_SHINGLES).alias("blocks")))
+    open_items = named.join(mixed, "route").withColumn("block", F.pmod(F.xxhash64("item"), "blocks")).checkpoint()
+    sets = shingle_sets(docs, open_items.select("item", "id").distinct().checkpoint())
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    across = (open_items.withColumn("other", other)
+              .select("route", "item", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+              .join(sets, "item").repartition("route", "low", "high").sortWithinPartitions("route", "low", "high")
+              .mapInPandas(links_on_routes, "a BIGINT, b BIGINT").distinct().checkpoint())
+    if not across.isEmpty():
+        groups = grouped(links.unionByName(across))
+
+    ids = drawn.where("n > 0").groupBy("item").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    ids = ids.join(groups, "item", "left").where("copies > 1 OR group IS NOT NULL").select(
+        "item", "id", F.coalesce("group", "item").alias("group"))
+    lowest = ids.groupBy("group").agg(F.min("id").alias("component"))
+    components = ids.join(lowest, "group").select("item", "component").checkpoint()
+    return drawn.join(broadcast_if_small(components), "item", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("id")).alias("component_id"))
