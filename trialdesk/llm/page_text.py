@@ -40,9 +40,10 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 # Elements that divide a page into parts, and parts that never hold article text.
+INSET = "inset"  # the label of such a part inside an article
 PARTS = {"article", "aside", "body", "button", "dialog", "div", "footer", "form", "head", "header", "main", "menu",
          "nav", "section", "select"}
-NOT_ARTICLE = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
+NOT_ARTICLE = {INSET, "aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
 NOT_ARTICLE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                      "consent", "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter",
                      "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
@@ -85,7 +86,8 @@ def tokens(page: str) -> Iterator[Token]:
         elif tag in PARTS or (not match[1] and tag not in VOID and HIDDEN.search(match[3])):
             if not match[1]:
                 mine = "nav.hidden" if HIDDEN.search(match[3]) else part_label(tag, match[3])
-                label = label if never_article(label) else mine
+                if not never_article(label):
+                    label = INSET if in_article and never_article(mine) else mine
                 open_parts.append((tag, label))
                 in_article += tag == "article"
             elif any(tag == t for t, _ in open_parts):
@@ -127,6 +129,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     Character references are decoded and white space inside a block becomes
     one space.  An empty page or one without words in article parts gives ''."""
     def score(label: str) -> float:
+        if label == INSET:  # left out, but no end of the article
+            return 0.0
         return -WORD_SCORE if never_article(label) else weights.get(label, WORD_SCORE)
 
     found = [(html.unescape(text), label, block) for text, label, block, _ in tokens(page or "")]

@@ -1,8 +1,8 @@
 """Sharding that keeps linked documents together, by balanced label propagation.
 
 Documents with the same text are linked.  They start in shards dealt by hash;
-then, round after round, they move to the open shard that holds most of their
-neighbours, as far as its quota of free places goes.  Documents of one text and
+then, round after round, they settle in the open shard that holds most of their
+neighbours, as far as its quota of places goes.  Documents of one text and
 one starting cell always move together, so the rounds join and group compact
 counts instead of documents, and a text that a third of all documents share is
 64 rows like any other.
@@ -33,35 +33,36 @@ def by_shard(values: list[int], shard: Column) -> Column:
 
 
 def propagate(groups: DataFrame, quotas: list[int], max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Move rows (key, cell, n, shard) towards the shards of their neighbours.
+    """Settle rows (key, cell, n, shard) in the shards of their neighbours; adds ``settled``.
 
     ``n`` is the number of documents of a row; rows with one key are linked.
     Each round a key picks, among the shards with places left, the one where it
-    has most documents; its other rows in such shards follow.  If more want to
-    enter a shard than fit, a share picked by hash does."""
-    shards = len(quotas)
-    groups = groups.checkpoint()
+    has most documents, and its rows ask to settle there.  If more ask than fit,
+    a share picked by hash is let in and the rest ask again in the next round."""
+    groups = groups.withColumn("settled", F.lit(False)).checkpoint()
     for round_no in range(max_rounds):
-        load = {r["shard"]: r["n"] for r in groups.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        load = {r["shard"]: r["n"] for r in
+                groups.where("settled").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         free = [quota - load.get(s, 0) for s, quota in enumerate(quotas)]
-        least = max(quotas) // 64
-        is_open = F.get(F.array(*[F.lit(f > least) for f in free]), F.col("shard"))
-        here = groups.where(is_open).groupBy("key", "shard").agg(F.sum("n").alias("n"))
+        places = [f if f > max(quotas) // 64 else 0 for f in free]
+        here = groups.groupBy("key", "shard").agg(
+            F.sum("n").alias("n"), F.sum(F.when(~F.col("settled"), F.col("n"))).alias("asking"))
+        has_places = by_shard(places, F.col("shard")) > 0
         goal = here.groupBy("key").agg(
-            F.max_by("shard", F.struct("n", F.hash("key", "shard"))).alias("goal"), F.sum("n").alias("members"))
-        wish = groups.join(goal, "key", "left").withColumn(
-            "moves", F.coalesce(is_open & (F.col("shard") != F.col("goal")), F.lit(False))).checkpoint()
-        asked = {r["goal"]: r["n"] for r in
-                 wish.where("moves").groupBy("goal").agg(F.sum("n").alias("n")).collect()}
+            F.max_by(F.when(has_places, F.col("shard")),
+                     F.struct(has_places, "n", F.hash("key", "shard"))).alias("goal"), F.sum("asking").alias("asking"))
+        wish = groups.join(goal.where("asking > 0 AND goal IS NOT NULL"), "key", "left").checkpoint()
+        asks = ~F.col("settled") & F.col("goal").isNotNull()
+        asked = {r["goal"]: r["n"] for r in wish.where(asks).groupBy("goal").agg(F.sum("n").alias("n")).collect()}
         if not asked:
             break
-        share = [min(1.0, max(free[s], 0) / asked[s]) if s in asked else 0.0 for s in range(shards)]
-        # A text that fills much of a shard moves cell by cell, others at once.
-        unit = F.when(F.col("members") > max(quotas) // 16, F.xxhash64("key", "cell", F.lit(round_no))).otherwise(
+        share = [F.lit(min(1.0, p / asked[s]) if s in asked else 0.0) for s, p in enumerate(places)]
+        # A text that fills much of a shard settles cell by cell, others at once.
+        unit = F.when(F.col("asking") > max(quotas) // 16, F.xxhash64("key", "cell", F.lit(round_no))).otherwise(
             F.xxhash64("key", F.lit(round_no)))
-        admitted = F.pmod(unit, F.lit(10_000)) < F.get(F.array(*map(F.lit, share)), F.col("goal")) * 10_000
-        groups = wish.select("key", "cell", "n", F.when(F.col("moves") & admitted, F.col("goal"))
-                             .otherwise(F.col("shard")).alias("shard")).checkpoint()
+        admitted = asks & (F.pmod(unit, F.lit(10_000)) < F.get(F.array(*share), F.col("goal")) * 10_000)
+        groups = wish.select("key", "cell", "n", F.when(admitted, F.col("goal")).otherwise(F.col("shard")).alias("shard"),
+                             (F.col("settled") | F.coalesce(admitted, F.lit(False))).alias("settled")).checkpoint()
     return groups
 
 
@@ -83,10 +84,10 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     cells = placed.groupBy("key", "cell").agg(F.count(F.lit(1)).alias("n"))
     linked = (cells.withColumn("members", F.sum("n").over(Window.partitionBy("key"))).where("members > 1")
               .select("key", "cell", "n", (F.col("cell") % shards).alias("shard")))
-    moved = propagate(linked, quotas).select("key", "cell", F.col("shard").alias("home"))
+    moved = propagate(linked, quotas).select("key", "cell", F.col("shard").alias("home"), "settled")
     labelled = placed.join(moved, ["key", "cell"], "left").select(
         "id", "size", "crc", "key", F.coalesce("home", F.col("cell") % shards).alias("shard"),
-        F.col("home").isNull().alias("free"))
+        (~F.coalesce("settled", F.lit(False))).alias("free"))
 
     # Number the documents of each shard, those without links last: parts of
     # bounded size are numbered apart, then shifted by what comes before them.
