@@ -104,3 +104,8 @@ def test_condition_topics_cover_every_condition(spark, folder):
     assert len({r.topic for r in topics}) > 1
     tokens = {r.condition for r in jobs.condition_frequencies(spark, folder).collect() if r.condition != ""}
     assert set(names) == tokens
+
+
+def test_no_topic_holds_most_conditions(spark, folder):
+    sizes = jobs.condition_clusters(spark, folder).groupBy("topic").count().toPandas()["count"]
+    assert sizes.max() < 0.5 * sizes.sum()
