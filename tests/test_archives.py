@@ -18,6 +18,7 @@ from trialdesk.plans import analysis as an
 from trialdesk.plans import snapshots as sn
 from trialdesk.plans import studies as st
 from trialdesk.sources import tables
+from trialdesk.sources.archives import archive_damage, scan_zip_lines
 
 
 def _norm(v):
@@ -108,3 +109,17 @@ def test_merge_is_idempotent(spark, folder):
     again = sn.merge_study_snapshots(
         snapshot_rows, merged.where("source_year = 2023").drop("source_year"))
     assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, again.collect()))
+
+
+def test_good_members_of_a_damaged_archive_are_kept(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:  # made-up members, the first one then corrupted
+        archive.writestr("README.txt", "note about the export")
+        archive.writestr("ctg_export_2021.csv", "one\ntwo\n")
+    content = buffer.getvalue().replace(b"note about", b"n0te about")
+    table = spark.createDataFrame([("a.zip", None, 1, content), ("b.zip", None, 1, b"no zip")],
+                                  "path STRING, modification_time TIMESTAMP_NTZ, length BIGINT, content BINARY")
+    assert [(r.member, r.value) for r in scan_zip_lines(table).collect()] == [
+        ("ctg_export_2021.csv", "one"), ("ctg_export_2021.csv", "two")]
+    damage = {r.path: (r.opens, r.bad_members, bool(r.error)) for r in archive_damage(table).collect()}
+    assert damage == {"a.zip": (True, ["README.txt"], True), "b.zip": (False, [], True)}

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from trialdesk.operators.relational import exact_median, group_count, top_k_per_group
-from trialdesk.operators.sketches import misra_gries
 
 
 def skewed_rows(seed: int, n: int = 3000):
@@ -53,20 +52,6 @@ def test_exact_median_matches_numpy(spark, seed):
         assert got[g] == pytest.approx(float(np.median(values)))
 
 
-def test_misra_gries_bounds(spark):
-    rng = random.Random(5)
-    # One value holds a third of all values; the rest are spread thin.
-    values = ["hot"] * 1000 + [f"v{rng.randint(0, 400)}" for _ in range(2000)] + [None] * 50
-    df = spark.createDataFrame([(v,) for v in values], "x STRING").repartition(6)
-    counters, total = misra_gries(df, "x", 50)
-    est = {r.item: r.n for r in counters.collect()}
-    true = Counter(v for v in values if v is not None)
-    assert total == sum(true.values()) and len(est) <= 50
-    for item, n in true.items():
-        assert est.get(item, 0) <= n <= est.get(item, 0) + total / 51
-    assert "hot" in est
-
-
 def test_group_count_keeps_null_group(spark):
     df = spark.createDataFrame([(None,), (None,), ("a",)], "x STRING")
     assert {r.x: r.n for r in group_count(df, "x").collect()} == {None: 2, "a": 1}
@@ -83,3 +68,14 @@ def test_anti_join_equals_outer_join_with_null_filter(spark, data_dir):
     anti = Counter(tuple(r) for r in join_anti(studies, parents, "sponsor", "parent").collect())
     outer = join_left_outer(studies, parents, "sponsor", "parent").where(F.col("parent").isNull())
     assert anti == Counter(tuple(r) for r in outer.select("line_id", "sponsor").collect())
+
+
+def test_not_in_has_sql_null_logic(spark):
+    from trialdesk.operators.relational import join_not_in
+    left = spark.createDataFrame([("a",), ("b",), (None,)], "x STRING")
+    left.createOrReplaceTempView("not_in_left")
+    for keys in ([], ["a"], ["a", None], [None]):
+        right = spark.createDataFrame([(k,) for k in keys], "y STRING")
+        right.createOrReplaceTempView("not_in_right")
+        want = spark.sql("SELECT x FROM not_in_left WHERE x NOT IN (SELECT y FROM not_in_right)")
+        assert Counter(join_not_in(left, right, "x", "y").collect()) == Counter(want.collect())

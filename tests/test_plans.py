@@ -87,20 +87,6 @@ def test_chart_series_sums_to_monthly_counts(spark, folder):
     assert nonzero == completed
 
 
-def test_broadcast_only_under_the_checked_size(spark, folder):
-    from trialdesk.operators.relational import bounded_broadcast, join_left_outer
-    studies = st.clean_studies(tables.registry_lines(spark, folder)).select("line_id", "sponsor")
-    parents = studies.select(F.col("sponsor").alias("parent")).distinct()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = plan_of(join_left_outer(studies, bounded_broadcast(parents, max_rows=10_000), "sponsor", "parent"))
-        large = plan_of(join_left_outer(studies, bounded_broadcast(parents, max_rows=5), "sponsor", "parent"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
-
-
 def test_enrollment_statistics_scan_once(spark, folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

@@ -57,6 +57,8 @@ CASES = {
     "duplicate_ids": an.DUPLICATE_IDS_SQL,
     "sponsor_completion_trend": an.SPONSOR_COMPLETION_TREND_SQL,
     "studies_completed_in_year": an.STUDIES_COMPLETED_IN_YEAR_SQL,
+    "sponsor_type_mix": an.SPONSOR_TYPE_MIX_SQL,
+    "completion_lag_by_status": an.COMPLETION_LAG_BY_STATUS_SQL,
     "completion_date_parts": an.COMPLETION_DATE_PARTS_SQL,
     "completed_months_alphabetical": an.COMPLETED_MONTHS_ALPHABETICAL_SQL,
     "distinct_sponsors": an.DISTINCT_SPONSORS_SQL,

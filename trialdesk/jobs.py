@@ -22,7 +22,7 @@ from trialdesk.plans import studies as st
 from trialdesk.operators.similarity import similar_pairs
 from trialdesk.session import shared_output_dir
 from trialdesk.sources import tables
-from trialdesk.sources.archives import damaged_archives, scan_zip_lines, unzip_archives
+from trialdesk.sources.archives import archive_damage, scan_zip_lines
 
 # Line columns carried into the study table by jobs that need them.
 LINE_KEYS = ("line_id", "source_file", "line_no", "loaded_at")
@@ -178,6 +178,8 @@ def _analysis(fn):
 status_frequencies = _analysis(an.status_frequencies)
 funder_type_status_counts = _analysis(an.funder_type_status_counts)
 status_monthly_counts = _analysis(an.status_monthly_counts)
+sponsor_type_mix = _analysis(an.sponsor_type_mix)
+completion_lag_by_status = _analysis(an.completion_lag_by_status)
 termination_rate_by_sponsor = _analysis(an.termination_rate_by_sponsor)
 top_conditions_by_year = _analysis(an.top_conditions_by_year)
 top_sponsors_by_condition = _analysis(an.top_sponsors_by_condition)
@@ -211,14 +213,15 @@ def normalized_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFram
 
 # --- zipped yearly snapshots -----------------------------------------------------------
 
-def unzip_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every member of the readable archives."""
-    return scan_zip_lines(tables.export_archives(spark, folder))
+def damaged_export_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table of archives that cannot be opened or fully read, and return it."""
+    return _written(spark, archive_damage(tables.export_archives(spark, folder)), "damaged_archives")
 
 
-def damaged_export_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Archives that cannot be opened, with the error."""
-    return damaged_archives(unzip_archives(tables.export_archives(spark, folder)))
+def unzip_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every readable archive member; damaged archives are written to a table of their own."""
+    damaged_export_archives(spark, folder)
+    return scan_zip_lines(tables.export_archives(spark, folder))
 
 
 def ingest_export_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,19 +131,18 @@ def join_anti(left: DataFrame, right: DataFrame, left_on: str, right_on: str) ->
 
 
 def join_not_in(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """``left_col NOT IN (SELECT right_col FROM right)`` with SQL null logic: a
-    NULL left value never qualifies, and one NULL on the right empties the
-    result.
+    """``left_col NOT IN (SELECT right_col FROM right)`` with SQL null logic:
+    one NULL on the right empties the result, a NULL on the left qualifies only
+    if the right side has no rows at all.
 
-    Written as a NULL check on the right (a job that stops at the first NULL)
-    and an ordinary anti join, so Spark may shuffle both sides; a ``NOT IN``
-    subquery would instead need a broadcastable right side or fall back to a
-    nested-loop join."""
-    right_has_null = right.where(F.col(right_col).isNull()).limit(1).count() > 0
-    if right_has_null:
-        return left.limit(0)
-    keys = right.select(F.col(right_col).alias("_not_in_key")).distinct()
-    return join_anti(left.where(F.col(left_col).isNotNull()), keys, left_col, "_not_in_key")
+    Two scalar facts about the right side and an ordinary anti join, so Spark
+    may shuffle both sides; a ``NOT IN`` subquery would need a broadcastable
+    right side or a nested-loop join."""
+    keys = right.select(F.col(right_col).alias("_not_in_key"))
+    no_rows = keys.agg(F.count(F.lit(1)) == 0).scalar()
+    no_nulls = keys.agg(F.count_if(F.col("_not_in_key").isNull()) == 0).scalar()
+    passing = left.where(F.when(F.col(left_col).isNull(), no_rows).otherwise(no_nulls))
+    return join_anti(passing, keys.distinct(), left_col, "_not_in_key")
 
 
 def month_scaffold(spark: SparkSession, keys: dict[str, Sequence] | None = None,
@@ -170,23 +169,6 @@ def fill_missing_months(counts: DataFrame, month: str = "month", n: str = "n",
             .select(*on, F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)))
 
 
-def count_rows_col(name: str = "n") -> Column:
-    """A row-count aggregate named ``name``."""
-    return F.count(F.lit(1)).alias(name)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most
-    ``max_rows`` rows; otherwise return it unchanged so Spark shuffles both
-    sides (adaptive execution may still pick a broadcast at run time).
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large input; use it for reference lists, which stay small next to the
-    fact data.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on same-named keys where NULL equals NULL (for group keys
     that include a NULL group); the keys appear once, from the left side."""

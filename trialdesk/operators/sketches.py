@@ -1,19 +1,14 @@
-"""Fixed-memory estimates: distinct counts, heavy hitters and quantiles.
+"""Fixed-memory estimates: distinct counts and quantiles.
 
 * Distinct counts use the HyperLogLog sketches built into Spark
   (``hll_sketch_agg``), merged across partitions by the aggregation itself.
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most
-  ``k`` counters, summaries are merged with a grouped sum and pruned again,
-  so memory stays ``O(k)`` per task and no count is ever over-estimated;
-  every estimate is at most ``T / (k + 1)`` below the true count.
 * Quantiles use Spark's Greenwald-Khanna ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,53 +23,6 @@ def approx_distinct(df: DataFrame, col: str, by: Sequence[str] = (), name: str =
             .select(*by, F.hll_sketch_estimate("_sketch").cast("double").alias(name)))
 
 
-def _prune(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries reduction of a (item, n) frame to at most k counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts["n"].nlargest(k + 1).iloc[-1]
-    kept = counts.assign(n=counts["n"] - cut)
-    return kept[kept["n"] > 0]
-
-
-def misra_gries(df: DataFrame, col: str, k: int) -> tuple[DataFrame, int]:
-    """Merged Misra-Gries counters for ``col``: a DataFrame (item, n) of at
-    most k items with n <= true count <= n + T/(k+1), and T, the number of
-    non-NULL values."""
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.DataFrame({"item": pd.Series(dtype="object"), "n": pd.Series(dtype="int64")})
-        total = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            vc = values.value_counts().rename_axis("item").reset_index(name="n")
-            counts = _prune(pd.concat([counts, vc]).groupby("item", as_index=False)["n"].sum(), k)
-        # Item rows, then one row (NULL item) carrying the partition's total.
-        yield counts.assign(total=0).astype({"n": "int64", "total": "int64"})
-        yield pd.DataFrame({"item": [None], "n": [0], "total": [total]}).astype({"n": "int64", "total": "int64"})
-
-    partial = df.select(col).mapInPandas(summarise, "item STRING, n BIGINT, total BIGINT")
-    total = partial.agg(F.sum("total")).first()[0] or 0
-    merged = partial.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("n").alias("n"))
-    # Global prune: subtract the (k+1)-th largest merged count, found with a
-    # distributed top-(k+1); one number comes back to the driver.
-    top = merged.orderBy(F.desc("n"), "item").limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0))).first()[0] or 0
-    pruned = merged.select("item", (F.col("n") - F.lit(cut)).alias("n")).where(F.col("n") > 0)
-    return pruned, total
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float, slack: float) -> DataFrame:
-    """(item, estimate) for every value holding at least ``share`` of all
-    non-NULL values, and none below ``share - slack``; estimates are within
-    ``slack`` x T.  Uses ``k = ceil(1/slack)`` counters."""
-    import math
-    k = math.ceil(1.0 / slack)
-    counters, total = misra_gries(df, col, k)
-    return (counters.where(F.col("n") >= F.lit((share - slack) * total))
-            .select("item", F.col("n").cast("double").alias("estimate")))
-
-
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: Sequence[str] = (),
                      accuracy: int = 10_000) -> DataFrame:
     """(by..., q, value) with each value a data value whose rank is within

@@ -17,7 +17,6 @@ from trialdesk.functions.names import name_key
 from trialdesk.functions.text import split_string
 from trialdesk.operators.cleaning import explode_delimited, filter_non_empty
 from trialdesk.operators.relational import (
-    bounded_broadcast,
     group_count,
     join_anti,
     join_null_safe,
@@ -69,6 +68,33 @@ def termination_rate_by_sponsor(studies: DataFrame) -> DataFrame:
         "termination_rate", F.col("n_terminated") / (F.col("n_completed") + F.col("n_terminated")))
 
 
+GOVERNMENT_FUNDERS = ("NIH", "FED", "OTHER_GOV")
+
+
+def sponsor_type_mix(studies: DataFrame) -> DataFrame:
+    """Rows of each sponsor and the shares funded by industry, government and others."""
+    funder = F.coalesce("funder_type", F.lit(""))
+    counts = studies.where(F.col("sponsor").isNotNull()).groupBy("sponsor").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(funder == "INDUSTRY").alias("i"),
+        F.count_if(funder.isin(*GOVERNMENT_FUNDERS)).alias("g"))
+    return counts.select("sponsor", "n", (F.col("i") / F.col("n")).alias("industry_share"),
+                         (F.col("g") / F.col("n")).alias("government_share"),
+                         ((F.col("n") - F.col("i") - F.col("g")) / F.col("n")).alias("other_share"))
+
+
+def completion_lag_by_status(studies: DataFrame) -> DataFrame:
+    """Calendar months from start to completion per status: count, mean and exact
+    median, all from one table of (status, months, rows)."""
+    start, end = date_of_text(F.col("start")), date_of_text(F.col("completion"))
+    months = 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)
+    counts = (studies.select("status", months.alias("months")).where("months >= 0")
+              .groupBy("status", "months").agg(F.count(F.lit(1)).alias("_c")))
+    stats = counts.groupBy("status").agg(
+        F.sum("_c").alias("n"), (F.sum(F.col("months") * F.col("_c")) / F.sum("_c")).alias("mean_months"))
+    medians = median_of_counts(counts, "status", "months", "_c", "median_months")
+    return join_null_safe(stats, medians, "status", "left").select("status", "n", "mean_months", "median_months")
+
+
 def top_conditions_by_year(studies: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent conditions of each completion year."""
     d = date_of_text(F.col("completion"))
@@ -264,7 +290,7 @@ def normalized_non_pharma_sponsors(studies: DataFrame, parents: DataFrame, k: in
     """Top sponsors by matching key among those whose key is no parent's key."""
     counts = group_count(studies.where(F.col("sponsor").isNotNull()), "sponsor")
     keyed = counts.withColumn("sponsor_key", name_key(F.col("sponsor")))
-    parent_keys = bounded_broadcast(
+    parent_keys = (
         parents.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("_p")).distinct()
         .select(name_key(F.col("_p")).alias("_pkey")))
     kept = join_anti(keyed, parent_keys, "sponsor_key", "_pkey")
@@ -354,6 +380,14 @@ STUDY_DURATION_BY_TYPE_SQL = _s(
     f"SELECT type, count(*) AS n, avg(days) AS mean_days, CAST(median(days) AS DOUBLE) AS median_days FROM ("
     f"  SELECT type, datediff('day', {sql_date('start')}, {_D}) AS days FROM s"
     f") WHERE days IS NOT NULL AND days >= 0 GROUP BY 1")
+SPONSOR_TYPE_MIX_SQL = _s(
+    "SELECT sponsor, n, i / n AS industry_share, g / n AS government_share, (n - i - g) / n AS other_share FROM ("
+    "  SELECT sponsor, count(*) AS n, count(*) FILTER (funder_type = 'INDUSTRY') AS i,"
+    "  count(*) FILTER (funder_type IN ('NIH', 'FED', 'OTHER_GOV')) AS g"
+    "  FROM s WHERE sponsor IS NOT NULL GROUP BY 1)")
+COMPLETION_LAG_BY_STATUS_SQL = _s(
+    f"SELECT status, count(*) AS n, avg(m) AS mean_months, CAST(median(m) AS DOUBLE) AS median_months FROM ("
+    f"  SELECT status, datediff('month', {sql_date('start')}, {_D}) AS m FROM s) WHERE m >= 0 GROUP BY 1")
 OVERDUE_STUDIES_BY_SPONSOR_SQL = _s(
     f"SELECT sponsor, count(DISTINCT id) AS n_overdue FROM s WHERE sponsor IS NOT NULL "
     f"AND status IN ('RECRUITING', 'ACTIVE_NOT_RECRUITING', 'NOT_YET_RECRUITING', 'ENROLLING_BY_INVITATION') "

@@ -1,8 +1,8 @@
 """The pharmaceutical-company list and the jobs that join it to studies.
 
 The list arrives as CSV text lines.  It is a reference list whose size does
-not grow with the registry, so joins against it broadcast it after a row-count
-check (``bounded_broadcast``) and fall back to a shuffle join beyond that.
+not grow with the registry, so Spark broadcasts it where its size allows and
+shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialdesk.operators.relational import (
-    bounded_broadcast,
     group_count,
     join_left_outer,
     join_not_in,
@@ -59,7 +58,7 @@ def penalty_totals_by_parent(companies: DataFrame) -> DataFrame:
 def studies_with_company_records(studies: DataFrame, companies: DataFrame) -> DataFrame:
     """Each study row with every company record whose parent equals its
     sponsor; unmatched rows (NULL sponsors included) once with NULLs."""
-    right = bounded_broadcast(companies.where(F.col(PARENT).isNotNull()).select(
+    right = (companies.where(F.col(PARENT).isNotNull()).select(
         F.col(PARENT).alias("_parent"), F.col("Company").alias("company"),
         F.col("Penalty_USD").alias("penalty_usd")))
     joined = join_left_outer(studies.select("line_id", "sponsor"), right, "sponsor", "_parent")
@@ -70,7 +69,7 @@ def sponsors_not_in_parent_list(studies: DataFrame, companies: DataFrame) -> Dat
     """Rows per sponsor passing ``sponsor NOT IN (all Parent_Company values)``
     under SQL null logic (one NULL parent empties the result).  Counting runs
     before the exclusion; both key on sponsor, so the result is the same."""
-    counts = group_count(studies, "sponsor")
+    counts = group_count(studies.where(F.col("sponsor").isNotNull()), "sponsor")
     return sort_by_count(join_not_in(counts, companies.select(PARENT), "sponsor", PARENT), "sponsor")
 
 
@@ -78,7 +77,7 @@ def pharma_sponsor_activity(studies: DataFrame, companies: DataFrame) -> DataFra
     """For parents that sponsor at least one study row: rows, distinct ids and
     their penalty record count and total."""
     totals = penalty_totals_by_parent(companies)
-    parents = bounded_broadcast(totals.select("parent_company"))
+    parents = totals.select("parent_company")
     pharma_rows = studies.join(parents, F.col("sponsor") == F.col("parent_company"), "left_semi")
     activity = (pharma_rows.groupBy(F.col("sponsor").alias("parent_company"))
                 .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids")))

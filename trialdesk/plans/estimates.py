@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialdesk.operators.sampling import bernoulli_by_key
-from trialdesk.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from trialdesk.operators.sketches import approx_distinct, approx_quantiles
 from trialdesk.plans.analysis import enrollment_number
 from trialdesk.plans.studies import condition_tokens
 
@@ -23,12 +23,16 @@ def approx_distinct_sponsors(studies: DataFrame) -> DataFrame:
     return approx_distinct(studies, "sponsor", by=["funder_type"], name="n_sponsors_estimate")
 
 
-def approx_top_conditions(studies: DataFrame, share: float = 0.01, slack: float = 0.0005) -> DataFrame:
+def approx_top_conditions(studies: DataFrame, share: float = 0.01, slack: float = 0.0005,
+                          tracked: int = 10_000) -> DataFrame:
     """Conditions holding at least ``share`` of all condition mentions, with
-    estimated counts (Misra-Gries; never more than ``slack`` x T off)."""
-    tokens = condition_tokens(studies)
-    return heavy_hitters(tokens, "condition", share, slack).select(
-        F.col("item").alias("condition"), F.col("estimate").alias("n_estimate"))
+    estimated counts, from one sketch of ``tracked`` items over one reading."""
+    most = int(1 / (share - slack)) + 1
+    summary = condition_tokens(studies).agg(
+        F.expr(f"approx_top_k(condition, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (summary.select(F.explode("top").alias("t"), "total")
+            .where(F.col("t.count") >= (share - slack) * F.col("total"))
+            .select(F.col("t.item").alias("condition"), F.col("t.count").cast("double").alias("n_estimate")))
 
 
 def approx_enrollment_quantiles(studies: DataFrame, qs=QUARTILES_AND_P90) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialdesk.operators.relational import bounded_broadcast
 from trialdesk.plans.studies import CLEAN_STUDIES_SQL, STUDY_COLUMNS, clean_studies
 
 TABLE_COLUMNS = ["line_id", "source_file", "line_no", *STUDY_COLUMNS]
@@ -59,7 +58,7 @@ def ingest_new_deliveries(lines: DataFrame, table_path: str, ledger_path: str) -
     todo = spark.read.parquet(pending_path)
     n_files = todo.count()
     if n_files:
-        rows = clean_studies(lines.join(bounded_broadcast(todo), ["source_file", "loaded_at"], "left_semi"),
+        rows = clean_studies(lines.join(todo, ["source_file", "loaded_at"], "left_semi"),
                              keep=("line_id", "source_file", "line_no"))
         # A file whose newest delivery has no data line still replaces its
         # partition: it gets one tombstone row (NULL line_id) that readers skip.

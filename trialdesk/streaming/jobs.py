@@ -20,7 +20,6 @@ from trialdesk.streaming.sinks import keyed_totals_writer, read_keyed_totals
 
 # How late (after its export time) a delivery may land and still be counted
 # in its export day; state for older days is dropped.
-EXPORT_LATENESS = "45 days"
 
 
 def utc_instant(ntz) -> F.Column:
@@ -90,35 +89,27 @@ def start_lines_per_hour(lines: DataFrame, path: str, checkpoint: str, available
     return _start_totals(counts, path, checkpoint, available_now)
 
 
-def start_exports_per_day(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                          lateness: str = EXPORT_LATENESS) -> StreamingQuery:
+def start_exports_per_day(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Data lines per UTC export day, the event time taken from the file name.
 
-    The watermark on export time allows deliveries ``lateness`` behind the
-    newest export seen; state for days older than that is dropped."""
+    The state is one row per day, so it needs no watermark and a file counts
+    in its day however late it lands."""
     body, _ = study_fields()
-    exp = exported_at(F.col("source_file"))
-    data = (lines.where(is_data_line(body))
-            .select(utc_instant(exp).alias("event_time"), F.to_date(exp).alias("export_day")))
-    counts = (data.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 day").alias("w"), "export_day")
-              .agg(F.count(F.lit(1)).alias("n_data"))
-              .select("export_day", "n_data"))
+    counts = (lines.where(is_data_line(body))
+              .groupBy(F.to_date(exported_at(F.col("source_file"))).alias("export_day"))
+              .agg(F.count(F.lit(1)).alias("n_data")))
     return _start_totals(counts, path, checkpoint, available_now)
 
 
 def start_late_files(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
                      late_after_hours: float = 24.0) -> StreamingQuery:
     """One alert row per delivery landing more than ``late_after_hours`` after
-    its export time, appended once (deliveries are de-duplicated within the
-    watermark on landing time)."""
-    deliveries = (lines.select("source_file", "loaded_at", utc_instant(F.col("loaded_at")).alias("landed"))
-                  .withWatermark("landed", "1 day")
-                  .dropDuplicatesWithinWatermark(["source_file", "loaded_at"]))
+    its export time, appended once.  Late deliveries are few, so those alerted
+    are remembered without a time limit, whatever order they are read in."""
     exp = exported_at(F.col("source_file"))
     lag = F.timestamp_diff("MICROSECOND", exp, F.col("loaded_at")) / F.lit(3_600_000_000.0)
-    alerts = (deliveries.select("source_file", "loaded_at", exp.alias("exported_at"), lag.alias("lag_hours"))
-              .where(F.col("lag_hours") > late_after_hours))
+    alerts = (lines.select("source_file", "loaded_at", exp.alias("exported_at"), lag.alias("lag_hours"))
+              .where(F.col("lag_hours") > late_after_hours).dropDuplicates(["source_file", "loaded_at"]))
     writer = (alerts.writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
