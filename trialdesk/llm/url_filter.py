@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialdesk.session import checkpoint_dir
+
 #: Bits for each key and probes for each lookup in one filter.
 BITS_PER_KEY = 8
 PROBES = 4
@@ -104,6 +106,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked_hosts: DataFrame, ur
     its ``host/path``.  A URL without one is blocked if its host is among
     ``blocked_hosts`` (column ``host``) and allowed otherwise.  Null URLs and
     those without ``://`` have an empty host and path and fit no rule."""
+    checkpoint_dir(pages.sparkSession)
     url = F.col(url_col)
     parts = pages.select(F.col(id_col), url_host(url).alias("host"), url_path(url).alias("path"))
     tagged = lambda tag, key: F.concat(F.lit(f"{tag} "), key)
