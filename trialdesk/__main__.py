@@ -1,7 +1,7 @@
 """Run one registry job from the command line.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/checkpoints \\
-        trialdesk/__main__.py top_non_pharma_sponsors hdfs:///registry/delivered --out hdfs:///reports/sponsors
+        --py-files trialdesk.zip run_job.py top_non_pharma_sponsors hdfs:///registry/delivered --out hdfs:///reports/sponsors
 
 or ``python -m trialdesk <job> <folder> [--out PATH] [--show N]``.  Without
 ``--out`` the first rows are printed.
