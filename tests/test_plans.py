@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trialdesk import jobs
+from trialdesk.plans import analysis as an
 from trialdesk.plans import studies as st
 from trialdesk.sources import tables
 
@@ -94,3 +95,13 @@ def test_enrollment_statistics_scan_once(spark, folder):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
+def test_latest_records_carry_wanted_columns_only_and_filter_ids_first(spark, data_dir):
+    lines = tables.registry_lines(spark, os.path.join(data_dir, "sf0.001"))
+    rows = st.clean_studies(lines, keep=("loaded_at", "source_file", "line_no"))
+    latest = an.latest_study_records(rows, ["status"]).where("id = 'a study'")
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    aggregate, below = plan[plan.index("Aggregate"):].split("\n", 1)
+    assert "status" in aggregate and "study_title" not in aggregate
+    assert "a study" in below

@@ -10,6 +10,8 @@ entry points a scheduler calls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,9 +203,13 @@ sponsor_name_variants = _analysis(an.sponsor_name_variants)
 sponsor_collaboration_degree = _analysis(an.sponsor_collaboration_degree)
 
 
+def _latest(spark: SparkSession, folder: str, columns: Sequence[str] = st.STUDY_COLUMNS) -> DataFrame:
+    return an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS), columns)
+
+
 def latest_study_records(spark: SparkSession, folder: str) -> DataFrame:
     """One current record per study id, from its most recently loaded line."""
-    return an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS))
+    return _latest(spark, folder)
 
 
 def normalized_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,10 +238,8 @@ def ingest_export_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/studies")
 
 
-def _snapshots_and_current(spark: SparkSession, folder: str):
-    snapshot_rows = sn.ingest_export_archives(tables.export_archives(spark, folder))
-    current = an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS))
-    return snapshot_rows, current
+def _snapshots_and_current(spark: SparkSession, folder: str, columns: Sequence[str] = st.STUDY_COLUMNS):
+    return sn.ingest_export_archives(tables.export_archives(spark, folder)), _latest(spark, folder, columns)
 
 
 def merge_study_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,8 +247,7 @@ def merge_study_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     base = shared_output_dir(spark, "merged")
     sn.write_snapshot_ingest(tables.export_archives(spark, folder), f"{base}/snapshots", f"{base}/damaged")
     snapshot_rows = spark.read.parquet(f"{base}/snapshots")
-    current = an.latest_study_records(_studies(spark, folder, keep=LINE_KEYS))
-    merged = sn.merge_study_snapshots(snapshot_rows, current)
+    merged = sn.merge_study_snapshots(snapshot_rows, _latest(spark, folder))
     merged.write.mode("overwrite").parquet(f"{base}/studies")
     return spark.read.parquet(f"{base}/studies")
 
@@ -257,7 +260,7 @@ def snapshot_study_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Ids per (2022 status, current status) pair."""
-    return sn.status_transitions(*_snapshots_and_current(spark, folder))
+    return sn.status_transitions(*_snapshots_and_current(spark, folder, ["status"]))
 
 
 def study_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,7 +270,7 @@ def study_changes_between_snapshots(spark: SparkSession, folder: str) -> DataFra
 
 def archive_condition_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct studies per condition in the 2022 snapshot and now, and the change."""
-    return sn.archive_condition_growth(*_snapshots_and_current(spark, folder))
+    return sn.archive_condition_growth(*_snapshots_and_current(spark, folder, ["conditions"]))
 
 
 # --- runs that write tables ------------------------------------------------------------
@@ -289,7 +292,7 @@ def incremental_study_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all deliveries present in the folder's lines to a new study table."""
     base = shared_output_dir(spark, "incremental_study_ingest")
     incremental.ingest_new_deliveries(tables.registry_lines(spark, folder), f"{base}/table", f"{base}/ledger")
-    return incremental.read_study_table(spark, f"{base}/table")
+    return incremental.read_study_table(spark, f"{base}/table", f"{base}/ledger")
 
 
 # --- network -----------------------------------------------------------------------------
@@ -314,7 +317,7 @@ approx_enrollment_quantiles = _analysis(estimates.approx_enrollment_quantiles)
 
 def stratified_study_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of study ids, each drawn independently."""
-    return estimates.stratified_study_sample(latest_study_records(spark, folder))
+    return estimates.stratified_study_sample(_latest(spark, folder, ["type", "sponsor", "status"]))
 
 
 # --- similarity, learning and topics --------------------------------------------------------
@@ -336,5 +339,5 @@ def predict_termination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def condition_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each condition's topic from an LDA model of conditions across study rows."""
+    """Each condition's cluster, by the conditions that it occurs with."""
     return topics.condition_clusters(_studies(spark, folder))

@@ -85,5 +85,5 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "id", damping:
         ranks = new.select("v", "dangling", "rank")
         lost = stats["lost"] or 0.0
         if stats["delta"] is None or stats["delta"] < tolerance:
-            break
-    return ranks.select(F.col("v").alias(vertex), "rank")
+            return ranks.select(F.col("v").alias(vertex), "rank")
+    raise RuntimeError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")

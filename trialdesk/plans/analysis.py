@@ -9,6 +9,8 @@ says it counts distinct ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,11 +122,12 @@ def condition_pairs(studies: DataFrame, k: int = 20) -> DataFrame:
     """
     tokens = F.array_sort(F.array_distinct(F.filter(
         split_string(F.col("conditions"), "|"), lambda t: t != F.lit(""))))
-    pairs = F.flatten(F.transform(tokens, lambda a, i: F.transform(
-        F.slice(tokens, i + 2, F.greatest(F.size(tokens) - i - 1, F.lit(0))),
+    # The array is a column of its own, so that it is built once a row and not once a token.
+    rows = filter_non_empty(studies, "conditions").select(tokens.alias("tokens")).where(F.size("tokens") > 1)
+    pairs = F.flatten(F.transform("tokens", lambda a, i: F.transform(
+        F.slice("tokens", i + 2, F.size("tokens")),
         lambda b: F.struct(a.alias("condition_a"), b.alias("condition_b")))))
-    exploded = (filter_non_empty(studies, "conditions")
-                .select(F.explode(pairs).alias("p")).select("p.condition_a", "p.condition_b"))
+    exploded = rows.select(F.explode(pairs).alias("p")).select("p.condition_a", "p.condition_b")
     return top_k(group_count(exploded, ["condition_a", "condition_b"]), k, ["condition_a", "condition_b"])
 
 
@@ -202,26 +205,30 @@ def overdue_studies_by_sponsor(studies: DataFrame, before: str = "2023-01-01") -
 def duplicate_ids(studies: DataFrame) -> DataFrame:
     """Ids on two or more rows, with the number of distinct versions.
 
-    Two aggregations instead of a distinct count over a struct: first one
-    row per (id, version), then one per id."""
-    versions = (studies.where(F.col("id").isNotNull())
-                .groupBy(*STUDY_COLUMNS).agg(F.count(F.lit(1)).alias("_n")))
+    Two aggregations: first one row per (id, version), then one per id.  A
+    version is known by the SHA-256 of its columns, so no text is shuffled;
+    JSON leaves NULL fields out, which tells them from empty ones."""
+    version = F.sha2(F.to_json(F.struct(*STUDY_COLUMNS)), 256).alias("version")
+    versions = (studies.where(F.col("id").isNotNull()).select("id", version)
+                .groupBy("id", "version").agg(F.count(F.lit(1)).alias("_n")))
     per_id = versions.groupBy("id").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
     return (per_id.where(F.col("n_rows") >= 2)
             .withColumn("conflicting", F.col("n_versions") > 1)
             .select("id", F.col("n_rows").cast("bigint"), "n_versions", "conflicting"))
 
 
-def latest_study_records(studies: DataFrame) -> DataFrame:
+def latest_study_records(studies: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
     """One record per non-NULL id: the row from the most recently loaded line
-    (ties: greater source_file, then greater line_no).
+    (ties: greater source_file, then greater line_no), with its id, the other
+    ``columns`` asked for and loaded_at.  Only those are shuffled.
 
     ``studies`` carries loaded_at, source_file and line_no.  A max over a
     struct is an ordinary aggregate with a partial step, so an id repeated
     very often still reaches its reducer as one row per map task."""
-    rec = F.struct("loaded_at", "source_file", "line_no", *STUDY_COLUMNS)
+    others = [c for c in columns if c != "id"]
+    rec = F.struct("loaded_at", "source_file", "line_no", *others)
     latest = studies.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(rec).alias("r"))
-    return latest.select(*[F.col(f"r.{c}").alias(c) for c in STUDY_COLUMNS], F.col("r.loaded_at").alias("loaded_at"))
+    return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in [*others, "loaded_at"]])
 
 
 def sponsor_completion_trend(studies: DataFrame) -> DataFrame:

@@ -15,12 +15,14 @@ def partitioned_study_export(studies: DataFrame, path: str) -> DataFrame:
     (rows without a date go to the NULL partition) and return the rows per
     partition, counted from the written folder.
 
-    Rows are sorted by year within each task before writing, so a task keeps
-    one open file at a time instead of one per year."""
-    year = F.year(date_of_text(F.col("completion"))).alias("completion_year")
-    (studies.select("*", year).sortWithinPartitions("completion_year")
+    Rows are first rebalanced by year: Spark brings each year together in
+    tasks of an even size and splits the large years, so the number of files
+    follows the size of the data and not tasks times years."""
+    spark = studies.sparkSession
+    dated = studies.withColumn("completion_year", F.year(date_of_text(F.col("completion"))))
+    (spark.sql("SELECT /*+ REBALANCE(completion_year) */ * FROM {dated}", dated=dated)
      .write.mode("overwrite").partitionBy("completion_year").parquet(path))
-    back = studies.sparkSession.read.parquet(path)
+    back = spark.read.parquet(path)
     return (back.groupBy(F.col("completion_year").cast("int").alias("completion_year"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trialdesk.plans.analysis import enrollment_number
 from trialdesk.plans.lines import OPEN_STATUSES
 from trialdesk.plans.studies import COMPLETED, TERMINATED
+from trialdesk.session import checkpoint_dir
 
 STUDY_TYPES = ["INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS"]
 
@@ -38,7 +39,9 @@ def _tagged_text(cols: list[str]) -> F.Column:
 def predict_study_type(records: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Predicted type (one of the three codes) for every id in ``records``."""
     feats = ["study_design", "interventions", "conditions", "funder_type", "acronym", "enrollment"]
-    data = records.select("id", "type", _tagged_text(feats).alias("text"))
+    checkpoint_dir(records.sparkSession)
+    # Fitting reads its input many times.
+    data = records.select("id", "type", _tagged_text(feats).alias("text")).checkpoint()
     train = data.where(F.col("type").isin(STUDY_TYPES) & ~held_out())
     indexer = StringIndexer(inputCol="type", outputCol="label").fit(train)
     pipeline = Pipeline(stages=[
@@ -82,7 +85,9 @@ def predict_termination(records: DataFrame, trees: int = 100, depth: int = 6, se
     from a random forest trained on finished studies outside the held-out ids.
     Trees capture the interaction that matters here: industry funding with
     small enrollment."""
-    data = termination_features(records.where(F.col("status").isin(COMPLETED, TERMINATED, *OPEN_STATUSES)))
+    checkpoint_dir(records.sparkSession)
+    finished_or_open = records.where(F.col("status").isin(COMPLETED, TERMINATED, *OPEN_STATUSES))
+    data = termination_features(finished_or_open).checkpoint()
     train = data.where(F.col("status").isin(COMPLETED, TERMINATED) & ~held_out())
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["funder", "study_type"], outputCols=["funder_i", "study_type_i"],

@@ -10,6 +10,8 @@ row per id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,12 +52,15 @@ def write_snapshot_ingest(archives: DataFrame, table_path: str, quarantine_path:
     damaged_archives(back).write.mode("overwrite").parquet(quarantine_path)
 
 
-def snapshot_records(snapshot_rows: DataFrame) -> DataFrame:
-    """One record per (snapshot_year, non-NULL id): greatest path, then line_no."""
-    rec = F.struct("path", "line_no", *STUDY_COLUMNS)
+def snapshot_records(snapshot_rows: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
+    """One record per (snapshot_year, non-NULL id): greatest path, then line_no.
+
+    It has the id and the other ``columns`` asked for; only those are shuffled."""
+    others = [c for c in columns if c != "id"]
+    rec = F.struct("path", "line_no", *others)
     best = (snapshot_rows.where(F.col("id").isNotNull())
             .groupBy("snapshot_year", "id").agg(F.max(rec).alias("r")))
-    return best.select("snapshot_year", *[F.col(f"r.{c}").alias(c) for c in STUDY_COLUMNS])
+    return best.select("snapshot_year", "id", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
 def merge_study_snapshots(snapshot_rows: DataFrame, current: DataFrame,
@@ -81,13 +86,13 @@ def snapshot_study_counts(snapshot_rows: DataFrame, studies: DataFrame, years=(2
             .select(F.col("snapshot_year").cast("int"), "n_rows", "n_ids"))
 
 
-def _year_records(snapshot_rows: DataFrame, year: int) -> DataFrame:
-    return snapshot_records(snapshot_rows.where(F.col("snapshot_year") == year)).drop("snapshot_year")
+def _year_records(snapshot_rows: DataFrame, year: int, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
+    return snapshot_records(snapshot_rows.where(F.col("snapshot_year") == year), columns).drop("snapshot_year")
 
 
 def status_transitions(snapshot_rows: DataFrame, current: DataFrame, year: int = 2022) -> DataFrame:
     """Ids per (snapshot status, current status) pair."""
-    old = _year_records(snapshot_rows, year).select("id", F.col("status").alias(f"status_{year}"))
+    old = _year_records(snapshot_rows, year, ["status"]).select("id", F.col("status").alias(f"status_{year}"))
     cur = current.select("id", F.col("status").alias("status_2023"))
     return group_count(old.join(cur, "id"), [f"status_{year}", "status_2023"])
 
@@ -118,7 +123,7 @@ def _condition_ids(records: DataFrame) -> DataFrame:
 
 def archive_condition_growth(snapshot_rows: DataFrame, current: DataFrame, year: int = 2022) -> DataFrame:
     """Distinct studies per condition in a snapshot and now, and the change."""
-    old = _condition_ids(_year_records(snapshot_rows, year)).withColumnRenamed("n", f"n_{year}")
+    old = _condition_ids(_year_records(snapshot_rows, year, ["conditions"])).withColumnRenamed("n", f"n_{year}")
     cur = _condition_ids(current).withColumnRenamed("n", "n_2023")
     joined = old.join(cur, "condition", "full_outer")
     n_old = F.coalesce(F.col(f"n_{year}"), F.lit(0)).cast("bigint")
