@@ -11,11 +11,29 @@ round (a convergence measure) reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialdesk.session import checkpoint_dir
 
+#: Rows of a round's table for each task, so that small graphs take few tasks.
+ROWS_PER_TASK = 250_000
+#: Most vertices whose values are broadcast to the links; more are joined by a shuffle.
+BROADCAST_VERTICES = 200_000
+
+
+def _packed(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more partitions than ``rows`` rows need."""
+    return df.coalesce(-(-rows // ROWS_PER_TASK) or 1)
+
+
+def _side(vertices: int) -> Callable[[DataFrame], DataFrame]:
+    """How a table with a row for each vertex is joined."""
+    return F.broadcast if vertices <= BROADCAST_VERTICES else lambda df: df
+
+
 def _both_directions(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(src, dst) for both directions of each undirected edge, self-loops removed."""
     e = edges.where(F.col(a) != F.col(b))
@@ -29,19 +47,25 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     """(vertex, component): the smallest vertex id reachable from each vertex.
 
     Min-label propagation: every round each vertex takes the smallest label
-    among itself and its neighbours, until no label changes.  The number of
-    rounds is bounded by the graph's diameter."""
+    among itself and its neighbours, and then the label that this label's own
+    vertex has, until no label changes.  The second step halves long chains."""
     checkpoint_dir(vertices.sparkSession)
-    arcs = _both_directions(edges).checkpoint(eager=True)
-    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct()
-    for round_no in range(1, max_rounds + 1):
-        offered = (arcs.join(labels, arcs.src == labels.v)
+    arcs = _both_directions(edges).checkpoint()
+    arcs = _packed(arcs, arcs.count())
+    labels = vertices.select(F.col(vertex).alias("v"), F.col(vertex).alias("label")).distinct().checkpoint()
+    n = labels.count()
+    labels, side = _packed(labels, n), _side(n)
+    for _ in range(max_rounds):
+        offered = (arcs.join(side(labels), arcs.src == labels.v)
                    .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "v", "left")
-                   .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        ahead = labels.select(F.col("v").alias("near"), F.col("label").alias("far"))
+        near = F.least("label", F.coalesce("offer", "label"))
+        updated = (labels.join(side(offered), "v", "left").select("v", "label", near.alias("near"))
+                   .join(side(ahead), "near", "left")
+                   .select("v", F.least("near", F.coalesce("far", "near")).alias("label"),
+                           F.col("label").alias("_old")))
+        updated = _packed(updated, n).checkpoint()
+        changed = not updated.where("label < _old").isEmpty()
         labels = updated.select("v", "label")
         if not changed:
             return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
@@ -56,30 +80,37 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "id", damping:
 
     Stops when the largest relative change of a round is below ``tolerance``;
     the remaining error is then at most about ``tolerance * d / (1 - d)``.
+    Ranks start from each vertex's share of the links, which is close to them.
     Each round writes its ranks with a reliable checkpoint (a round reads the
     previous ranks twice, so without cutting lineage the plan would double
     every round), then one aggregation measures the change and yields the
     rank held by vertices without links for the next round."""
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    arcs = _both_directions(edges)
+    arcs = _both_directions(edges).checkpoint()
+    n_arcs = arcs.count()
+    arcs = _packed(arcs, n_arcs)
     degree = arcs.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
     verts = (vertices.select(F.col(vertex).alias("v")).distinct()
-             .join(degree, "v", "left").select("v", (F.coalesce("deg", F.lit(0)) == 0).alias("dangling"))
-             .checkpoint(eager=True))
+             .join(degree, "v", "left").select("v", F.coalesce("deg", F.lit(0)).alias("deg")).checkpoint())
     n = verts.count()
-    weighted = (arcs.join(degree, arcs.src == degree.v)
-                .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint(eager=True))
-    ranks = verts.select("v", "dangling", F.lit(1.0 / n).alias("rank"))
-    lost = verts.where("dangling").count() / n
+    if not n:
+        return verts.select(F.col("v").alias(vertex), F.lit(0.0).alias("rank"))
+    verts, side = _packed(verts, n), _side(n)
+    weighted = _packed(arcs.join(side(verts), arcs.src == verts.v)
+                       .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), n_arcs).checkpoint()
+    share = F.col("deg") / n_arcs if n_arcs else F.lit(1.0 / n)
+    ranks = verts.select("v", (F.col("deg") == 0).alias("dangling"),
+                         (F.lit((1.0 - damping) / n) + damping * share).alias("rank"))
+    lost = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * lost / n
-        contrib = (weighted.join(ranks.select("v", "rank"), weighted.src == ranks.v)
+        contrib = (weighted.join(side(ranks.select("v", "rank")), weighted.src == ranks.v)
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        new = (ranks.join(contrib, "v", "left")
+        new = (ranks.join(side(contrib), "v", "left")
                .select("v", "dangling", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"),
                        F.col("rank").alias("_old")))
-        new = new.checkpoint(eager=True)
+        new = _packed(new, n).checkpoint()
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("lost")).first()
         ranks = new.select("v", "dangling", "rank")
