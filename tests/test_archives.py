@@ -15,6 +15,7 @@ import pytest
 
 from trialdesk import jobs
 from trialdesk.plans import analysis as an
+from trialdesk.plans import answers
 from trialdesk.plans import snapshots as sn
 from trialdesk.plans import studies as st
 from trialdesk.sources import tables
@@ -101,6 +102,37 @@ def test_snapshot_jobs(spark, folder, duck, name):
     assert Counter(got) == Counter(want)
 
 
+def test_latest_versions_equal_the_merged_table(spark, folder):
+    history = jobs.study_history(spark, folder)
+    assert history.groupBy("id", "first_year").count().where("count > 1").isEmpty()
+    latest = history.where("is_latest").select(*st.STUDY_COLUMNS, "last_year")
+    assert Counter(map(tuple, latest.collect())) == Counter(map(tuple, jobs.merge_study_snapshots(spark, folder).collect()))
+
+
+def test_returning_record_is_a_new_version(spark):
+    def record(year, status):  # made-up records of one study
+        return ("a.zip", 1, year, "S1", *[None if c == "acronym" else status for c in st.STUDY_COLUMNS[1:]])
+
+    columns = ", ".join(f"{c} STRING" for c in st.STUDY_COLUMNS)
+    schema = "path STRING, line_no BIGINT, snapshot_year INT, " + columns
+    old = spark.createDataFrame([record(2021, "x"), record(2022, "y")], schema)
+    for now, want in (("x", [(2021, 2021, False), (2022, 2022, False), (2023, 2023, True)]),
+                      ("y", [(2021, 2021, False), (2022, 2023, True)])):
+        current = spark.createDataFrame([record(2023, now)[3:]], columns)
+        assert sorted(tuple(r)[-3:] for r in sn.study_history(old, current).collect()) == want
+
+
+def test_answers_by_year(spark, folder, duck):
+    got = Counter(tuple(r) for r in jobs.registry_answers_by_year(spark, folder).collect())
+    duck.sql(f"CREATE VIEW company_lines AS SELECT * FROM read_parquet('{folder}/company_lines.parquet')")
+    want = Counter()
+    for year in (2021, 2022, 2023):
+        rows = st.CLEAN_STUDIES_SQL if year == 2023 else f"SELECT * FROM snapshot_rows WHERE snapshot_year = {year}"
+        for question, *rest in duck.sql(answers.answers_sql(rows, year)).fetchall():
+            want[(year, question.removesuffix(f"_{year}"), *rest)] += 1
+    assert got == want
+
+
 def test_merge_is_idempotent(spark, folder):
     snapshot_rows = sn.ingest_export_archives(tables.export_archives(spark, folder))
     current = an.latest_study_records(st.clean_studies(tables.registry_lines(spark, folder),

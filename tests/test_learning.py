@@ -69,6 +69,8 @@ def test_near_duplicate_titles_against_brute_force(spark, data_dir):
     assert set(got) <= set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
     assert {k for k, s in want.items() if s >= 0.9} <= set(got)
+    close = {k for k, s in want.items() if 0.8 <= s < 0.9}
+    assert len(close & set(got)) >= 0.9 * len(close)
 
 
 @pytest.fixture(scope="module")

@@ -66,6 +66,7 @@ CASES = {
     "preview_studies": an.PREVIEW_STUDIES_SQL,
     "sponsor_collaboration_degree": an.SPONSOR_COLLABORATION_DEGREE_SQL,
     "latest_study_records": an.LATEST_STUDY_RECORDS_SQL,
+    "running_studies_by_month": an.RUNNING_STUDIES_BY_MONTH_SQL,
     "registry_answers": answers.REGISTRY_ANSWERS_SQL,
     "partitioned_study_export": exports.PARTITIONED_STUDY_EXPORT_SQL,
     "incremental_study_ingest": incremental.INCREMENTAL_STUDY_INGEST_SQL,
@@ -78,7 +79,7 @@ VIEWS = sorted(
     and getattr(getattr(views, name[:-4].lower(), None), "__module__", None) == views.__name__)
 
 STREAMS = ["stream_clean_studies", "stream_type_frequencies", "stream_sponsor_counts", "stream_completed_by_month",
-           "stream_lines_per_hour", "stream_exports_per_day", "stream_late_files"]
+           "stream_lines_per_hour", "stream_exports_per_day", "stream_late_files", "stream_status_changes"]
 
 # Jobs whose row order is part of the answer.
 ORDERED = {"study_type_frequencies", "top_conditions", "condition_frequencies", "completed_by_month",

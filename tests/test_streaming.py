@@ -12,7 +12,8 @@ import pytest
 
 from trialdesk import jobs
 from trialdesk.streaming import jobs as sj
-from trialdesk.streaming.runs import run_stream
+from trialdesk.streaming.runs import run_stream, stream_status_changes
+from trialdesk.streaming.sinks import keyed_totals_writer, read_keyed_totals
 
 
 def land_deliveries(data_dir: str, landing: str) -> list[list[str]]:
@@ -71,6 +72,21 @@ def test_sponsor_totals_sum_to_rows(spark, data_dir, waves, scratch):
     assert sum(r.n for r in got.collect()) == jobs.clean_studies(spark, os.path.join(data_dir, "sf0.01")).count()
 
 
+def test_status_changes_after_restarts(spark, data_dir, waves, scratch):
+    out = run_in_waves(spark, waves, sj.start_status_changes, scratch)
+    got = sj.read_table(spark, out, ["line_id", "id", "old_status", "new_status", "loaded_at"])
+    assert bag(got) == bag(stream_status_changes(spark, os.path.join(data_dir, "sf0.01"))) != Counter()
+
+
+def test_totals_carry_over_to_the_next_volume(spark, scratch):
+    write = keyed_totals_writer(scratch, ["k"], batches=2)
+    # Made-up running totals: each batch updates one or two keys.
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("a", 3)], [(None, 1)]]):
+        write(spark.createDataFrame(rows, "k STRING, n BIGINT"), batch_id)
+    write(spark.createDataFrame([(None, 1)], "k STRING, n BIGINT"), 4)  # replayed after a failure
+    assert bag(read_keyed_totals(spark, scratch, ["k"], ["n"])) == Counter([("a", 3), ("b", 1), ("c", 1), (None, 1)])
+
+
 def test_late_file_alerts_once_per_delivery(spark, waves, scratch):
     out = run_in_waves(spark, waves, sj.start_late_files, scratch)
     rows = sj.read_table(spark, out, ["source_file", "loaded_at", "exported_at", "lag_hours"]).collect()

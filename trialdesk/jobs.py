@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialdesk.plans import analysis as an
-from trialdesk.plans import answers, estimates, exports, incremental, models, network, topics
+from trialdesk.plans import answers, estimates, exports, incremental, models, network, repair, topics
 from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
 from trialdesk.plans import snapshots as sn
@@ -212,6 +212,16 @@ def latest_study_records(spark: SparkSession, folder: str) -> DataFrame:
     return _latest(spark, folder)
 
 
+def running_studies_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Studies under way, starting and completing in each calendar month."""
+    return an.running_studies_by_month(_latest(spark, folder, ["start", "completion"]))
+
+
+def repaired_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the study table with records joined again that line breaks had split, and return it."""
+    return _written(spark, repair.repaired_studies(tables.registry_lines(spark, folder)), "repaired_studies")
+
+
 def normalized_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFrame:
     """Top sponsors by matching key (NFKC, case, spacing) outside the parent list."""
     return an.normalized_non_pharma_sponsors(_studies(spark, folder), _companies(spark, folder))
@@ -252,6 +262,11 @@ def merge_study_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/studies")
 
 
+def study_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each study's versions over the yearly snapshots and the current export, and return them."""
+    return _written(spark, sn.study_history(*_snapshots_and_current(spark, folder)), "study_history")
+
+
 def snapshot_study_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct ids per yearly snapshot and in the current export."""
     snapshot_rows = sn.ingest_export_archives(tables.export_archives(spark, folder))
@@ -282,6 +297,17 @@ def registry_answers(spark: SparkSession, folder: str) -> DataFrame:
     return answers.registry_answers(tables.registry_lines(spark, folder), tables.company_lines(spark, folder), out)
 
 
+def registry_answers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one study table of the yearly snapshots and the current export, and
+    answer every registry question for each of its years.  Damaged archives are
+    listed in a table beside it."""
+    base = shared_output_dir(spark, "yearly")
+    sn.write_snapshot_ingest(tables.export_archives(spark, folder), f"{base}/snapshots", f"{base}/damaged")
+    sn.write_yearly_studies(spark.read.parquet(f"{base}/snapshots"), _studies(spark, folder), f"{base}/studies")
+    found = answers.answers_by_year(spark.read.parquet(f"{base}/studies"), _companies(spark, folder), (2021, 2022, 2023))
+    return _written(spark, found, "answers_by_year")
+
+
 def partitioned_study_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the study table partitioned by completion year; rows per partition."""
     out = shared_output_dir(spark, "partitioned_study_export")

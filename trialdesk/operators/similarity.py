@@ -2,7 +2,7 @@
 
 Texts with the same shingle set are first collapsed into one class, so exact
 copies cost nothing extra.  Each class gets ``bands * rows`` MinHash values
-(a vectorised pandas UDF: one xxHash per shingle, then numpy); classes sharing any band key become
+(shingles hashed by Spark, minima taken by numpy a batch at a time); classes sharing any band key become
 candidates, and every candidate pair is verified with its exact Jaccard
 similarity, so reported similarities are exact and no pair below the
 threshold is reported.  A pair with similarity s is missed only when no band
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,24 +48,25 @@ def _hash_params(n_hashes: int, seed: int = 20240601) -> tuple[np.ndarray, np.nd
     return a, b
 
 
-def _signature(shingles, a: np.ndarray, b: np.ndarray) -> list[int]:
-    """MinHash values of one shingle list: each shingle is hashed once with
-    xxHash64, then hash i is the top 32 bits of (a_i * x + b_i) mod 2^64."""
-    x = np.fromiter((xxhash.xxh64_intdigest(s) for s in shingles), dtype=np.uint64, count=len(shingles))
-    v = (np.outer(x, a) + b) >> np.uint64(32)
-    return v.min(axis=0).astype(np.int64).tolist()
+def _signatures(hashes: pd.Series, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """MinHash values of non-empty lists of 64-bit hashes x, one row for each
+    list: the least of the top 32 bits of (a_i * x + b_i) mod 2^64."""
+    x = np.concatenate(hashes.to_numpy()).astype(np.int64).view(np.uint64)
+    starts = np.cumsum([0, *hashes.map(len)])[:-1]
+    least = [np.minimum.reduceat((x * a_i + b_i) >> np.uint64(32), starts) for a_i, b_i in zip(a, b)]
+    return np.stack(least, axis=1).astype(np.int64)
 
 
 def minhash(shingles: Column, n_hashes: int) -> Column:
-    """``n_hashes`` MinHash values of a non-empty shingle array (an
-    Arrow-batched pandas UDF; each shingle is hashed once)."""
+    """``n_hashes`` MinHash values of a non-empty shingle array: Spark hashes
+    each shingle once, and numpy takes the minima of a whole batch."""
     a, b = _hash_params(n_hashes)
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def signature(col: pd.Series) -> pd.Series:
-        return col.map(lambda sh: _signature(sh, a, b))
+    def signature(hashes: pd.Series) -> pd.Series:
+        return pd.Series(list(_signatures(hashes, a, b))) if len(hashes) else pd.Series([], dtype=object)
 
-    return signature(shingles)
+    return signature(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:
@@ -81,14 +81,14 @@ def jaccard(a: Column, b: Column) -> Column:
 
 
 def similar_pairs(docs: DataFrame, key: str, text: str, threshold: float = 0.8,
-                  bands: int = 30, rows: int = 8, shingle_size: int = 3) -> DataFrame:
+                  bands: int = 42, rows: int = 8, shingle_size: int = 3) -> DataFrame:
     """(key_a, key_b, similarity) for pairs of different keys, key_a < key_b,
     with some texts of theirs at Jaccard similarity >= ``threshold``; the
     highest such similarity is reported.
 
-    With the default 30 bands of 8 rows, a pair at similarity 0.8 is found
-    with probability above 0.996 and one at 0.9 misses with probability
-    about 5e-8, while a pair at 0.5 becomes a candidate only 11% of the time
+    With the default 42 bands of 8 rows, a pair at similarity 0.8 is found
+    with probability above 0.999 and one at 0.9 misses with probability
+    about 5e-11, while a pair at 0.5 becomes a candidate only 15% of the time
     (which keeps the exact verification small for templated titles)."""
     checkpoint_dir(docs.sparkSession)
     words = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialdesk.functions.dates import date_of_text, date_text_parts, month_abbreviation
@@ -231,6 +231,28 @@ def latest_study_records(studies: DataFrame, columns: Sequence[str] = STUDY_COLU
     return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in [*others, "loaded_at"]])
 
 
+def running_studies_by_month(records: DataFrame) -> DataFrame:
+    """Studies under way, starting and completing in each calendar month.
+
+    ``records`` has one row per study.  Those without both dates, or completed
+    before the month they start in, are left out.  The window without partitions
+    runs over one row per calendar month, however many studies there are."""
+    start, end = (F.trunc(date_of_text(F.col(c)), "month") for c in ("start", "completion"))
+    dated = records.select(start.alias("start"), end.alias("end")).where("end >= start")
+    events = dated.select(F.inline(F.array(*[
+        F.struct(F.col(date).alias("month"), F.lit(starts).alias("started"), F.lit(1 - starts).alias("completed"))
+        for date, starts in (("start", 1), ("end", 0))])))
+    months = events.groupBy("month").agg(F.sum("started").alias("n_started"), F.sum("completed").alias("n_completed"))
+    order = Window.orderBy("month")
+    known = months.select("*", F.sum(F.col("n_started") - F.col("n_completed")).over(order).alias("after"),
+                          F.lead("month").over(order).alias("next"))
+    filled = known.withColumnRenamed("month", "known").withColumn(
+        "month", F.explode(F.sequence("known", F.coalesce(F.add_months("next", -1), "known"), F.expr("INTERVAL 1 MONTH"))))
+    here = F.col("month") == F.col("known")
+    return filled.select("month", (F.col("after") + F.when(here, F.col("n_completed")).otherwise(0)).alias("n_running"),
+                         *[F.when(here, F.col(c)).otherwise(0).cast("long").alias(c) for c in ("n_started", "n_completed")])
+
+
 def sponsor_completion_trend(studies: DataFrame) -> DataFrame:
     """Completed rows per sponsor and completion year."""
     d = date_of_text(F.col("completion"))
@@ -443,3 +465,14 @@ LATEST_STUDY_RECORDS_SQL = _s(
     "SELECT " + ", ".join(STUDY_COLUMNS) + ", loaded_at FROM ("
     "  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, source_file DESC, line_no DESC) AS rn "
     "  FROM r WHERE id IS NOT NULL) WHERE rn = 1")
+
+RUNNING_STUDIES_BY_MONTH_SQL = f"""
+WITH d AS (SELECT date_trunc('month', {sql_date('start')}) AS a, date_trunc('month', {sql_date('completion')}) AS b
+           FROM ({LATEST_STUDY_RECORDS_SQL})),
+k AS (SELECT a, b, count(*) AS n FROM d WHERE b >= a GROUP BY a, b),
+m AS (SELECT unnest(generate_series((SELECT min(a) FROM k), (SELECT max(b) FROM k), INTERVAL 1 MONTH)) AS month)
+SELECT CAST(month AS DATE) AS month, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_running,
+  CAST(coalesce(sum(n) FILTER (a = month), 0) AS BIGINT) AS n_started,
+  CAST(coalesce(sum(n) FILTER (b = month), 0) AS BIGINT) AS n_completed
+FROM m LEFT JOIN k ON month BETWEEN a AND b GROUP BY month
+"""

@@ -8,7 +8,9 @@ its own table, and the answers are returned together as one long table of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,17 +32,14 @@ def _ranked(df: DataFrame, question: str, label: str) -> DataFrame:
                      F.col(label).cast("string").alias("label"), F.col("n").cast("bigint").alias("n"))
 
 
-def registry_answers(lines: DataFrame, company_lines: DataFrame, out_dir: str, year: int = 2023) -> DataFrame:
-    """Clean once, write the study table, null profile and every answer; return the answers as one long table."""
-    spark = lines.sparkSession
-    base = out_dir.rstrip("/")
-    st.clean_studies(lines).write.mode("overwrite").parquet(f"{base}/studies")
-    studies = spark.read.parquet(f"{base}/studies")
-    companies = ingest_company_list(company_lines, COMPANY_TYPES)
+def answer_questions(studies: DataFrame, companies: DataFrame, year: int, month_suffix: str = "") -> dict[str, DataFrame]:
+    """Every registry question, by name, asked of a written study table.
 
+    The monthly questions take the completion months of ``year``; their names
+    end in ``month_suffix``."""
     chart = st.monthly_chart_series(studies, year)
-    monthly = {f"{s.lower()}_{year}": chart.where(F.col("status") == s) for s in (st.COMPLETED, st.TERMINATED)}
-    answers = {
+    monthly = {s.lower() + month_suffix: chart.where(F.col("status") == s) for s in (st.COMPLETED, st.TERMINATED)}
+    return {
         "study_count": st.study_count(studies).select(
             F.lit("study_count").alias("question"), F.lit(1).alias("position"),
             F.lit(None).cast("string").alias("label"), F.col("n_studies").alias("n")),
@@ -53,6 +52,15 @@ def registry_answers(lines: DataFrame, company_lines: DataFrame, out_dir: str, y
                         F.col("month_abbr").alias("label"), F.col("n").cast("bigint").alias("n"))
            for q, df in monthly.items()},
     }
+
+
+def registry_answers(lines: DataFrame, company_lines: DataFrame, out_dir: str, year: int = 2023) -> DataFrame:
+    """Clean once, write the study table, null profile and every answer; return the answers as one long table."""
+    spark = lines.sparkSession
+    base = out_dir.rstrip("/")
+    st.clean_studies(lines).write.mode("overwrite").parquet(f"{base}/studies")
+    studies = spark.read.parquet(f"{base}/studies")
+    answers = answer_questions(studies, ingest_company_list(company_lines, COMPANY_TYPES), year, f"_{year}")
     extra = {"null_profile": st.null_profile(studies)}
     # The answers are small, independent jobs over the written study table;
     # submitting them from several threads lets Spark run them side by side.
@@ -65,13 +73,24 @@ def registry_answers(lines: DataFrame, company_lines: DataFrame, out_dir: str, y
     return spark.read.parquet(*[f"{base}/answers/{q}" for q in answers]).select(*ANSWER_COLUMNS)
 
 
+def answers_by_year(studies: DataFrame, companies: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The answers for each snapshot_year of a study table partitioned by it,
+    each year's questions reading that year's partition only."""
+    answers = [answer.select(F.lit(year).alias("snapshot_year"), *ANSWER_COLUMNS)
+               for year in years
+               for answer in answer_questions(studies.where(F.col("snapshot_year") == year), companies, year).values()]
+    return reduce(DataFrame.unionByName, answers)
+
+
 def _ranked_sql(question: str, label: str, body_sql: str) -> str:
     return (f"SELECT '{question}' AS question, CAST(row_number() OVER (ORDER BY n DESC, {label} NULLS LAST) AS INTEGER) "
             f"AS position, {label} AS label, n FROM ({body_sql})")
 
 
-REGISTRY_ANSWERS_SQL = f"""
-WITH s AS ({st.CLEAN_STUDIES_SQL}), c AS ({INGEST_COMPANY_LIST_SQL})
+def answers_sql(studies_sql: str, year: int) -> str:
+    """Reference SQL of all answers over the study rows of ``studies_sql``."""
+    return f"""
+WITH s AS ({studies_sql}), c AS ({INGEST_COMPANY_LIST_SQL})
 SELECT 'study_count' AS question, 1 AS position, CAST(NULL AS VARCHAR) AS label, count(*) AS n
   FROM (SELECT DISTINCT id FROM s)
 UNION ALL {_ranked_sql('study_types', 'type', "SELECT type, count(*) AS n FROM s WHERE type IS NOT NULL GROUP BY type")}
@@ -81,10 +100,13 @@ UNION ALL SELECT 'top_non_pharma_sponsors', CAST(row_number() OVER (ORDER BY n D
   SELECT sponsor, count(*) AS n FROM s WHERE sponsor IS NOT NULL
   AND sponsor NOT IN (SELECT Parent_Company FROM c WHERE Parent_Company IS NOT NULL)
   GROUP BY sponsor ORDER BY n DESC, sponsor LIMIT 10)
-UNION ALL SELECT lower(st.status) || '_2023', CAST(m.month AS INTEGER), {MONTH_ABBR_SQL.format(m='m.month')},
+UNION ALL SELECT lower(st.status) || '_{year}', CAST(m.month AS INTEGER), {MONTH_ABBR_SQL.format(m='m.month')},
   CAST(coalesce(c2.n, 0) AS BIGINT)
   FROM (VALUES ('COMPLETED'), ('TERMINATED')) st(status) CROSS JOIN range(1, 13) m(month)
   LEFT JOIN (SELECT status, month(d) AS month, count(*) AS n FROM (
       SELECT status, {sql_date('completion')} AS d FROM s WHERE status IN ('COMPLETED', 'TERMINATED'))
-    WHERE year(d) = 2023 GROUP BY 1, 2) c2 ON c2.status = st.status AND c2.month = m.month
+    WHERE year(d) = {year} GROUP BY 1, 2) c2 ON c2.status = st.status AND c2.month = m.month
 """
+
+
+REGISTRY_ANSWERS_SQL = answers_sql(st.CLEAN_STUDIES_SQL, 2023)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialdesk.operators.relational import group_count
@@ -52,6 +52,35 @@ def write_snapshot_ingest(archives: DataFrame, table_path: str, quarantine_path:
     damaged_archives(back).write.mode("overwrite").parquet(quarantine_path)
 
 
+def write_yearly_studies(snapshot_rows: DataFrame, studies: DataFrame, table_path: str,
+                         years: Sequence[int] = (2021, 2022), current_year: int = 2023) -> None:
+    """Write the snapshots of ``years`` and the current study rows as one table, partitioned by snapshot_year."""
+    old = snapshot_rows.where(F.col("snapshot_year").isin(list(years))).select("snapshot_year", *STUDY_COLUMNS)
+    current = studies.select(F.lit(current_year).alias("snapshot_year"), *STUDY_COLUMNS)
+    old.unionByName(current).write.partitionBy("snapshot_year").parquet(table_path)
+
+
+def study_history(snapshot_rows: DataFrame, current: DataFrame, years: Sequence[int] = (2021, 2022),
+                  current_year: int = 2023) -> DataFrame:
+    """One row per version of each study's record, with the first and last year that hold it.
+
+    A study has at most one record a year, so the windows by id stay small."""
+    others = [c for c in STUDY_COLUMNS if c != "id"]
+    old = snapshot_records(snapshot_rows.where(F.col("snapshot_year").isin(list(years))))
+    now = current.where(F.col("id").isNotNull()).select(F.lit(current_year).alias("snapshot_year"), *STUDY_COLUMNS)
+    records = old.unionByName(now).select("id", F.col("snapshot_year").alias("year"), F.struct(*others).alias("record"))
+    by_year = Window.partitionBy("id").orderBy("year")
+    same = (F.lag("year").over(by_year).isNotNull()) & F.col("record").eqNullSafe(F.lag("record").over(by_year))
+    versions = (records.withColumn("same", same)
+                .withColumn("version", F.count_if(~F.col("same")).over(by_year))
+                .withColumn("latest", F.max("year").over(Window.partitionBy("id")))
+                .groupBy("id", "version").agg(F.first("record").alias("record"), F.min("year").alias("first_year"),
+                                              F.max("year").alias("last_year"), F.first("latest").alias("latest")))
+    return versions.select("id", *[F.col(f"record.{c}").alias(c) for c in others],
+                           F.col("first_year").cast("int"), F.col("last_year").cast("int"),
+                           (F.col("last_year") == F.col("latest")).alias("is_latest"))
+
+
 def snapshot_records(snapshot_rows: DataFrame, columns: Sequence[str] = STUDY_COLUMNS) -> DataFrame:
     """One record per (snapshot_year, non-NULL id): greatest path, then line_no.
 

@@ -8,9 +8,13 @@ read the current result back as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trialdesk.plans.lines import exported_at
 from trialdesk.plans.studies import COMPLETED, STUDY_COLUMNS, clean_studies, is_data_line, study_fields
@@ -18,10 +22,6 @@ from trialdesk.functions.dates import date_of_text
 from trialdesk.sources.tables import REGISTRY_LINES_SCHEMA
 from trialdesk.streaming.sinks import keyed_totals_writer, read_keyed_totals
 
-# How late (after its export time) a delivery may land and still be counted
-# in its export day; state for older days is dropped.
-
-
 def utc_instant(ntz) -> F.Column:
     """The TIMESTAMP instant of a UTC wall-clock TIMESTAMP_NTZ, whatever the
     session time zone (watermarks need TIMESTAMP columns)."""
@@ -50,8 +50,9 @@ def start_clean_studies(lines: DataFrame, table_path: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
-def _start_totals(counts: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (counts.writeStream.outputMode("update").foreachBatch(keyed_totals_writer(path))
+def _start_totals(counts: DataFrame, keys: list[str], path: str, checkpoint: str,
+                  available_now: bool) -> StreamingQuery:
+    writer = (counts.writeStream.outputMode("update").foreachBatch(keyed_totals_writer(path, keys))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
@@ -60,13 +61,13 @@ def start_type_frequencies(lines: DataFrame, path: str, checkpoint: str, availab
     """Running rows per non-NULL study type."""
     studies = clean_studies(lines)
     counts = studies.where(F.col("type").isNotNull()).groupBy("type").agg(F.count(F.lit(1)).alias("n"))
-    return _start_totals(counts, path, checkpoint, available_now)
+    return _start_totals(counts, ["type"], path, checkpoint, available_now)
 
 
 def start_sponsor_counts(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running rows per sponsor (NULL and ``''`` are groups)."""
     counts = clean_studies(lines).groupBy("sponsor").agg(F.count(F.lit(1)).alias("n"))
-    return _start_totals(counts, path, checkpoint, available_now)
+    return _start_totals(counts, ["sponsor"], path, checkpoint, available_now)
 
 
 def start_completed_by_month(lines: DataFrame, path: str, checkpoint: str,
@@ -76,7 +77,7 @@ def start_completed_by_month(lines: DataFrame, path: str, checkpoint: str,
     rows = clean_studies(lines).where((F.col("status") == COMPLETED) & d.isNotNull())
     counts = (rows.select(F.year(d).alias("year"), F.month(d).alias("month"))
               .groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")))
-    return _start_totals(counts, path, checkpoint, available_now)
+    return _start_totals(counts, ["year", "month"], path, checkpoint, available_now)
 
 
 def start_lines_per_hour(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -86,7 +87,7 @@ def start_lines_per_hour(lines: DataFrame, path: str, checkpoint: str, available
     counts = (lines.groupBy(F.window("loaded_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(is_data_line(body)).alias("n_data"))
               .select(F.col("w.start").alias("window_start"), "n_lines", "n_data"))
-    return _start_totals(counts, path, checkpoint, available_now)
+    return _start_totals(counts, ["window_start"], path, checkpoint, available_now)
 
 
 def start_exports_per_day(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -98,7 +99,7 @@ def start_exports_per_day(lines: DataFrame, path: str, checkpoint: str, availabl
     counts = (lines.where(is_data_line(body))
               .groupBy(F.to_date(exported_at(F.col("source_file"))).alias("export_day"))
               .agg(F.count(F.lit(1)).alias("n_data")))
-    return _start_totals(counts, path, checkpoint, available_now)
+    return _start_totals(counts, ["export_day"], path, checkpoint, available_now)
 
 
 def start_late_files(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
@@ -115,6 +116,30 @@ def start_late_files(lines: DataFrame, table_path: str, checkpoint: str, availab
     return _trigger(writer, available_now).start()
 
 
+def status_changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows of one study whose status differs from the row before, however long ago that was."""
+    rows = pd.concat(chunks).sort_values(["loaded_at", "source_file", "line_no", "line_id"])
+    before = rows["status"].shift(fill_value=state.get[0] if state.exists else rows["status"].iloc[0])
+    state.update((rows["status"].iloc[-1],))
+    changed = rows.assign(old_status=before, new_status=rows["status"])[before != rows["status"]]
+    yield changed[["line_id", "id", "old_status", "new_status", "loaded_at"]]
+
+
+def start_status_changes(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """One row per change of a study's status, appended once.
+
+    The state is the last status of each study and is kept for ever.  Deliveries
+    must arrive in order of landing; within a micro-batch rows are put in order."""
+    order = ["loaded_at", "source_file", "line_no", "line_id"]
+    rows = clean_studies(lines, keep=order).where("id != '' AND status != ''").select(*order, "id", "status")
+    changes = rows.groupBy("id").applyInPandasWithState(
+        status_changes, "line_id BIGINT, id STRING, old_status STRING, new_status STRING, loaded_at TIMESTAMP_NTZ",
+        "status STRING", "append", GroupStateTimeout.NoTimeout)
+    writer = (changes.writeStream.format("parquet").outputMode("append")
+              .option("path", table_path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
 def read_table(spark: SparkSession, path: str, columns) -> DataFrame:
     """A streamed table (file sink folder) read back with ``columns``."""
     return spark.read.parquet(path).select(*columns)

@@ -39,17 +39,19 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
 
 
 def run_stream(spark: SparkSession, start: Callable, source_path: str, out: str, checkpoint: str,
-               state_partitions: int | None = None) -> None:
+               state_partitions: int | None = None, files_per_batch: int | None = None) -> None:
     """Run one availableNow pass of a streaming job; call again with the same
-    folders after new files land (or after a stop) to continue."""
+    folders after new files land (or after a stop) to continue.  With
+    ``files_per_batch`` the result is updated after every so many files."""
     session = stream_session(spark, state_partitions)
-    query = start(sj.registry_line_stream(session, source_path), out, checkpoint)
+    query = start(sj.registry_line_stream(session, source_path, files_per_batch), out, checkpoint)
     query.awaitTermination()
 
 
-def _run(spark: SparkSession, folder: str, name: str, start: Callable) -> str:
+def _run(spark: SparkSession, folder: str, name: str, start: Callable, files_per_batch: int | None = None) -> str:
     base = shared_output_dir(spark, name)
-    run_stream(spark, start, table_stream_path(folder, "registry_lines"), f"{base}/out", f"{base}/checkpoint")
+    run_stream(spark, start, table_stream_path(folder, "registry_lines"), f"{base}/out", f"{base}/checkpoint",
+               files_per_batch=files_per_batch)
     return f"{base}/out"
 
 
@@ -61,13 +63,13 @@ def stream_clean_studies(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_type_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Stream running rows per study type; return the final totals."""
-    out = _run(spark, folder, "stream_type_frequencies", sj.start_type_frequencies)
+    out = _run(spark, folder, "stream_type_frequencies", sj.start_type_frequencies, files_per_batch=1)
     return sj.read_totals(spark, out, ["type"], ["n"])
 
 
 def stream_sponsor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream running rows per sponsor; return the final totals."""
-    out = _run(spark, folder, "stream_sponsor_counts", sj.start_sponsor_counts)
+    out = _run(spark, folder, "stream_sponsor_counts", sj.start_sponsor_counts, files_per_batch=1)
     return sj.read_totals(spark, out, ["sponsor"], ["n"])
 
 
@@ -95,6 +97,12 @@ def stream_late_files(spark: SparkSession, folder: str) -> DataFrame:
     return sj.read_table(spark, out, ["source_file", "loaded_at", "exported_at", "lag_hours"])
 
 
+def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every change of a study's status, in the order its lines landed."""
+    out = _run(spark, folder, "stream_status_changes", sj.start_status_changes)
+    return sj.read_table(spark, out, ["line_id", "id", "old_status", "new_status", "loaded_at"])
+
+
 # --- DuckDB reference SQL: each stream's final state as a batch query ------------
 
 _BODY = "regexp_replace(value, '^[\",]+|[\",]+$', '', 'g')"
@@ -119,3 +127,9 @@ STREAM_LATE_FILES_SQL = (
     f"(epoch_us(loaded_at) - epoch_us({_EXPORTED})) / 3600000000.0 AS lag_hours "
     f"FROM (SELECT DISTINCT source_file, loaded_at FROM registry_lines) "
     f"WHERE (epoch_us(loaded_at) - epoch_us({_EXPORTED})) / 3600000000.0 > 24")
+STREAM_STATUS_CHANGES_SQL = with_studies(
+    CLEAN_STUDIES_SQL,
+    "SELECT line_id, id, old_status, status AS new_status, loaded_at FROM ("
+    "SELECT s.line_id, id, status, loaded_at, "
+    "lag(status) OVER (PARTITION BY id ORDER BY loaded_at, source_file, line_no, s.line_id) AS old_status "
+    "FROM s JOIN registry_lines l ON l.line_id = s.line_id WHERE id <> '' AND status <> '') WHERE old_status <> status")
