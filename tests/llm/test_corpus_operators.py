@@ -104,6 +104,15 @@ def test_benchmark_copies_edited_and_not(spark):
     assert contaminated(docs, items.where("false")).count() == 0
 
 
+def test_many_alike_copies_are_all_found(spark):
+    item, short = words("q", 40), words("s", 5)
+    edited = item.replace("q9 ", "new ").replace("q19 ", "new ").replace("q29 ", "new ")
+    rows = [(0, item), (1, short)] + [(i, edited) for i in range(2, 60)] + [(i, f"{short[:-3]} end") for i in range(60, 120)]
+    items = spark.createDataFrame([(10, item), (11, short)], "item_id BIGINT, text STRING")
+    found = contaminated(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), items).collect()
+    assert {r["doc_id"] for r in found} == set(range(120))
+
+
 def test_alignment_equals_plain_dynamic_programming():
     rng = np.random.default_rng(5)
     for _ in range(50):

@@ -1,29 +1,28 @@
 """Benchmark items copied into training documents, also edited or paraphrased.
 
-Every run of four words of an item is a seed.  Documents are read once and only
-the passages around seeds are kept.  Joining passages to items by seed, leaving
-out seeds that are common phrases rather than signs of a copy, gives the pairs
-to compare; Smith-Waterman alignment then scores the longest common stretch,
-allowing for words changed, added and left out.
+Every run of four words of an item is a seed.  Documents are read once, and the
+passages around seeds are compared with every item that has one of those seeds.
+A common phrase brings many items to a passage, so items of which too few words
+occur there to reach the least score are set aside first, which loses no copy.
+Smith-Waterman alignment then scores the longest common stretch, allowing for
+words changed, added and left out.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialdesk.llm.joins import broadcast_if_small
 from trialdesk.llm.shingles import sequence_hashes
 from trialdesk.session import checkpoint_dir
 
 SEED_WORDS = 4
-#: A seed is common if it occurs in so many times more passages than the rarer seeds of its item.
-COMMON_FACTOR = 20
 #: Least share of the score of a perfect copy.
 SIMILARITY = 0.5
 #: Items searched for in one reading of the documents.
@@ -31,6 +30,7 @@ ITEMS_PER_SCAN = 100_000
 
 MATCH, MISMATCH, GAP = 2, -1, 1
 WORD = re.compile(r"[^\W_]+")
+COPIES = "id BIGINT, item_id BIGINT, score DOUBLE, first_word INT, end_word INT"
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -38,10 +38,41 @@ def plain_words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def seeds_of(words: list[str]) -> np.ndarray:
-    """Hashes of all runs of four words; none in a shorter text."""
-    return sequence_hashes([w.encode("utf-8", "replace") for w in words] if len(words) >= SEED_WORDS else [],
-                           SEED_WORDS).view(np.int64)
+def word_codes(words: list[str], length: int = 1) -> np.ndarray:
+    """Hashes of all runs of ``length`` words; none in a shorter text."""
+    return sequence_hashes([w.encode("utf-8", "replace") for w in words] if len(words) >= length else [],
+                           length).view(np.int64)
+
+
+class Items(NamedTuple):
+    """Benchmark items, to be looked up by seed."""
+
+    ids: np.ndarray
+    texts: list[str]
+    codes: np.ndarray  # of the words of all items, one item after the other
+    ends: np.ndarray  # item i has the codes from ends[i] to ends[i + 1]
+    seeds: np.ndarray  # sorted
+    owners: np.ndarray  # the item of each seed
+
+    @classmethod
+    def of(cls, rows: pd.DataFrame) -> Items:
+        """From rows (item_id, item, codes, seeds), at least one."""
+        seeds = np.concatenate(rows["seeds"].to_list())
+        order = np.argsort(seeds, kind="stable")
+        return cls(rows["item_id"].to_numpy(np.int64), rows["item"].to_list(), np.concatenate(rows["codes"].to_list()),
+                   np.cumsum([0, *map(len, rows["codes"])]), seeds[order],
+                   np.repeat(np.arange(len(rows)), [len(s) for s in rows["seeds"]])[order])
+
+    def possible(self, seeds: np.ndarray, words: list[str]) -> np.ndarray:
+        """The items with any of the seeds that can reach the least score in a passage.
+
+        A score is at most the share of the item's words that the passage has."""
+        ranges = zip(np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, "right"))
+        items = np.unique(np.concatenate([self.owners[a:b] for a, b in ranges]))
+        sizes = self.ends[items + 1] - self.ends[items]
+        codes = np.concatenate([self.codes[self.ends[i] : self.ends[i + 1]] for i in items])
+        present = np.add.reduceat(np.isin(codes, word_codes(words)).astype(int), np.cumsum(sizes) - sizes)
+        return items[present >= SIMILARITY * sizes]
 
 
 def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
@@ -69,9 +100,10 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     return best / (MATCH * len(item)), first, last
 
 
-def passages_with(docs: DataFrame, seeds: np.ndarray, margin: int) -> DataFrame:
-    """(id, start, words, seeds): the stretches of documents (id, text) around any of the sorted seeds."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
+def copies_of(docs: DataFrame, items: Items) -> DataFrame:
+    """(id, item_id, score, first_word, end_word): the copy of an item in each passage of documents (id, text)."""
+    shared = docs.sparkSession.sparkContext.broadcast(items)
+    margin = int(np.diff(items.ends).max())
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
@@ -79,27 +111,19 @@ def passages_with(docs: DataFrame, seeds: np.ndarray, margin: int) -> DataFrame:
             found = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 words = plain_words(text)
-                runs = seeds_of(words)
-                place = np.searchsorted(known, runs)
-                hits = np.flatnonzero(known[np.minimum(place, len(known) - 1)] == runs)
+                runs = word_codes(words, SEED_WORDS)
+                place = np.searchsorted(known.seeds, runs)
+                hits = np.flatnonzero(known.seeds[np.minimum(place, len(known.seeds) - 1)] == runs)
                 for group in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1) if len(hits) else []:
                     start = max(0, int(group[0]) - margin)
-                    found.append((doc_id, start, " ".join(words[start : group[-1] + SEED_WORDS + margin]),
-                                  np.unique(runs[group])))
-            yield pd.DataFrame(found, columns=["id", "start", "words", "seeds"])
-
-    return docs.mapInPandas(scan, "id BIGINT, start INT, words STRING, seeds ARRAY<BIGINT>")
-
+                    passage = words[start : group[-1] + SEED_WORDS + margin]
+                    for i in known.possible(np.unique(runs[group]), passage):
+                        score, first, last = align(known.texts[i].split(), passage)
+                        if score >= SIMILARITY:
+                            found.append((doc_id, known.ids[i], score, start + first, start + last))
+            yield pd.DataFrame(found, columns=["id", "item_id", "score", "first_word", "end_word"])
 
-def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Align passages with items."""
-    for batch in batches:
-        rows = []
-        for doc_id, item_id, item, start, words in zip(*(batch[c] for c in ("id", "item_id", "item", "start", "words"))):
-            score, first, last = align(item.split(), words.split())
-            if score >= SIMILARITY:
-                rows.append((doc_id, item_id, score, start + first, start + last))
-        yield pd.DataFrame(rows, columns=["id", "item_id", "score", "first_word", "end_word"])
+    return docs.mapInPandas(scan, COPIES)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -118,30 +142,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         for batch in batches:
             words = [plain_words(t) for t in batch["text"]]
             yield pd.DataFrame({"item_id": batch["item_id"], "item": [" ".join(w) for w in words],
-                                "n_words": [len(w) for w in words], "seeds": [np.unique(seeds_of(w)) for w in words]})
+                                "codes": [word_codes(w) for w in words],
+                                "seeds": [np.unique(word_codes(w, SEED_WORDS)) for w in words]})
 
     items = (benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
-             .mapInPandas(prepare, "item_id BIGINT, item STRING, n_words INT, seeds ARRAY<BIGINT>")
+             .where("item_id IS NOT NULL")
+             .mapInPandas(prepare, "item_id BIGINT, item STRING, codes ARRAY<BIGINT>, seeds ARRAY<BIGINT>")
              .where(F.size("seeds") > 0).checkpoint())
-    size = items.agg(F.count(F.lit(1)).alias("n"), F.max("n_words").alias("longest")).first()
-    scans = -(-size["n"] // items_per_scan)
-    found = spark.createDataFrame([], "id BIGINT, item_id BIGINT, score DOUBLE, first_word INT, end_word INT")
+    scans = -(-items.count() // items_per_scan)
+    found = spark.createDataFrame([], COPIES)
     for scan in range(scans):
-        part = items.where(F.pmod(F.xxhash64("item"), F.lit(scans)) == scan)
-        item_seeds = part.select("item_id", F.explode("seeds").alias("seed"))
-        seeds = np.sort(item_seeds.select("seed").distinct().toPandas()["seed"].to_numpy(np.int64))
-        if not len(seeds):
-            continue
-        passages = passages_with(texts, seeds, size["longest"]).checkpoint()
-        seen = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-        usual = (item_seeds.join(seen, "seed").groupBy("item_id")
-                 .agg(F.percentile_approx("n", 0.25).alias("usual")))
-        rare = (item_seeds.join(seen, "seed").join(usual, "item_id")
-                .where(F.col("n") <= COMMON_FACTOR * F.col("usual")).select("item_id", "seed"))
-        pairs = (passages.select("id", "start", "words", F.explode("seeds").alias("seed"))
-                 .join(broadcast_if_small(rare.checkpoint()), "seed")
-                 .select("id", "start", "words", "item_id").distinct()
-                 .join(broadcast_if_small(part.select("item_id", "item")), "item_id"))
-        found = found.unionByName(pairs.mapInPandas(scored, found.schema))
+        part = items.where(F.pmod(F.xxhash64("item"), F.lit(scans)) == scan).toArrow().to_pandas()
+        if len(part):
+            found = found.unionByName(copies_of(texts, Items.of(part)))
     best = F.max_by(F.struct("score", "first_word", "end_word"), F.struct("score", -F.col("first_word"))).alias("best")
     return found.groupBy("id", "item_id").agg(best).select(F.col("id").alias(id_col), "item_id", "best.*")
