@@ -95,6 +95,14 @@ def test_article_without_its_surroundings():
     assert main_text(None, {}) == main_text("", {}) == main_text("<nav>only a menu</nav>", {}) == ""
 
 
+@pytest.mark.parametrize("hidden", [
+    '<span aria-hidden="true">icon <span>x</span> y</span>', '<p hidden>icon', '<p hidden>icon <b>bold</b></p>',
+    '<a class="x" style="display: none">icon</a>', '<i aria-hidden="true"/>', '<ul><li hidden>icon<li></ul>',
+    '<p><span hidden>icon</p>'])
+def test_text_after_hidden_elements(hidden):
+    assert main_text(f"<body><article><p>one</p>{hidden}<p>two</p>three</article>", {}).split() == ["one", "two", "three"]
+
+
 def test_page_text_is_the_marked_article(spark, data_dir):
     pages = page_articles(spark, f"{data_dir}/sf0.01").join(
         read_table(spark, f"{data_dir}/sf0.01", "pages").select("page_id", "html"), "page_id")

@@ -48,6 +48,16 @@ NOT_ARTICLE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcru
                      "consent", "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter",
                      "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
 
+# An element written as closed at once: <i class="icon"/>.
+EMPTY = re.compile(r"""(?:^|[\s"'])/\s*\Z""")
+BLOCKS = PARTS - {"body", "button", "head", "select"} | {
+    "address", "blockquote", "details", "dl", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr",
+    "ol", "p", "pre", "table", "ul"}
+CELL_ENDS = {"td", "th", "tr", "tbody", "tfoot"}
+# Elements that end without a closing tag where one of these starts.
+ENDED_BY = {"head": BLOCKS | {"body"}, "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+            "tr": CELL_ENDS - {"td", "th"}, "td": CELL_ENDS, "th": CELL_ENDS}
+
 Token = tuple[str, str, int, bool]  # text or "", label of its part, number of its block, in an <article>
 
 
@@ -62,42 +72,76 @@ def never_article(label: str) -> bool:
     return tag in NOT_ARTICLE or any(w in NOT_ARTICLE_NAMES for n in names for w in re.split(r"[-_]+", n))
 
 
+def closed_by_end(tag: str, opened: list[tuple[str, str]]) -> int | None:
+    """Place of the open element that a closing tag ends; one inside a line ends nothing around its block."""
+    for place in range(len(opened) - 1, -1, -1):
+        if opened[place][0] == tag:
+            return place
+        if tag in INLINE and opened[place][0] not in INLINE:
+            return None
+    return None
+
+
+def closed_by_start(tag: str, opened: list[tuple[str, str]]) -> int | None:
+    """Place of the first open element that ends because another starts."""
+    found = None
+    if tag not in INLINE:
+        for place in range(len(opened) - 1, -1, -1):
+            around = opened[place][0]
+            if tag in ENDED_BY.get(around, ()):
+                found = place
+            elif around not in INLINE and around not in ENDED_BY:
+                break
+    return found
+
+
 def tokens(page: str) -> Iterator[Token]:
     """Runs of text and tags, each with the part of the page that it lies in.
 
     A part inside one that never holds article text keeps the outer label, so
     that nothing inside a menu counts as article."""
-    open_parts: list[tuple[str, str]] = []
-    label, block, in_article, at = "", 0, 0, 0
+    opened: list[tuple[str, str]] = []  # all open elements, each with the label of text in it
+    n_open: Counter[str] = Counter()
+    label, block, at = "", 0, 0
+
+    def close_from(place: int) -> str:
+        """Close the elements from a place on; gives the label of text after them."""
+        n_open.subtract(t for t, _ in opened[place:])
+        del opened[place:]
+        return opened[-1][1] if opened else ""
+
     while match := TOKEN.match(page, at):
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
             if match[0][0] != "<" or match[0] == "<":
-                yield match[0], label, block, in_article > 0
+                yield match[0], label, block, n_open["article"] > 0
             continue
         if tag not in INLINE:
             block += 1
         elif tag == "br":
-            yield " ", label, block, in_article > 0
+            yield " ", label, block, n_open["article"] > 0
         if tag in RAW and not match[1]:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-        elif tag in PARTS or (not match[1] and tag not in VOID and HIDDEN.search(match[3])):
-            if not match[1]:
-                mine = "nav.hidden" if HIDDEN.search(match[3]) else part_label(tag, match[3])
-                if not never_article(label):
-                    label = INSET if in_article and never_article(mine) else mine
-                open_parts.append((tag, label))
-                in_article += tag == "article"
-            elif any(tag == t for t, _ in open_parts):
-                while open_parts:
-                    last, _ = open_parts.pop()
-                    in_article -= last == "article"
-                    if last == tag:
-                        break
-                label = open_parts[-1][1] if open_parts else ""
-        yield "", label, block, in_article > 0
+        elif match[1]:
+            if (place := closed_by_end(tag, opened) if n_open[tag] else None) is not None:
+                label = close_from(place)
+        else:
+            if (place := closed_by_start(tag, opened)) is not None:
+                label = close_from(place)
+            if tag in VOID:
+                yield "", label, block, n_open["article"] > 0
+                continue
+            hidden = HIDDEN.search(match[3])
+            if (tag in PARTS or hidden) and not never_article(label):
+                mine = "nav.hidden" if hidden else part_label(tag, match[3])
+                label = INSET if n_open["article"] and never_article(mine) else mine
+            opened.append((tag, label))
+            n_open[tag] += 1
+            if tag not in PARTS and EMPTY.search(match[3]):
+                label = close_from(len(opened) - 1)
+        yield "", label, block, n_open["article"] > 0
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html", training_pages: int = TRAINING_PAGES) -> dict[str, float]:
