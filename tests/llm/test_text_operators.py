@@ -103,6 +103,20 @@ def test_text_after_hidden_elements(hidden):
     assert main_text(f"<body><article><p>one</p>{hidden}<p>two</p>three</article>", {}).split() == ["one", "two", "three"]
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>{}</article>', '<body class="sidebar-left"><div>{}</div>',
+    '<form><nav>menu</nav><main>{}</main></form>', '<form><p>{}</p></form>',
+    '<div style="overflow:hidden" class="overflow-hidden"><p>{}</p></div>', '<article class="post no-comments">{}</article>',
+    '<div class="sidebar-page"><article>{}</article><aside><article>more</article></aside></div>'])
+def test_wrappers_are_no_side_parts(page):
+    assert main_text(page.format("one two three"), {}) == "one two three"
+
+
+def test_articles_in_side_parts_stay_out():
+    page = "<article>one two<div class='comments'><article>nice</article></div></article><aside><article>more</article></aside>"
+    assert main_text(page, {}) == "one two"
+
+
 def test_page_text_is_the_marked_article(spark, data_dir):
     pages = page_articles(spark, f"{data_dir}/sf0.01").join(
         read_table(spark, f"{data_dir}/sf0.01", "pages").select("page_id", "html"), "page_id")

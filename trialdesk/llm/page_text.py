@@ -16,6 +16,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,9 @@ WORD_SCORE = 1.0
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|[^<]+|<""",
                    re.DOTALL)
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+MAY_HIDE = re.compile("hidden|display", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 # Elements whose content is not markup and never text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "title"}
@@ -58,6 +61,11 @@ CELL_ENDS = {"td", "th", "tr", "tbody", "tfoot"}
 ENDED_BY = {"head": BLOCKS | {"body"}, "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
             "tr": CELL_ENDS - {"td", "th"}, "td": CELL_ENDS, "th": CELL_ENDS}
 
+# Names that say what a page has or lacks.
+LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")
+# What shows that a part around it is the page itself and not a side part, the surest first.
+MARKS = {"article": 0, "main": 0, "p": 1}
+
 Token = tuple[str, str, int, bool]  # text or "", label of its part, number of its block, in an <article>
 
 
@@ -67,9 +75,21 @@ def part_label(tag: str, attributes: str) -> str:
     return ".".join([tag, *names])
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element is not shown, by an attribute of its own rather than a word in some value."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+    return (values.get("hidden", "false").lower() != "false" or values.get("aria-hidden", "").lower() == "true"
+            or NOT_SHOWN.search(values.get("style", "")) is not None)
+
+
+@lru_cache(10_000)
 def never_article(label: str) -> bool:
+    """Whether a part is a menu, notice or the like; ``no-sidebar`` tells of a layout, not of a sidebar."""
     tag, *names = label.split(".")
-    return tag in NOT_ARTICLE or any(w in NOT_ARTICLE_NAMES for n in names for w in re.split(r"[-_]+", n))
+    return tag in NOT_ARTICLE or any(w in NOT_ARTICLE_NAMES for n in names if not LAYOUT.match(n)
+                                     for w in re.split(r"[-_]+", n))
 
 
 def closed_by_end(tag: str, opened: list[tuple[str, str]]) -> int | None:
@@ -95,19 +115,38 @@ def closed_by_start(tag: str, opened: list[tuple[str, str]]) -> int | None:
     return found
 
 
-def tokens(page: str) -> Iterator[Token]:
+def tokens(page: str) -> list[Token]:
     """Runs of text and tags, each with the part of the page that it lies in.
 
     A part inside one that never holds article text keeps the outer label, so
-    that nothing inside a menu counts as article."""
+    that nothing inside a menu counts as article.  If that leaves no article or
+    main part at all, the parts around it are wrappers of the page and count as
+    plain ones; so does a form around all paragraphs of a page without either."""
+    around: dict[int, list[dict[int, str]]] = {0: [], 1: []}
+    found = list(read_tokens(page, set(), around))
+    marks = around[0] or around[1]
+    fewest = min(map(len, marks), default=0)
+    wrappers = {at: tag for sides in marks if len(sides) == fewest for at, tag in sides.items()}
+    if not wrappers or (not around[0] and set(wrappers.values()) != {"form"}):
+        return found
+    return list(read_tokens(page, set(wrappers), {0: [], 1: []}))
+
+
+def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int, str]]]) -> Iterator[Token]:
+    """The tokens of a page whose wrappers start at known places.
+
+    Notes in ``around`` the side parts (place and tag) that each mark lies in."""
     opened: list[tuple[str, str]] = []  # all open elements, each with the label of text in it
     n_open: Counter[str] = Counter()
+    sides: dict[int, tuple[int, str]] = {}  # open side parts: depth to place and tag
     label, block, at = "", 0, 0
 
     def close_from(place: int) -> str:
         """Close the elements from a place on; gives the label of text after them."""
         n_open.subtract(t for t, _ in opened[place:])
         del opened[place:]
+        while sides and next(reversed(sides)) >= place:
+            sides.popitem()
         return opened[-1][1] if opened else ""
 
     while match := TOKEN.match(page, at):
@@ -133,10 +172,18 @@ def tokens(page: str) -> Iterator[Token]:
             if tag in VOID:
                 yield "", label, block, n_open["article"] > 0
                 continue
-            hidden = HIDDEN.search(match[3])
-            if (tag in PARTS or hidden) and not never_article(label):
+            hidden = is_hidden(match[3])
+            if tag in PARTS or hidden:
                 mine = "nav.hidden" if hidden else part_label(tag, match[3])
-                label = INSET if n_open["article"] and never_article(mine) else mine
+                side = never_article(mine)
+                if side and (tag == "body" or match.start() in wrappers):
+                    mine, side = "body" if tag in NOT_ARTICLE else tag, False
+                if side:
+                    sides[len(opened)] = match.start(), tag
+                if not never_article(label):
+                    label = INSET if n_open["article"] and side else mine
+            if tag in MARKS:
+                around[MARKS[tag]].append(dict(sides.values()))
             opened.append((tag, label))
             n_open[tag] += 1
             if tag not in PARTS and EMPTY.search(match[3]):
