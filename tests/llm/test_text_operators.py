@@ -117,6 +117,17 @@ def test_articles_in_side_parts_stay_out():
     assert main_text(page, {}) == "one two"
 
 
+def test_plain_parts_of_an_article_are_kept_whatever_their_weight():
+    page = "<article><div>zero</div><p>one</p><div>two</div><p>three</p><div>four</div></article><div>other</div>"
+    assert main_text(page, {"div": -0.9, "article": 1.0}).split() == ["zero", "one", "two", "three", "four"]
+
+
+@pytest.mark.parametrize("page", ["<main>{}</main>", '<div class="content">{}</div>', "<body>{}"])
+def test_adverts_in_mid_text_cut_nothing(page):
+    advert = f'<div class="ad">{"<p>buy this</p>" * 50}</div>'
+    assert main_text(page.format(f"<p>one two</p>{advert}<p>three four five</p>"), {}) == "one two\nthree four five"
+
+
 def test_page_text_is_the_marked_article(spark, data_dir):
     pages = page_articles(spark, f"{data_dir}/sf0.01").join(
         read_table(spark, f"{data_dir}/sf0.01", "pages").select("page_id", "html"), "page_id")

@@ -3,8 +3,9 @@
 A page is read as a sequence of words and tags.  Words score positive where
 pages of known layout keep their article, tags score negative, and so do words
 in parts that hold menus, notices or adverts.  The contiguous run with the
-highest sum, found in one linear scan, is the article; parts inside it that
-are known not to be article text are left out of the result.
+highest sum, found in one linear scan, is the article.  All of its text is kept
+but for parts known not to be article text; those in mid-text cost nothing, so
+that a long advert does not cut the article in two.
 
 The weights come from pages that mark their article with an ``<article>``
 element: for each kind of part, how often its words lie inside it.
@@ -43,7 +44,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 # Elements that divide a page into parts, and parts that never hold article text.
-INSET = "inset"  # the label of such a part inside an article
+INSET = "inset"  # the label of such a part inside an article or main part
 PARTS = {"article", "aside", "body", "button", "dialog", "div", "footer", "form", "head", "header", "main", "menu",
          "nav", "section", "select"}
 NOT_ARTICLE = {INSET, "aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
@@ -66,7 +67,7 @@ LAYOUT = re.compile(r"(?:has|no|with|without)[-_]")
 # What shows that a part around it is the page itself and not a side part, the surest first.
 MARKS = {"article": 0, "main": 0, "p": 1}
 
-Token = tuple[str, str, int, bool]  # text or "", label of its part, number of its block, in an <article>
+Token = tuple[str, str, int, str]  # text or "", label of its part, number of its block, "article", "main" or "" around it
 
 
 def part_label(tag: str, attributes: str) -> str:
@@ -141,6 +142,9 @@ def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int,
     sides: dict[int, tuple[int, str]] = {}  # open side parts: depth to place and tag
     label, block, at = "", 0, 0
 
+    def content() -> str:
+        return "article" if n_open["article"] else "main" if n_open["main"] else ""
+
     def close_from(place: int) -> str:
         """Close the elements from a place on; gives the label of text after them."""
         n_open.subtract(t for t, _ in opened[place:])
@@ -154,12 +158,12 @@ def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int,
         tag = (match[2] or "").lower()
         if not tag:
             if match[0][0] != "<" or match[0] == "<":
-                yield match[0], label, block, n_open["article"] > 0
+                yield match[0], label, block, content()
             continue
         if tag not in INLINE:
             block += 1
         elif tag == "br":
-            yield " ", label, block, n_open["article"] > 0
+            yield " ", label, block, content()
         if tag in RAW and not match[1]:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
@@ -170,7 +174,7 @@ def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int,
             if (place := closed_by_start(tag, opened)) is not None:
                 label = close_from(place)
             if tag in VOID:
-                yield "", label, block, n_open["article"] > 0
+                yield "", label, block, content()
                 continue
             hidden = is_hidden(match[3])
             if tag in PARTS or hidden:
@@ -181,14 +185,14 @@ def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int,
                 if side:
                     sides[len(opened)] = match.start(), tag
                 if not never_article(label):
-                    label = INSET if n_open["article"] and side else mine
+                    label = INSET if content() and side else mine
             if tag in MARKS:
                 around[MARKS[tag]].append(dict(sides.values()))
             opened.append((tag, label))
             n_open[tag] += 1
             if tag not in PARTS and EMPTY.search(match[3]):
                 label = close_from(len(opened) - 1)
-        yield "", label, block, n_open["article"] > 0
+        yield "", label, block, content()
 
 
 def learn_weights(pages: DataFrame, html_col: str = "html", training_pages: int = TRAINING_PAGES) -> dict[str, float]:
@@ -203,10 +207,10 @@ def learn_weights(pages: DataFrame, html_col: str = "html", training_pages: int
         inside, all_words = Counter(), Counter()
         for batch in batches:
             for page in batch["html"]:
-                for text, label, _, in_article in tokens(page):
+                for text, label, _, content in tokens(page):
                     n = len(text.split())
                     all_words[label] += n
-                    inside[label] += n * in_article
+                    inside[label] += n * (content == "article")
         yield pd.DataFrame([(k, inside[k], n) for k, n in all_words.items() if n], columns=["label", "inside", "n"])
 
     found = marked.mapInPandas(count, "label STRING, inside BIGINT, n BIGINT").groupBy("label").agg(
@@ -214,27 +218,49 @@ def learn_weights(pages: DataFrame, html_col: str = "html", training_pages: int
     return {r["label"]: 2 * r["inside"] / r["n"] - 1 for r in found}
 
 
+def token_scores(found: list[Token], weights: dict[str, float]) -> list[float]:
+    """What each token adds to the sum of a run.
+
+    Words in the article, or in the main part of a page without one, count in
+    full whatever their part.  Side parts between two texts of one kind of part
+    are in mid-text and cost nothing."""
+    marked = "article" if any(content == "article" for *_, content in found) else "main"
+    scores, before, kind = [], 0, None
+    for i, (text, label, _, content) in enumerate(found):
+        n = len(text.split())
+        if label == INSET:
+            scores.append(0.0)
+        elif not text:
+            scores.append(TAG_SCORE)
+        elif never_article(label):
+            scores.append(-WORD_SCORE * n)
+        else:
+            scores.append(n * (WORD_SCORE if content == marked else weights.get(label, WORD_SCORE)))
+            if n:
+                if label == kind:
+                    for j in range(before + 1, i):
+                        if never_article(found[j][1]):
+                            scores[j] = 0.0
+                before, kind = i, label
+    return scores
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best region of a page, one per line.
 
     Character references are decoded and white space inside a block becomes
     one space.  An empty page or one without words in article parts gives ''."""
-    def score(label: str) -> float:
-        if label == INSET:  # left out, but no end of the article
-            return 0.0
-        return -WORD_SCORE if never_article(label) else weights.get(label, WORD_SCORE)
-
-    found = [(html.unescape(text), label, block) for text, label, block, _ in tokens(page or "")]
+    found = [(html.unescape(text), *rest) for text, *rest in tokens(page or "")]
     best, best_sum, total, begin = (0, 0), 0.0, 0.0, 0
-    for i, (text, label, _) in enumerate(found):
-        total += score(label) * len(text.split()) if text else TAG_SCORE
+    for i, score in enumerate(token_scores(found, weights)):
+        total += score
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best_sum:
             best, best_sum = (begin, i + 1), total
     blocks: dict[int, list[str]] = {}
-    for text, label, block in found[best[0]:best[1]]:
-        if score(label) > 0:
+    for text, label, block, _ in found[best[0]:best[1]]:
+        if not never_article(label):
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
