@@ -6,13 +6,15 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trialdesk.llm.decontamination import align, contaminated
 from trialdesk.llm.mixing import mix_sources
 from trialdesk.llm.sharding import shard_documents
 from trialdesk.llm.similar_documents import similar_groups
-from trialdesk.llm.url_filter import judge_urls
+from trialdesk.llm.url_filter import BloomCascade, judge_urls
 from trialdesk.llm.vector_search import top_inner_products
 
 
@@ -71,13 +73,14 @@ def test_mix_meets_targets(spark):
     assert ((by_source["taken"] - by_source["mix_target"]).abs() <= 0.02 * by_source["mix_target"] + 3).all()
 
 
-def test_url_rules_and_blocked_hosts(spark):
+@pytest.mark.parametrize("max_listed", [1000, 1])
+def test_url_rules_and_blocked_hosts(spark, max_listed):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/de/")]
     urls = ["http://Shop.com/de/1", "https://a.shop.com/en?x", "http://xcom/de/", "http://bad.org/", "http://good.org/#a",
             None, "no scheme/com/", "http://shop.com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id INT, url STRING")
     blocked = spark.createDataFrame([("bad.org",), ("unseen.org",), (None,)], "host STRING")
-    found = [tuple(r)[1:] for r in judge_urls(pages, rules, blocked).orderBy("page_id").collect()]
+    found = [tuple(r)[1:] for r in judge_urls(pages, rules, blocked, max_listed=max_listed).orderBy("page_id").collect()]
     assert found == [
         ("shop.com", "/de/1", "shop.com/de/", "block"), ("a.shop.com", "/en", "com/", "allow"),
         ("xcom", "/de/", None, "allow"), ("bad.org", "/", None, "block"), ("good.org", "/", None, "allow"),
@@ -91,6 +94,13 @@ def test_cascade_is_exact_beyond_its_first_level(spark):
     assert sorted(r["page_id"] for r in blocked.collect()) == list(range(0, 3000, 10))
 
 
+def test_few_listed_keys_among_many_others(spark):
+    keys = spark.range(20_000).selectExpr("CAST(id AS STRING) AS key", "id < 20 AS listed")
+    cascade = BloomCascade(keys, max_listed=200)
+    assert cascade.complete
+    assert keys.where(cascade.lists(F.col("key")) != F.col("listed")).count() == 0
+
+
 def test_benchmark_copies_edited_and_not(spark):
     item = words("q", 40)
     edited = item.replace("q7 ", "new ").replace("q20 ", "").replace("q31 ", "q31 added ")

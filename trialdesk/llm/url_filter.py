@@ -6,8 +6,10 @@ those others can be found and encoded in a second filter, the listed keys that
 the second one wrongly catches in a third, and so on until none are left.  A key
 is listed exactly if the first level that does not hold it is an even one.
 
-The cascade takes some two bytes a listed key and travels inside the query, so
-URLs are judged where they are read, without a join.
+The cascade travels inside the query, so URLs are judged where they are read,
+without a join.  Its first filter gets the more bits a listed key, the more other
+keys there are, so that few of those pass.  Where a filter would still have to
+hold too many keys, URLs are joined with the lists instead, with the same result.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 
 from trialdesk.session import checkpoint_dir
 
-#: Bits for each key and probes for each lookup in one filter.
+#: Least bits for each key and probes for each lookup in one filter.
 BITS_PER_KEY = 8
 PROBES = 4
-#: Most keys that one cascade may list; it then takes about 32 MB.
+#: Most keys that one filter may hold; it then takes 16 MB, the most for any filter.
 MAX_LISTED = 16_000_000
 
 ALLOW, BLOCK = "allow", "block"
@@ -47,6 +49,14 @@ def probe_bits(key: Column, level: int, size: int) -> list[Column]:
     return [F.pmod(first + second * i, F.lit(size)) for i in range(PROBES)]
 
 
+def filter_bits(held: int, others: int, max_listed: int) -> int:
+    """Size of a filter that lets about as many other keys through as it holds, within the most bits allowed.
+
+    A key passes all probes with a probability of about (probes / bits a key) ** probes."""
+    wanted = held * max(BITS_PER_KEY, PROBES * (others / held) ** (1 / PROBES))
+    return max(64, -(-int(min(wanted, max_listed * BITS_PER_KEY)) // 64) * 64)
+
+
 class BloomCascade:
     """Exact membership of a listed set within a known universe of keys."""
 
@@ -54,14 +64,18 @@ class BloomCascade:
         """``keys``: distinct (key, listed) rows of the whole universe.
 
         Keys themselves stay on the executors; what comes back for each level
-        is its filter, whose size follows the number of keys that it holds."""
+        is its filter, whose size follows the number of keys that it holds.
+        ``complete`` is false, and the cascade of no use, if a filter would have
+        to hold more than ``max_listed``."""
         self.levels: list[tuple[int, Column]] = []
+        self.complete = True
         sides = [keys.where("listed").select("key"), keys.where("not listed").select("key")]
         while size := sides[0].count():
             if size > max_listed:
-                raise ValueError(f"{size} listed keys need more memory than a cascade may take; split the list")
-            bits = max(64, -(-size * BITS_PER_KEY // 64) * 64)
+                self.complete = False
+                break
             level = len(self.levels)
+            bits = filter_bits(size, sides[1].count() if level == 0 else 0, max_listed)
             words = {r["word"]: r["bits"] for r in
                      sides[0].select(F.explode(F.array(*probe_bits(F.col("key"), level, bits))).alias("bit"))
                      .groupBy(F.shiftright("bit", 6).alias("word"))
@@ -98,8 +112,25 @@ def rule_candidates(host: Column, path: Column, rules: list[Rule]) -> Column:
         lambda c: c.isNotNull())))
 
 
+def judged_by_join(parts: DataFrame, rules: list[Rule], blocked_hosts: DataFrame) -> DataFrame:
+    """(..., host, path, rule, verdict) of every URL part row, by joins with the rules and hosts."""
+    known = (parts.sparkSession.createDataFrame([(host + start, verdict == BLOCK) for verdict, host, start in rules],
+                                                "rule STRING, blocks BOOLEAN")
+             .groupBy("rule").agg(F.max("blocks").alias("blocks")))
+    deciding = (parts.select("host", "path").distinct()
+                .select("host", "path", F.posexplode(rule_candidates(F.col("host"), F.col("path"), rules))
+                        .alias("place", "rule"))
+                .join(known, "rule").groupBy("host", "path")
+                .agg(F.min_by(F.struct("rule", "blocks"), "place").alias("found")))
+    hosts = blocked_hosts.select("host").distinct().withColumn("host_blocked", F.lit(True))
+    blocked = F.coalesce("found.blocks", "host_blocked", F.lit(False))
+    return (parts.join(deciding, ["host", "path"], "left").join(hosts, "host", "left")
+            .select(*parts.columns, F.col("found.rule").alias("rule"),
+                    F.when(blocked, F.lit(BLOCK)).otherwise(F.lit(ALLOW)).alias("verdict")))
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], blocked_hosts: DataFrame, url_col: str = "url",
-               id_col: str = "page_id") -> DataFrame:
+               id_col: str = "page_id", max_listed: int = MAX_LISTED) -> DataFrame:
     """(page_id, host, path, rule, verdict) of every page.
 
     The rule with the longest host, then the longest path, decides; ``rule`` is
@@ -119,7 +150,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], blocked_hosts: DataFrame, ur
               .unionByName(blocked_hosts.where("host IS NOT NULL").select(tagged("host", F.col("host")).alias("key"))))
     universe = (asked.withColumn("listed", F.lit(False)).unionByName(listed.withColumn("listed", F.lit(True)))
                 .groupBy("key").agg(F.max("listed").alias("listed"))).checkpoint()
-    cascade = BloomCascade(universe)
+    cascade = BloomCascade(universe, max_listed)
+    if not cascade.complete:
+        return judged_by_join(parts, rules, blocked_hosts)
 
     rule = F.get(F.filter(rule_candidates(F.col("host"), F.col("path"), rules),
                           lambda k: cascade.lists(tagged(ALLOW, k)) | cascade.lists(tagged(BLOCK, k))), 0)
