@@ -51,6 +51,13 @@ def test_weak_parts_count_only_together(spark):
     assert "endpoint:36:60" in spans[4] and spans[5] == ""
 
 
+def test_scope_runs_from_end_to_start(spark):
+    secret, login = "token=" + "ab1." * 75, "user: jdoe"  # made up for the test
+    texts = [f"{secret} {login}", f"{login} {secret}", f"{secret}{' ' * 200}{login}", f"{secret}{' ' * 201}{login}"]
+    spans = [r["spans"] for r in find_credentials(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert ["identifier" in s for s in spans] == [True, True, True, False]
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     scored = document_quality(spark, f"{data_dir}/sf0.01")
     labels = read_table(spark, f"{data_dir}/sf0.01", "labels").select("doc_id", "quality")

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Farthest distance in characters between two parts of one credential.
+#: Most characters between two parts of one credential, from the end of one to the start of the next.
 SCOPE = 200
 
 # Kinds in the order in which spans that start together are listed.
@@ -82,27 +82,29 @@ def weak_spans(text: str, known: list[Span]) -> list[Span]:
     return [span for span, i in zip(found, before) if i < 0 or ends[i] <= span[0]]
 
 
-def near(points: np.ndarray, others: np.ndarray, scope: int) -> np.ndarray:
-    """For each point, whether one of the sorted others lies within scope."""
-    return np.searchsorted(others, points + scope, "right") > np.searchsorted(others, points - scope, "left")
+def near(starts: np.ndarray, ends: np.ndarray, others: np.ndarray, scope: int) -> np.ndarray:
+    """For each span, whether one of those marked in ``others`` lies within scope.
+
+    That is so if more of them start before the end of its scope than end before its beginning."""
+    return (np.searchsorted(np.sort(starts[others]), ends + scope, "right")
+            > np.searchsorted(np.sort(ends[others]), starts - scope, "left"))
 
 
 def linked_spans(texts: list[str], known: list[list[Span]], scope: int) -> list[list[Span]]:
     """The weak parts of each text that complete one another within scope."""
     weak = [weak_spans(text, spans) for text, spans in zip(texts, known)]
     stretch = np.cumsum([0] + [len(t) + 2 * scope + 1 for t in texts])
-    rows = [(stretch[i] + span[0], span[1], i, span)
+    rows = [(stretch[i] + span[0], span[1], i, span, stretch[i] + span[2])
             for i in range(len(texts)) if weak[i] for span in weak[i] + known[i]]
     out: list[list[Span]] = [[] for _ in texts]
     if not rows:
         return out
-    at = np.array([r[0] for r in rows])
+    starts, ends = np.array([r[0] for r in rows]), np.array([r[4] for r in rows])
     kind = np.array([r[1] for r in rows])
     is_id, is_secret = np.isin(kind, (1, 3)), np.isin(kind, (0, 2, 4))
-    ids, secrets = np.sort(at[is_id]), np.sort(at[is_secret])
-    paired = (is_id & near(at, secrets, scope)) | (is_secret & near(at, ids, scope))
+    paired = (is_id & near(starts, ends, is_secret, scope)) | (is_secret & near(starts, ends, is_id, scope))
     kept = paired & np.isin(kind, (3, 4))
-    kept |= (kind == 5) & near(at, np.sort(at[paired]), scope)
+    kept |= (kind == 5) & near(starts, ends, paired, scope)
     for i in np.flatnonzero(kept):
         out[rows[i][2]].append(rows[i][3])
     return out
