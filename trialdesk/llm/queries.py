@@ -17,6 +17,7 @@ from trialdesk.llm.quality import fit_quality, quality_score
 from trialdesk.llm.sharding import shard_documents
 from trialdesk.llm.similar_documents import similar_groups
 from trialdesk.llm.url_filter import ALLOW, BLOCK, hosts_naming, judge_urls
+from trialdesk.llm.vector_copies import vector_copies
 from trialdesk.llm.vector_search import top_inner_products
 from trialdesk.sources.tables import read_table
 
@@ -103,3 +104,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items found in documents."""
     return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to near copies, and which one of each group to keep."""
+    return vector_copies(read_table(spark, folder, "embeddings"))
