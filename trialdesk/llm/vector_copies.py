@@ -36,8 +36,9 @@ UNIT_WIDTH = 5.0
 BLOCK_ROWS = 4096
 #: Crowded cells in whose balls a vector is tried.
 CENTRES_TRIED = 3
-# Rows of a similarity matrix held at once.
+# Rows of a similarity matrix, and linked pairs, that are looked at together.
 SLAB = 512
+PAIRS = 1 << 14
 
 
 def usable(vector: str) -> Column:
@@ -102,49 +103,52 @@ def met_before(near_a: np.ndarray, near_b: np.ndarray, cell: int) -> np.ndarray:
     return (shared & (near_a < cell)[:, :, None]).any(axis=(1, 2))
 
 
-def links_in_cell(rows: pd.DataFrame, cell: int, cosine: float) -> pd.DataFrame:
+def links_in_cell(rows: dict[str, np.ndarray], cell: int, cosine: float) -> Iterator[pd.DataFrame]:
     """(item, other, n): links between different groups, one row for each item and linked group.
 
     ``rows`` are the vectors of one block, or of two that are compared with each other.
     A pair that shares several cells counts in the one with the smallest key."""
-    blocks = rows["block"].to_numpy()
-    first = np.flatnonzero(blocks == blocks.min())
-    second = np.flatnonzero(blocks == blocks.max())
-    units, near = np.stack(rows["unit"].to_numpy()), np.stack(rows["near"].to_numpy())
-    items, groups, copies = (rows[c].to_numpy() for c in ("item", "group", "copies"))
-    found = []
+    blocks, groups, near = rows["block"], rows["group"], rows["near"]
+    first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    others = rows["unit"][second].T
     for start in range(0, len(first), SLAB):
         slab = first[start : start + SLAB]
-        close = (units[slab] @ units[second].T >= cosine) & (groups[slab][:, None] != groups[second])
+        close = (rows["unit"][slab] @ others >= cosine) & (groups[slab][:, None] != groups[second])
         if blocks[first[0]] == blocks[second[0]]:
             close &= slab[:, None] < second
         a, b = np.nonzero(close)
-        for at in range(0, len(a), 1 << 14):
-            i, j = slab[a[at : at + (1 << 14)]], second[b[at : at + (1 << 14)]]
+        for at in range(0, len(a), PAIRS):
+            i, j = slab[a[at : at + PAIRS]], second[b[at : at + PAIRS]]
             new = ~met_before(near[i], near[j], cell)
             i, j = i[new], j[new]
-            part = pd.DataFrame({"item": np.r_[items[i], items[j]], "other": np.r_[groups[j], groups[i]],
-                                 "n": np.r_[copies[j], copies[i]]})
-            found.append(part.groupby(["item", "other"], as_index=False, sort=False)["n"].sum())
-    return pd.concat(found) if found else pd.DataFrame({"item": [], "other": [], "n": []})
+            part = pd.DataFrame({"item": np.r_[rows["item"][i], rows["item"][j]], "other": np.r_[groups[j], groups[i]],
+                                 "n": np.r_[rows["copies"][j], rows["copies"][i]]})
+            yield part.groupby(["item", "other"], as_index=False, sort=False)["n"].sum()
 
 
 def compared(batches: Iterator[pd.DataFrame], cosine: float) -> Iterator[pd.DataFrame]:
     """Search each (cell, low block, high block), whose rows arrive one after another."""
     held, key = [], None
+
+    def search() -> Iterator[pd.DataFrame]:
+        rows = held[0] if len(held) == 1 else {c: np.concatenate([part[c] for part in held]) for c in held[0]}
+        return links_in_cell(rows, key[0], cosine)
+
     for batch in batches:
         if not len(batch):
             continue
+        columns = {c: batch[c].to_numpy() for c in ("block", "group", "item", "copies")}
+        columns |= {c: np.stack(batch[c].to_numpy()) for c in ("unit", "near")}
         keys = batch[["cell", "low", "high"]].to_numpy()
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(batch)]):
             if held and tuple(keys[start]) != key:
-                yield links_in_cell(pd.concat(held), key[0], cosine)
+                yield from search()
                 held = []
-            held.append(batch.iloc[start:end])
+            held.append({c: values[start:end] for c, values in columns.items()})
             key = tuple(keys[start])
     if held:
-        yield links_in_cell(pd.concat(held), key[0], cosine)
+        yield from search()
 
 
 def links_between_groups(rows: DataFrame, members: DataFrame, cosine: float, block_rows: int) -> DataFrame:
