@@ -5,6 +5,8 @@ query vector or finding."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from trialdesk.llm.page_text import learn_weights, page_text
 from trialdesk.llm.quality import fit_quality, quality_score
 from trialdesk.llm.sharding import shard_documents
 from trialdesk.llm.similar_documents import similar_groups
+from trialdesk.llm.token_alignment import token_alignment
 from trialdesk.llm.url_filter import ALLOW, BLOCK, hosts_naming, judge_urls
 from trialdesk.llm.vector_copies import vector_copies
 from trialdesk.llm.vector_search import top_inner_products
@@ -109,3 +112,11 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links to near copies, and which one of each group to keep."""
     return vector_copies(read_table(spark, folder, "embeddings"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document.
+
+    Their files lie in the folder that TOKENIZER_DIR names."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment(read_table(spark, folder, "documents"), *files)
