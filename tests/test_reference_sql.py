@@ -16,6 +16,7 @@ from trialdesk.plans import answers, exports, incremental
 from trialdesk.plans import lines as ln
 from trialdesk.plans import registry_views as views
 from trialdesk.plans import studies as st
+from trialdesk.plans import survival, title_search
 from trialdesk.streaming import runs as stream_runs
 
 TABLES = ["registry_lines", "company_lines", "export_archives"]
@@ -67,6 +68,8 @@ CASES = {
     "sponsor_collaboration_degree": an.SPONSOR_COLLABORATION_DEGREE_SQL,
     "latest_study_records": an.LATEST_STUDY_RECORDS_SQL,
     "running_studies_by_month": an.RUNNING_STUDIES_BY_MONTH_SQL,
+    "study_survival": survival.STUDY_SURVIVAL_SQL,
+    "search_study_titles": title_search.SEARCH_STUDY_TITLES_SQL,
     "registry_answers": answers.REGISTRY_ANSWERS_SQL,
     "partitioned_study_export": exports.PARTITIONED_STUDY_EXPORT_SQL,
     "incremental_study_ingest": incremental.INCREMENTAL_STUDY_INGEST_SQL,

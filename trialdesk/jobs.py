@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialdesk.plans import analysis as an
-from trialdesk.plans import answers, estimates, exports, incremental, models, network, repair, topics
+from trialdesk.plans import answers, estimates, exports, incremental, models, network, repair, survival, title_search, topics
 from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
 from trialdesk.plans import snapshots as sn
@@ -217,11 +217,28 @@ def running_studies_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return an.running_studies_by_month(_latest(spark, folder, ["start", "completion"]))
 
 
+def study_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of studies that still run after so many months, per study type."""
+    return survival.study_survival(_latest(spark, folder, ["type", "status", "start", "completion"]))
+
+
+def search_study_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a search index of all study titles and answer the usual queries from it."""
+    index = shared_output_dir(spark, "title_index")
+    title_search.write_index(_latest(spark, folder, ["study_title"]), index)
+    return title_search.search(spark, index, title_search.USUAL_QUERIES)
+
+
 def repaired_studies(spark: SparkSession, folder: str) -> DataFrame:
     """Write the study table with records joined again that line breaks had split, and return it."""
     return _written(spark, repair.repaired_studies(tables.registry_lines(spark, folder)), "repaired_studies")
 
 
+def match_sponsors_to_parents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sponsor spelling with the parent company that it most likely means."""
+    return co.match_sponsors_to_parents(_studies(spark, folder), _companies(spark, folder))
+
+
 def normalized_non_pharma_sponsors(spark: SparkSession, folder: str) -> DataFrame:
     """Top sponsors by matching key (NFKC, case, spacing) outside the parent list."""
     return an.normalized_non_pharma_sponsors(_studies(spark, folder), _companies(spark, folder))
@@ -267,6 +284,13 @@ def study_history(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, sn.study_history(*_snapshots_and_current(spark, folder)), "study_history")
 
 
+def registered_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Studies held in each status at the start of each month, as the registry knew them then."""
+    landed = tables.registry_lines(spark, folder).agg(F.max("loaded_at"))
+    return sn.registered_status_by_month(sn.ingest_export_archives(tables.export_archives(spark, folder)),
+                                         _studies(spark, folder, keep=LINE_KEYS), landed)
+
+
 def snapshot_study_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct ids per yearly snapshot and in the current export."""
     snapshot_rows = sn.ingest_export_archives(tables.export_archives(spark, folder))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialdesk.functions.names import name_key
+from trialdesk.operators.matching import similar_names
 from trialdesk.operators.relational import (
     group_count,
     join_left_outer,
@@ -85,6 +87,25 @@ def pharma_sponsor_activity(studies: DataFrame, companies: DataFrame) -> DataFra
             .select("parent_company", "n_rows", "n_ids", "n_records", "total_penalty_usd"))
 
 
+def match_sponsors_to_parents(studies: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each sponsor spelling with the parent company that it most likely means.
+
+    Names are compared by their matching keys, and may differ in a tenth of the
+    longer key's characters.  The nearest parent wins; ties go to the one spelled
+    like the sponsor, then to the first in code-point order.  Keys and distances
+    are worked out for distinct names only, ``n`` counts the spelling's rows."""
+    sponsors = (group_count(studies.where(F.col("sponsor").isNotNull()), "sponsor")
+                .withColumn("sponsor_key", name_key("sponsor")).where("sponsor_key != ''"))
+    parents = (parent_names(companies).select(F.col(PARENT).alias("parent_company"))
+               .withColumn("parent_key", name_key("parent_company")).where("parent_key != ''"))
+    near = similar_names(sponsors.select(F.col("sponsor_key").alias("name")), parents.select(F.col("parent_key").alias("name")))
+    found = (sponsors.join(near, F.col("sponsor_key") == F.col("left"))
+             .join(parents, F.col("right") == F.col("parent_key")))
+    order = F.struct("distance", F.col("parent_company") != F.col("sponsor"), "parent_company")
+    return (found.groupBy("sponsor").agg(F.min(order).alias("best"), F.first("n").alias("n"))
+            .select("sponsor", "best.parent_company", "best.distance", "n"))
+
+
 # --- DuckDB reference SQL -----------------------------------------------------
 
 # One CSV field: quoted (doubled quotes inside) or unquoted.

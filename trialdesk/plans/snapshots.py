@@ -144,6 +144,48 @@ def study_changes_between_snapshots(snapshot_rows: DataFrame, current: DataFrame
     return joined.select("id", change.alias("change"))
 
 
+def registered_status_by_month(snapshot_rows: DataFrame, studies: DataFrame, last_landing: DataFrame,
+                               years: Sequence[int] = (2021, 2022)) -> DataFrame:
+    """How many studies the registry held in each status at the start of each month.
+
+    A snapshot's record is known from the start of the following year, a row of
+    ``studies`` (with loaded_at, source_file and line_no) from when it landed; an
+    id's state is its record that became known last.  ``last_landing`` holds the
+    time up to which months are counted, in one row.
+
+    First each id keeps one record a month, the last, so that an id repeated very
+    often has few rows left.  A record then adds one study to its status, and takes
+    one from that of the record before it; sums over time give the numbers held."""
+    first = f"{min(years) + 1}-01-01"
+    old = snapshot_records(snapshot_rows.where(F.col("snapshot_year").isin(list(years))), ["status"]).select(
+        "id", "status", F.to_timestamp_ntz(F.concat(F.col("snapshot_year") + 1, F.lit("-01-01 00:00:00"))).alias("known"),
+        F.lit(0).alias("current"), F.lit("").alias("source_file"), F.lit(0).cast("long").alias("line_no"))
+    new = studies.where(F.col("id").isNotNull()).select(
+        "id", "status", F.col("loaded_at").alias("known"), F.lit(1).alias("current"), "source_file", "line_no")
+    records = old.unionByName(new).withColumn("as_of", F.greatest(F.lit(first).cast("date"), _next_month_start("known")))
+    latest = (records.groupBy("id", "as_of")
+              .agg(F.max(F.struct("known", "current", "source_file", "line_no", "status"))["status"].alias("status")))
+    after = F.lead("as_of").over(Window.partitionBy("id").orderBy("as_of"))
+    changes = latest.withColumn("until", after).select(F.inline(F.array(
+        F.struct(F.col("as_of"), F.col("status"), F.lit(1).alias("change")),
+        F.struct(F.col("until").alias("as_of"), F.col("status"), F.lit(-1).alias("change"))))).where("as_of IS NOT NULL")
+    # From here on there is a row for each status and month.
+    monthly = changes.groupBy("status", "as_of").agg(F.sum("change").alias("change"))
+    by_month = Window.partitionBy("status").orderBy("as_of")
+    held = monthly.select("status", "as_of", F.sum("change").over(by_month).alias("n"), F.lead("as_of").over(by_month).alias("until"))
+    end = F.greatest(F.lit(f"{max(years) + 1}-01-01").cast("date"), _next_month_start("landed"))
+    last = last_landing.toDF("landed").select(F.coalesce(end, F.lit(f"{max(years) + 1}-01-01").cast("date")).alias("last"))
+    months = F.sequence("as_of", F.coalesce(F.add_months("until", -1), "last"), F.expr("INTERVAL 1 MONTH"))
+    return (held.where("n > 0").join(F.broadcast(last), how="cross")
+            .select(F.explode(months).alias("as_of"), "status", "n"))
+
+
+def _next_month_start(moment: str):
+    """The first day of a month that begins at ``moment`` or next after it."""
+    month = F.trunc(moment, "month")
+    return F.when(month.cast("timestamp_ntz") == F.col(moment), month).otherwise(F.add_months(month, 1))
+
+
 def _condition_ids(records: DataFrame) -> DataFrame:
     from trialdesk.plans.studies import condition_tokens
     tokens = condition_tokens(records, keep=["id"], drop_empty_tokens=True)
@@ -202,3 +244,14 @@ SNAPSHOT_STUDY_COUNTS_SQL = (
     "SELECT CAST(snapshot_year AS INTEGER) AS snapshot_year, count(*) AS n_rows, count(DISTINCT id) AS n_ids "
     "FROM (SELECT snapshot_year, id FROM snapshot_rows WHERE snapshot_year IN (2021, 2022) "
     "UNION ALL SELECT 2023, id FROM s) GROUP BY 1")
+
+REGISTERED_STATUS_BY_MONTH_SQL = (
+    f"WITH r AS ({_SNAPSHOT_RECORDS_SQL}), k AS ("
+    "  SELECT id, status, make_timestamp(snapshot_year + 1, 1, 1, 0, 0, 0) AS known, 0 AS cur, '' AS source_file, 0 AS line_no "
+    "  FROM r WHERE snapshot_year IN (2021, 2022) "
+    "  UNION ALL SELECT id, status, loaded_at, 1, source_file, line_no FROM studies WHERE id IS NOT NULL),\n"
+    "d AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2022-01-01', greatest(TIMESTAMP '2023-01-01', "
+    "  (SELECT date_trunc('month', max(loaded_at) - INTERVAL 1 MICROSECOND) + INTERVAL 1 MONTH FROM registry_lines)), "
+    "  INTERVAL 1 MONTH)) AS DATE) AS as_of)\n"
+    "SELECT as_of, status, count(*) AS n FROM (SELECT as_of, id, arg_max(coalesce(status, chr(0)), "
+    "  (known, cur, source_file, line_no)) AS status FROM d JOIN k ON known <= as_of GROUP BY 1, 2) GROUP BY 1, 2")
