@@ -16,7 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialdesk.plans import analysis as an
-from trialdesk.plans import answers, estimates, exports, incremental, models, network, repair, survival, title_search, topics
+from trialdesk.plans import (
+    answers,
+    breaks,
+    condition_sets,
+    estimates,
+    exports,
+    incremental,
+    models,
+    network,
+    repair,
+    subtotals,
+    survival,
+    title_search,
+    topics,
+)
 from trialdesk.plans import companies as co
 from trialdesk.plans import lines as ln
 from trialdesk.plans import snapshots as sn
@@ -222,6 +236,24 @@ def study_survival(spark: SparkSession, folder: str) -> DataFrame:
     return survival.study_survival(_latest(spark, folder, ["type", "status", "start", "completion"]))
 
 
+def condition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all frequent sets of conditions and return the rules that they imply."""
+    sets = condition_sets.frequent_condition_sets(_latest(spark, folder, ["conditions"]))
+    return condition_sets.condition_rules(_written(spark, sets, "condition_sets"))
+
+
+def registry_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Write summaries of the export and return counts with every subtotal from them."""
+    path = shared_output_dir(spark, "registry_summaries")
+    subtotals.add_export(_studies(spark, folder), path)
+    return subtotals.subtotals(spark.read.parquet(path))
+
+
+def sponsor_completion_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a sponsor's rate of completed studies moved to a new level."""
+    return breaks.sponsor_completion_breaks(_latest(spark, folder, ["status", "sponsor", "completion"]))
+
+
 def search_study_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Write a search index of all study titles and answer the usual queries from it."""
     index = shared_output_dir(spark, "title_index")
@@ -357,6 +389,22 @@ def org_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return network.org_pagerank(_studies(spark, folder))
 
 
+def org_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each organisation's community, and its quality beside that of the connected clusters."""
+    base = shared_output_dir(spark, "org_communities")
+    studies = _studies(spark, folder)
+    network.org_communities(studies).write.parquet(f"{base}/communities")
+    found = spark.read.parquet(f"{base}/communities")
+    network.division_quality(studies, {"communities": found, "components": network.org_components(studies)}).write.parquet(
+        f"{base}/modularity")
+    return found
+
+
+def org_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the partners of each organisation work with one another."""
+    return network.org_clustering(_studies(spark, folder))
+
+
 # --- estimates and samples -----------------------------------------------------------------
 
 approx_distinct_studies = _analysis(estimates.approx_distinct_studies)

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialdesk.session import checkpoint_dir
+from trialdesk.session import checkpoint_dir, shared_output_dir
 
 #: Rows of a round's table for each task, so that small graphs take few tasks.
 ROWS_PER_TASK = 250_000
@@ -29,6 +29,14 @@ def _packed(df: DataFrame, rows: int) -> DataFrame:
     return df.coalesce(-(-rows // ROWS_PER_TASK) or 1)
 
 
+def _round_table(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` written as a table of its own.  Unlike a checkpoint it has its true size,
+    where estimates carried from round to round would multiply beyond all bounds."""
+    path = shared_output_dir(df.sparkSession, "graph-round")
+    (df if rows is None else _packed(df, rows)).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _side(vertices: int) -> Callable[[DataFrame], DataFrame]:
     """How a table with a row for each vertex is joined."""
     return F.broadcast if vertices <= BROADCAST_VERTICES else lambda df: df
@@ -118,3 +126,117 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vertex: str = "id", damping:
         if stats["delta"] is None or stats["delta"] < tolerance:
             return ranks.select(F.col("v").alias(vertex), "rank")
     raise RuntimeError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """(v, n_triangles) of every vertex on a triangle of the undirected graph of ``edges`` (a, b).
+
+    Vertices are numbered by their number of links, and each link is looked at
+    only from its lower end.  A vertex then has at most sqrt(2 * links) links to
+    follow, so a hub costs no more than others.  A hub's links are not paired up."""
+    checkpoint_dir(edges.sparkSession)
+    arcs = _both_directions(edges).checkpoint()
+    numbered = (arcs.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("links")).orderBy("links", "v")
+                .select("v", F.monotonically_increasing_id().alias("number")).checkpoint())
+    low, high = (numbered.select(F.col("v").alias(end), F.col("number").alias(name))
+                 for end, name in (("src", "low"), ("dst", "high")))
+    upward = arcs.join(low, "src").join(high, "dst").where("low < high").select("low", "high").checkpoint()
+    other = upward.select("low", F.col("high").alias("higher"))
+    closing = upward.select(F.col("low").alias("high"), F.col("high").alias("higher"))
+    found = upward.join(other, "low").where("high < higher").join(closing, ["high", "higher"])
+    corners = found.select(F.explode(F.array("low", "high", "higher")).alias("number"))
+    return (corners.groupBy("number").agg(F.count(F.lit(1)).alias("n_triangles")).join(numbered, "number")
+            .select("v", "n_triangles"))
+
+
+def modularity(edges: DataFrame, groups: DataFrame) -> float:
+    """How much more weight lies inside the groups (v, group) than chance would put there.
+
+    ``edges`` (a, b, weight) hold each link once; 0.0 without links."""
+    ends = edges.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
+    total = edges.agg(F.sum("weight")).first()[0]
+    if not total:
+        return 0.0
+    inside = ends.where("group_a = group_b").agg(F.sum("weight")).first()[0] or 0
+    held = (ends.select(F.explode(F.array("group_a", "group_b")).alias("group"), "weight")
+            .groupBy("group").agg(F.sum("weight").alias("w")))
+    return inside / total - held.agg(F.sum((F.col("w") / (2.0 * total)) ** 2)).first()[0]
+
+
+def _moved(arcs: DataFrame, members: DataFrame, twice_total: float, turn: int, side: Callable) -> DataFrame:
+    """One round of local moving: members (v, weight, group) join the linked group that gains most.
+
+    Many move at once, and each must still gain whatever the others do.  So a group
+    either takes members in a round or gives them away, and of those with the same
+    way, the ones with most to gain go first: each later one must gain even after
+    the weight of all before it has moved.  The modularity rises in every round."""
+    held = members.groupBy("group").agg(F.sum("weight").alias("held"))
+    takes = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(2)) == 0
+    gives = F.pmod(F.xxhash64("own", F.lit(turn)), F.lit(2)) == 1
+    links = (arcs.join(side(members.select(F.col("v").alias("dst"), "group")), "dst")
+             .groupBy(F.col("src").alias("v"), "group").agg(F.sum("w").alias("w")))
+    # The own group is an option also when no link leads to it.
+    options = (links.unionByName(members.select("v", "group", F.lit(0.0).alias("w")))
+               .groupBy("v", "group").agg(F.sum("w").alias("w"))
+               .join(side(members.select("v", "weight", F.col("group").alias("own"))), "v")
+               .where((F.col("group") == F.col("own")) | (takes & gives)).join(side(held), "group"))
+    at_home = F.col("group") == F.col("own")
+    gain = F.col("w") - F.col("weight") * (F.col("held") - F.when(at_home, F.col("weight")).otherwise(0.0)) / twice_total
+    best = options.groupBy("v", "weight", "own").agg(
+        F.max(F.when(~at_home, F.struct(gain.alias("gain"), "group"))).alias("best"), F.max(F.when(at_home, gain)).alias("stay"))
+    movers = best.select("v", "weight", "own", "best.group", (F.col("best.gain") - F.col("stay")).alias("more")).where("more > 1e-9")
+    first, earlier = (F.desc("more"), "v"), (Window.unboundedPreceding, -1)
+    moved_before = sum(F.coalesce(F.sum("weight").over(Window.partitionBy(c).orderBy(*first).rowsBetween(*earlier)), F.lit(0.0))
+                       for c in ("own", "group"))
+    going = (movers.withColumn("before", moved_before).where(F.col("more") > F.col("weight") * F.col("before") / twice_total + 1e-9)
+             .select("v", F.col("group").alias("next")))
+    return members.join(side(going), "v", "left").select(
+        "v", "weight", F.coalesce("next", "group").alias("group"), F.col("group").alias("own"))
+
+
+def _settled(arcs: DataFrame, members: DataFrame, twice_total: float, max_rounds: int) -> tuple[DataFrame, int]:
+    """Members (v, weight, group) after rounds of local moving, and their number."""
+    members = _round_table(members)
+    n = members.count()
+    recent = [n, n, n]
+    for turn in range(max_rounds):
+        moved = _round_table(_moved(arcs, members, twice_total, turn, _side(n)), n)
+        recent = [*recent[1:], moved.where("group != own").count()]
+        members = moved.drop("own")
+        # Which groups take members changes by chance, so one quiet round says little.
+        if sum(recent) <= n // 50:
+            break
+    return members, n
+
+
+def communities(vertices: DataFrame, edges: DataFrame, vertex: str = "id", max_rounds: int = 12) -> DataFrame:
+    """(vertex, community): groups that are linked more than chance would have it.
+
+    Louvain's method: vertices move to the linked group that raises the modularity
+    most; then groups become the vertices of a smaller graph, until none join.  At
+    last single vertices may move once more, between the groups that have formed.
+    ``edges`` (a, b, weight) hold each undirected link once.  A community is named by
+    its smallest vertex.  Only numbers of moves come to the driver."""
+    names = vertices.select(F.col(vertex).alias("name")).distinct()
+    place = _round_table(names.select("name", F.monotonically_increasing_id().alias("v")))
+    a, b = (place.toDF(end, f"v{end}") for end in "ab")
+    links = edges.where("a != b").join(a, "a").join(b, "b").select("va", "vb", F.col("weight").cast("double").alias("w"))
+    single = _round_table(links.toDF("src", "dst", "w").unionByName(links.select("vb", "va", "w").toDF("src", "dst", "w")))
+    twice_total = single.agg(F.sum("w")).first()[0]
+    weights = single.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("weight"))
+    groups, arcs, joining = weights.select("v", F.col("v").alias("group")), single, bool(twice_total)
+    while joining:
+        own = arcs.groupBy(F.col("src").alias("v")).agg(F.sum("w").alias("weight")).withColumn("group", F.col("v"))
+        # Links inside a group that is now a vertex move with it and are no reason to stay.
+        members, n = _settled(arcs.where("src != dst"), own, twice_total, max_rounds)
+        joining = members.select("group").distinct().count() < n
+        now = members.select(F.col("v").alias("group"), F.col("group").alias("next"))
+        groups = _round_table(groups.join(now, "group").select("v", F.col("next").alias("group")))
+        source, target = (now.toDF(end, f"new_{end}") for end in ("src", "dst"))
+        arcs = _round_table(arcs.join(source, "src").join(target, "dst")
+                            .groupBy(F.col("new_src").alias("src"), F.col("new_dst").alias("dst")).agg(F.sum("w").alias("w")))
+    if twice_total:
+        groups, _ = _settled(single, weights.join(groups, "v"), twice_total, max_rounds)
+    named = place.join(groups.select("v", "group"), "v", "left").withColumn("group", F.coalesce("group", "v"))
+    smallest = named.groupBy("group").agg(F.min("name").alias("community"))
+    return named.join(smallest, "group").select(F.col("name").alias(vertex), "community")
