@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -119,6 +120,27 @@ def test_wrappers_are_no_side_parts(page):
     assert main_text(page.format("one two three"), {}) == "one two three"
 
 
+@pytest.mark.parametrize("name", [
+    "elementor-widget elementor-widget-text-editor", "share-price", "related-work", "notice-board", "banner-story",
+    "comment-analysis", "wp-block-social", "widget"])
+def test_parts_of_an_article_stay_whatever_their_names_recall(name):
+    page = f'<main><article><div class="{name}"><p>one two</p></div></article></main>'
+    assert main_text(page, {}) == "one two"
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "related-posts", "ad slot", "share-buttons", "cookie-notice"])
+def test_side_parts_in_an_article_are_left_out(name):
+    page = f'<article><p>one two</p><div class="{name}"><p>side text</p></div><p>three</p></article>'
+    assert main_text(page, {}) == "one two\nthree"
+
+
+def test_very_many_open_elements_take_little_time():
+    page = "<article><i>" + "<b>" * 20_000 + "<p>x</i>" * 20_000
+    begin = time.process_time()
+    assert main_text(page, {}).count("x") == 20_000
+    assert time.process_time() - begin < 3
+
+
 def test_articles_in_side_parts_stay_out():
     page = "<article>one two<div class='comments'><article>nice</article></div></article><aside><article>more</article></aside>"
     assert main_text(page, {}) == "one two"

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -45,6 +45,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "tt", "u", "var", "wbr"}
 # Elements that divide a page into parts, and parts that never hold article text.
 INSET = "inset"  # the label of such a part inside an article or main part
+NAMED_INSET = "inset.named"  # the same, but only by its class, id or role
 PARTS = {"article", "aside", "body", "button", "dialog", "div", "footer", "form", "head", "header", "main", "menu",
          "nav", "section", "select"}
 NOT_ARTICLE = {INSET, "aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select"}
@@ -52,6 +53,11 @@ NOT_ARTICLE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcru
                      "consent", "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter",
                      "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe", "widget"}
 
+# Words that only say where or how a side part is laid out: ``related-posts``, ``ad-slot``.
+LAYOUT_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "group",
+                "inner", "item", "items", "left", "link", "links", "list", "main", "outer", "page", "panel", "post", "posts",
+                "right", "section", "signup", "site", "slot", "text", "thread", "top", "unit", "wrap", "wrapper"}
+
 # An element written as closed at once: <i class="icon"/>.
 EMPTY = re.compile(r"""(?:^|[\s"'])/\s*\Z""")
 BLOCKS = PARTS - {"body", "button", "head", "select"} | {
@@ -93,27 +99,61 @@ def never_article(label: str) -> bool:
                                      for w in re.split(r"[-_]+", n))
 
 
-def closed_by_end(tag: str, opened: list[tuple[str, str]]) -> int | None:
-    """Place of the open element that a closing tag ends; one inside a line ends nothing around its block."""
-    for place in range(len(opened) - 1, -1, -1):
-        if opened[place][0] == tag:
-            return place
-        if tag in INLINE and opened[place][0] not in INLINE:
-            return None
-    return None
+@lru_cache(10_000)
+def never_in_article(label: str) -> bool:
+    """Whether a part inside an article is none of its text.
+
+    There a name must say nothing else: ``share-buttons`` does, but ``share-price``
+    and ``text-widget-editor`` may well be what the article is about or made with."""
+    tag, *names = label.split(".")
+    words = [set(re.split(r"[-_]+", n)) for n in names]
+    return tag in NOT_ARTICLE or any(w & NOT_ARTICLE_NAMES and w <= NOT_ARTICLE_NAMES | LAYOUT_WORDS for w in words)
+
+
+class OpenElements:
+    """The elements that are open at some place of a page, each with the label of text in it.
+
+    Their places are also kept by tag, so that pages with very many unclosed
+    elements take no longer than others."""
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, str]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []  # places of those that are not part of a line
 
+    def add(self, tag: str, label: str) -> None:
+        self.places[tag].append(len(self.elements))
+        if tag not in INLINE:
+            self.blocks.append(len(self.elements))
+        self.elements.append((tag, label))
 
-def closed_by_start(tag: str, opened: list[tuple[str, str]]) -> int | None:
-    """Place of the first open element that ends because another starts."""
-    found = None
-    if tag not in INLINE:
-        for place in range(len(opened) - 1, -1, -1):
-            around = opened[place][0]
-            if tag in ENDED_BY.get(around, ()):
-                found = place
-            elif around not in INLINE and around not in ENDED_BY:
-                break
-    return found
+    def close_from(self, place: int) -> str:
+        """Close the elements from a place on; gives the label of text after them."""
+        while len(self.elements) > place:
+            tag, _ = self.elements.pop()
+            self.places[tag].pop()
+            if tag not in INLINE:
+                self.blocks.pop()
+        return self.elements[-1][1] if self.elements else ""
+
+    def closed_by_end(self, tag: str) -> int | None:
+        """Place of the element that a closing tag ends; one inside a line ends nothing around its block."""
+        if not self.places[tag]:
+            return None
+        place = self.places[tag][-1]
+        return None if tag in INLINE and self.blocks and place < self.blocks[-1] else place
+
+    def closed_by_start(self, tag: str) -> int | None:
+        """Place of the first element that ends because another starts."""
+        found = None
+        if tag not in INLINE:
+            for place in reversed(self.blocks):
+                around = self.elements[place][0]
+                if tag in ENDED_BY.get(around, ()):
+                    found = place
+                elif around not in ENDED_BY:
+                    break
+        return found
 
 
 def tokens(page: str) -> list[Token]:
@@ -137,21 +177,17 @@ def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int,
     """The tokens of a page whose wrappers start at known places.
 
     Notes in ``around`` the side parts (place and tag) that each mark lies in."""
-    opened: list[tuple[str, str]] = []  # all open elements, each with the label of text in it
-    n_open: Counter[str] = Counter()
+    opened = OpenElements()
     sides: dict[int, tuple[int, str]] = {}  # open side parts: depth to place and tag
     label, block, at = "", 0, 0
 
     def content() -> str:
-        return "article" if n_open["article"] else "main" if n_open["main"] else ""
+        return "article" if opened.places["article"] else "main" if opened.places["main"] else ""
 
     def close_from(place: int) -> str:
-        """Close the elements from a place on; gives the label of text after them."""
-        n_open.subtract(t for t, _ in opened[place:])
-        del opened[place:]
         while sides and next(reversed(sides)) >= place:
             sides.popitem()
-        return opened[-1][1] if opened else ""
+        return opened.close_from(place)
 
     while match := TOKEN.match(page, at):
         at = match.end()
@@ -168,10 +204,10 @@ def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int,
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif match[1]:
-            if (place := closed_by_end(tag, opened) if n_open[tag] else None) is not None:
+            if (place := opened.closed_by_end(tag)) is not None:
                 label = close_from(place)
         else:
-            if (place := closed_by_start(tag, opened)) is not None:
+            if (place := opened.closed_by_start(tag)) is not None:
                 label = close_from(place)
             if tag in VOID:
                 yield "", label, block, content()
@@ -179,19 +215,20 @@ def read_tokens(page: str, wrappers: set[int], around: dict[int, list[dict[int,
             hidden = is_hidden(match[3])
             if tag in PARTS or hidden:
                 mine = "nav.hidden" if hidden else part_label(tag, match[3])
-                side = never_article(mine)
+                side = never_in_article(mine) if content() else never_article(mine)
+                if not side and never_article(mine):
+                    mine = tag
                 if side and (tag == "body" or match.start() in wrappers):
                     mine, side = "body" if tag in NOT_ARTICLE else tag, False
                 if side:
-                    sides[len(opened)] = match.start(), tag
+                    sides[len(opened.elements)] = match.start(), tag
                 if not never_article(label):
-                    label = INSET if content() and side else mine
+                    label = (INSET if hidden or tag in NOT_ARTICLE else NAMED_INSET) if content() and side else mine
             if tag in MARKS:
                 around[MARKS[tag]].append(dict(sides.values()))
-            opened.append((tag, label))
-            n_open[tag] += 1
+            opened.add(tag, label)
             if tag not in PARTS and EMPTY.search(match[3]):
-                label = close_from(len(opened) - 1)
+                label = close_from(len(opened.elements) - 1)
         yield "", label, block, content()
 
 
@@ -199,9 +236,12 @@ def learn_weights(pages: DataFrame, html_col: str = "html", training_pages: int
     """Score of a word by the label of its part: the share of such words that
     lie in an article, from -1 (none) to 1 (all).
 
-    Learnt from a bounded sample of pages with an ``<article>`` element."""
+    Learnt from at most ``training_pages`` different pages with an ``<article>`` element."""
     marked = (pages.select(F.col(html_col).alias("html")).where(F.lower("html").contains("<article"))
-              .orderBy(F.xxhash64("html")).limit(training_pages))
+              .withColumn("hash", F.xxhash64("html")))
+    # The lowest hashes tell where to cut, so that only the pages below the cut are moved.
+    highest = marked.select("hash").distinct().orderBy("hash").limit(training_pages).agg(F.max("hash")).first()[0]
+    sample = marked.where(F.col("hash") <= highest).dropDuplicates(["hash"]).select("html")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inside, all_words = Counter(), Counter()
@@ -213,7 +253,7 @@ def learn_weights(pages: DataFrame, html_col: str = "html", training_pages: int
                     inside[label] += n * (content == "article")
         yield pd.DataFrame([(k, inside[k], n) for k, n in all_words.items() if n], columns=["label", "inside", "n"])
 
-    found = marked.mapInPandas(count, "label STRING, inside BIGINT, n BIGINT").groupBy("label").agg(
+    found = sample.mapInPandas(count, "label STRING, inside BIGINT, n BIGINT").groupBy("label").agg(
         F.sum("inside").alias("inside"), F.sum("n").alias("n")).collect()
     return {r["label"]: 2 * r["inside"] / r["n"] - 1 for r in found}
 
@@ -228,7 +268,7 @@ def token_scores(found: list[Token], weights: dict[str, float]) -> list[float]:
     scores, before, kind = [], 0, None
     for i, (text, label, _, content) in enumerate(found):
         n = len(text.split())
-        if label == INSET:
+        if label in (INSET, NAMED_INSET):
             scores.append(0.0)
         elif not text:
             scores.append(TAG_SCORE)
@@ -251,6 +291,15 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     Character references are decoded and white space inside a block becomes
     one space.  An empty page or one without words in article parts gives ''."""
     found = [(html.unescape(text), *rest) for text, *rest in tokens(page or "")]
+    text = best_region(found, weights)
+    if not text and any(label == NAMED_INSET for _, label, *_ in found):
+        # A page may keep its whole article in a part that is named like a side part.
+        text = best_region([(t, "div" if label == NAMED_INSET else label, *rest) for t, label, *rest in found], weights)
+    return text
+
+
+def best_region(found: list[Token], weights: dict[str, float]) -> str:
+    """The text of the run of tokens with the highest sum, without side parts."""
     best, best_sum, total, begin = (0, 0), 0.0, 0.0, 0
     for i, score in enumerate(token_scores(found, weights)):
         total += score
