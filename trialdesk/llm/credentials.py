@@ -43,7 +43,7 @@ IDENTIFIER = re.compile(
     re.IGNORECASE | re.ASCII)
 RANDOM_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(
-    r"""\b(?:[a-z][a-z0-9+]*://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:-]{3,})""",
+    r"""(?<![a-z0-9+_])[a-z][a-z0-9+]*+://[^\s"'<>]+|\b(?:(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:-]{3,})""",
     re.IGNORECASE | re.ASCII)
 
 SCHEMA = "n_assign BIGINT, n_access BIGINT, n_hex BIGINT, base_sha256 STRING, spans STRING"
