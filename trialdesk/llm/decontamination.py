@@ -1,7 +1,10 @@
 """Benchmark items copied into training documents, also edited or paraphrased.
 
-Every run of four words of an item is a seed.  Documents are read once, and the
-passages around seeds are compared with every item that has one of those seeds.
+Every run of four words of an item is a seed, and so are two pairs of words with
+one word between them, which an edit of every third word leaves whole.  Both kinds
+look alike, so a word added or left out between the pairs changes nothing either.
+Documents are read once, and the passages around seeds are compared with every
+item that has one of those seeds.
 A common phrase brings many items to a passage, so items of which too few words
 occur there to reach the least score are set aside first, which loses no copy.
 Smith-Waterman alignment then scores the longest common stretch, allowing for
@@ -19,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialdesk.llm.shingles import sequence_hashes
+from trialdesk.llm.shingles import mixed, sequence_hashes, word_hashes
 from trialdesk.session import checkpoint_dir
 
 SEED_WORDS = 4
@@ -44,6 +47,17 @@ def word_codes(words: list[str], length: int = 1) -> np.ndarray:
                            length).view(np.int64)
 
 
+def seeds_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of a text and the word at which each starts."""
+    codes = word_hashes([w.encode("utf-8", "replace") for w in words])
+    found = []
+    for offsets in ((0, 1, 2, 3), (0, 1, 3, 4)):
+        n = max(0, len(codes) - offsets[-1])
+        found.append((mixed([codes[i : i + n] for i in offsets]).view(np.int64), np.arange(n)))
+    seeds, starts = map(np.concatenate, zip(*found))
+    return seeds, starts
+
+
 class Items(NamedTuple):
     """Benchmark items, to be looked up by seed."""
 
@@ -111,13 +125,14 @@ def copies_of(docs: DataFrame, items: Items) -> DataFrame:
             found = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 words = plain_words(text)
-                runs = word_codes(words, SEED_WORDS)
-                place = np.searchsorted(known.seeds, runs)
-                hits = np.flatnonzero(known.seeds[np.minimum(place, len(known.seeds) - 1)] == runs)
-                for group in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1) if len(hits) else []:
-                    start = max(0, int(group[0]) - margin)
-                    passage = words[start : group[-1] + SEED_WORDS + margin]
-                    for i in known.possible(np.unique(runs[group]), passage):
+                seeds, starts = seeds_of(words)
+                place = np.searchsorted(known.seeds, seeds)
+                hits = np.flatnonzero(known.seeds[np.minimum(place, len(known.seeds) - 1)] == seeds)
+                hits = hits[np.argsort(starts[hits], kind="stable")]
+                for group in np.split(hits, np.flatnonzero(np.diff(starts[hits]) > margin) + 1) if len(hits) else []:
+                    start = max(0, int(starts[group[0]]) - margin)
+                    passage = words[start : starts[group[-1]] + SEED_WORDS + 1 + margin]
+                    for i in known.possible(np.unique(seeds[group]), passage):
                         score, first, last = align(known.texts[i].split(), passage)
                         if score >= SIMILARITY:
                             found.append((doc_id, known.ids[i], score, start + first, start + last))
@@ -143,7 +158,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             words = [plain_words(t) for t in batch["text"]]
             yield pd.DataFrame({"item_id": batch["item_id"], "item": [" ".join(w) for w in words],
                                 "codes": [word_codes(w) for w in words],
-                                "seeds": [np.unique(word_codes(w, SEED_WORDS)) for w in words]})
+                                "seeds": [np.unique(seeds_of(w)[0]) for w in words]})
 
     items = (benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
              .where("item_id IS NOT NULL")

@@ -16,17 +16,26 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def mixed(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash of the word hashes that stand in a row across the columns, in this order."""
+    total = np.zeros(len(columns[0]), np.uint64)
+    for codes in columns:
+        total = (total ^ codes) * MIX
+        total ^= total >> np.uint64(31)
+    total *= SPREAD
+    return total ^ (total >> np.uint64(29))
+
+
 def sequence_hashes(words: list[bytes], length: int) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` words, in text order.
 
     A shorter text counts as one run; one without words has none."""
     if not words:
         return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    codes = word_hashes(words)
     runs = max(1, len(codes) - length + 1)
-    total = np.zeros(runs, np.uint64)
-    for i in range(min(length, len(codes))):
-        total = (total ^ codes[i : i + runs]) * MIX
-        total ^= total >> np.uint64(31)
-    total *= SPREAD
-    return total ^ (total >> np.uint64(29))
+    return mixed([codes[i : i + runs] for i in range(min(length, len(codes)))])
