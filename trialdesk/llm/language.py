@@ -3,13 +3,14 @@
 Texts are reduced to lower-case letters and single spaces; every run of one,
 two and three characters is hashed into a fixed number of buckets.  The model
 is one matrix, the log probability of each bucket in each language, broadcast
-to the executors; a text's score is the sum of the rows of its buckets.
+to the executors; texts are sparse rows of counts, and their scores the product
+of the two.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,21 +22,34 @@ from trialdesk.llm.samples import labelled_sample
 #: Documents of each language to learn from, and hash buckets for character runs.
 ROWS_PER_LANGUAGE = 1000
 BUCKETS = 1 << 14
+# Characters counted at once.
+PIECE = 1 << 20
+# Texts scored at once.
+ROWS_AT_ONCE = 64
+#: A label is wrong if more than this part of the text is in another language.
+OTHER_LANGUAGE = 0.75
 
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def buckets(text: str | None) -> np.ndarray:
-    """The hash bucket of every character run; empty if the text has no letter."""
+def bucket_counts(text: str | None) -> np.ndarray:
+    """How many character runs of a text fall into each hash bucket; none if it has no letter.
+
+    Long texts are counted in pieces, so memory does not grow with the runs."""
+    counts = np.zeros(BUCKETS, np.int64)
     letters = NOT_LETTERS.sub(" ", (text or "").lower())
     if not any(map(str.isalpha, letters)):
-        return np.zeros(0, np.uint32)
+        return counts
     codes = np.frombuffer(f" {letters.strip()} ".encode("utf-32-le", "replace"), np.uint32)
-    one = codes * np.uint32(2654435761)
-    two = (one[:-1] ^ codes[1:]) * np.uint32(2246822519)
-    three = (two[:-1] ^ codes[2:]) * np.uint32(3266489917)
-    return np.concatenate([one, two, three]) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+    for start in range(0, len(codes), PIECE):
+        part = codes[start : start + PIECE + 2]
+        one = part * np.uint32(2654435761)
+        two = (one[:-1] ^ part[1:]) * np.uint32(2246822519)
+        three = (two[:-1] ^ part[2:]) * np.uint32(3266489917)
+        runs = np.concatenate([one[:PIECE], two[:PIECE], three[:PIECE]]) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+        counts += np.bincount(runs, minlength=BUCKETS)
+    return counts
 
 
 class LanguageModel:
@@ -44,16 +58,53 @@ class LanguageModel:
     def __init__(self, languages: list[str], counts: np.ndarray):
         self.languages = languages
         smoothed = counts + 0.5
-        self.log_prob = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32)
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language, all being equally likely beforehand, and its probability."""
-        found = buckets(text)
-        if not len(found) or not self.languages:
-            return UNDETERMINED, 0.0
-        score = self.log_prob[found].sum(axis=0, dtype=np.float64)
-        best = int(score.argmax())
-        return self.languages[best], float(1 / np.exp(score - score[best]).sum())
+        prob = smoothed / smoothed.sum(axis=0)
+        self.log_prob = np.log(prob)
+        # What a character run of language i scores in language j on average.
+        self.mean_score = prob.T @ self.log_prob
+
+    def score(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each text in each language, and how many character runs it has.
+
+        The texts' bucket counts, a sparse matrix, are multiplied with the model some rows at a time."""
+        scores, runs = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            counts = np.stack([bucket_counts(t) for t in texts[start : start + ROWS_AT_ONCE]])
+            part = slice(start, start + len(counts))
+            row, bucket = np.nonzero(counts)
+            times = counts[row, bucket]
+            runs[part] = counts.sum(axis=1)
+            for i in range(len(self.languages)):
+                scores[part, i] = np.bincount(row, times * self.log_prob[bucket, i], len(counts))
+        return scores, runs
+
+    def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text, all being equally likely beforehand, and its probability."""
+        scores, runs = self.score(texts)
+        return [(self.languages[row.argmax()], float(1 / np.exp(row - row.max()).sum())) if n and len(row)
+                else (UNDETERMINED, 0.0) for row, n in zip(scores, runs)]
+
+    def belongs(self, texts: Sequence[str | None], labels: Sequence[str | None]) -> list[bool]:
+        """Whether each text has a language, and one that its label does not contradict.
+
+        A text in language p scores higher in p than in q, one in q lower, both by a
+        known mean per character run.  Where a text stands between the two tells
+        which part of it is in p.  Text quoted in another language changes nothing,
+        nor does a short text that is like neither."""
+        place = {language: i for i, language in enumerate(self.languages)}
+        result = []
+        for row, n, label in zip(*self.score(texts), labels):
+            if not n or not len(row):
+                result.append(False)
+                continue
+            p, q = int(row.argmax()), place.get(label)
+            if q is None or p == q:
+                result.append(True)
+                continue
+            mean = self.mean_score
+            in_p, in_q = mean[p, p] - mean[p, q], mean[q, p] - mean[q, q]
+            result.append(bool((row[p] - row[q]) / n - in_q < OTHER_LANGUAGE * (in_p - in_q)))
+        return result
 
 
 def fit_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
@@ -68,7 +119,7 @@ def fit_language(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id"
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["label"], batch["text"]):
-                sums[lang] = sums.get(lang, 0) + np.bincount(buckets(text), minlength=BUCKETS)
+                sums[lang] = sums.get(lang, 0) + bucket_counts(text)
         for lang, total in sums.items():
             seen = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
@@ -89,11 +140,22 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang_pred STRING, score DOUBLE")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame(shared.value.predict(texts.tolist()), columns=["lang_pred", "score"])
 
     return predict(text)
 
 
-def identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents whose language can be told, all columns unchanged."""
-    return docs.where(language_of(docs[text_col], model)["lang_pred"] != UNDETERMINED)
+def identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The documents in a language that can be told and is theirs, all columns unchanged.
+
+    Dropped are texts without a letter, and those of which most is in another
+    language than their label says: they would be counted and mixed with texts
+    that they are nothing like.  Labels that are null or unknown to the model
+    contradict nothing; each of several equal rows is judged alike."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def belongs(texts: pd.Series, labels: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.belongs(texts.tolist(), labels.tolist()), dtype=bool)
+
+    return docs.where(belongs(docs[text_col], docs[lang_col]))
