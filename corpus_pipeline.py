@@ -34,7 +34,7 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, for want of a letter."""
+    """Drop documents in which no language can be told, and those surely in another than their label says."""
     return identified(docs, fit_language(docs))
 
 
@@ -59,9 +59,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the target of its source asks for."""
-    mix = mix_sources(docs, SOURCE_WEIGHTS)
-    return (mix.where("mix_copies > 0").withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-            .select(docs.columns))
+    prefix = "mix_"
+    while any(column.lower().startswith(prefix) for column in docs.columns):
+        prefix = f"_{prefix}"
+    copies = F.col(f"{prefix}copies")
+    return (mix_sources(docs, SOURCE_WEIGHTS, prefix=prefix).where(copies > 0)
+            .withColumn(f"{prefix}copy", F.explode(F.sequence(F.lit(1), copies))).select(docs.columns))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
