@@ -23,9 +23,9 @@ from trialdesk.llm.samples import labelled_sample
 ROWS_PER_LANGUAGE = 1000
 BUCKETS = 1 << 14
 # Characters counted at once.
-PIECE = 1 << 20
+PIECE = 1 << 16
 # Texts scored at once.
-ROWS_AT_ONCE = 64
+ROWS_AT_ONCE = 8
 #: A label is wrong if more than this part of the text is in another language.
 OTHER_LANGUAGE = 0.75
 
