@@ -25,6 +25,7 @@ from trialdesk.plans import (
     incremental,
     models,
     network,
+    related_tables,
     repair,
     subtotals,
     survival,
@@ -231,6 +232,18 @@ def running_studies_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return an.running_studies_by_month(_latest(spark, folder, ["start", "completion"]))
 
 
+def studies_running_at_penalty(spark: SparkSession, folder: str) -> DataFrame:
+    """For each enforcement action, the company's studies under way that day."""
+    return co.studies_running_at_penalty(_latest(spark, folder, ["sponsor", "status", "start", "completion"]),
+                                         co.enforcement_actions(tables.company_lines(spark, folder)))
+
+
+def relational_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Write studies, names and links as related tables and return each study's names with their lasting keys."""
+    return related_tables.write_related_tables(_studies(spark, folder, keep=LINE_KEYS), _latest(spark, folder),
+                                               shared_output_dir(spark, "relational_registry"))
+
+
 def study_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Share of studies that still run after so many months, per study type."""
     return survival.study_survival(_latest(spark, folder, ["type", "status", "start", "completion"]))

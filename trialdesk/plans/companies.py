@@ -7,9 +7,10 @@ shuffles both sides otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialdesk.functions.dates import date_of_text
 from trialdesk.functions.names import name_key
 from trialdesk.operators.matching import similar_names
 from trialdesk.operators.relational import (
@@ -18,7 +19,8 @@ from trialdesk.operators.relational import (
     join_not_in,
     sort_by_count,
 )
-from trialdesk.plans.sqltext import with_studies
+from trialdesk.plans.analysis import LATEST_STUDY_RECORDS_SQL
+from trialdesk.plans.sqltext import sql_date, with_studies
 from trialdesk.plans.studies import CLEAN_STUDIES_SQL
 from trialdesk.sources.csv_lines import apply_types, infer_types, parse_csv_lines, select_columns_by_name
 
@@ -42,6 +44,40 @@ def ingest_company_list(lines: DataFrame, types: dict[str, str] | None = None,
     return apply_types(raw, COMPANY_TYPES if types is None else types)
 
 
+def enforcement_actions(lines: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """(line_no, parent_company, action_date) of each company line that has both.
+
+    ``names``, the names in the header line, must be given where lines arrive as a stream."""
+    records = apply_types(parse_csv_lines(lines, names, keep_line_no=True).select("line_no", PARENT, "Action_Date"),
+                          COMPANY_TYPES)
+    return records.dropna(subset=[PARENT, "Action_Date"]).toDF("line_no", "parent_company", "action_date")
+
+
+def studies_running_at_penalty(records: DataFrame, actions: DataFrame) -> DataFrame:
+    """For each enforcement action, the parent company's studies under way that
+    day, and how many of them were terminated.
+
+    ``records`` has one row per study.  Starts and ends are summed by sponsor and
+    day, so the running totals see at most one row per calendar day of a sponsor,
+    however many studies it has."""
+    ended_early = F.coalesce(F.col("status") == "TERMINATED", F.lit(False)).cast("long")
+    dated = records.select("sponsor", ended_early.alias("ended_early"), date_of_text("start").alias("start"),
+                           date_of_text("completion").alias("completion")).where("start <= completion")
+    change = lambda day, sign: F.struct(day.alias("day"), F.lit(sign).cast("long").alias("n"),
+                                        (sign * F.col("ended_early")).alias("ended"))
+    changes = dated.select("sponsor", F.inline(F.array(
+        change(F.col("start"), 1), change(F.date_add("completion", 1), -1))))
+    asked = actions.select(F.col("parent_company").alias("sponsor"), F.col("action_date").alias("day")).distinct()
+    days = (changes.join(asked.select("sponsor").distinct(), "sponsor", "left_semi")
+            .unionByName(asked.withColumns({"n": F.lit(0).cast("long"), "ended": F.lit(0).cast("long")}))
+            .groupBy("sponsor", "day").agg(F.sum("n").alias("n"), F.sum("ended").alias("ended")))
+    so_far = Window.partitionBy("sponsor").orderBy("day")
+    totals = days.select(F.col("sponsor").alias("parent_company"), F.col("day").alias("action_date"),
+                         F.sum("n").over(so_far).alias("n_running"), F.sum("ended").over(so_far).alias("n_terminated"))
+    return actions.join(totals, ["parent_company", "action_date"]).select(
+        "line_no", "parent_company", "action_date", "n_running", "n_terminated")
+
+
 def parent_names(companies: DataFrame) -> DataFrame:
     """Distinct non-NULL parent-company names."""
     return companies.select(F.col(PARENT)).where(F.col(PARENT).isNotNull()).distinct()
@@ -131,6 +167,19 @@ SELECT {_csv_field_sql(0)} AS Company,
 FROM company_lines WHERE line_no <> 1
 """
 
+ENFORCEMENT_ACTIONS_SQL = f"""
+SELECT * FROM (SELECT line_no, {_csv_field_sql(1)} AS parent_company, try_cast({_csv_field_sql(4)} AS DATE) AS action_date
+               FROM company_lines WHERE line_no <> 1) WHERE parent_company IS NOT NULL AND action_date IS NOT NULL
+"""
+
+STUDIES_RUNNING_AT_PENALTY_SQL = f"""
+WITH a AS ({ENFORCEMENT_ACTIONS_SQL}),
+r AS (SELECT sponsor, status, {sql_date('start')} AS d1, {sql_date('completion')} AS d2 FROM ({LATEST_STUDY_RECORDS_SQL}))
+SELECT line_no, parent_company, action_date, count(d1) AS n_running,
+  count(d1) FILTER (status = 'TERMINATED') AS n_terminated
+FROM a LEFT JOIN r ON sponsor = parent_company AND action_date BETWEEN d1 AND d2 GROUP BY ALL
+"""
+
 
 def _with_both(body: str) -> str:
     return with_studies(CLEAN_STUDIES_SQL, f", c AS ({INGEST_COMPANY_LIST_SQL})\n{body}")

@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from trialdesk.plans.companies import enforcement_actions
 from trialdesk.plans.lines import exported_at
 from trialdesk.plans.studies import COMPLETED, STUDY_COLUMNS, clean_studies, is_data_line, study_fields
 from trialdesk.functions.dates import date_of_text
-from trialdesk.sources.tables import REGISTRY_LINES_SCHEMA
+from trialdesk.sources.tables import COMPANY_LINES_SCHEMA, REGISTRY_LINES_SCHEMA
 from trialdesk.streaming.sinks import keyed_totals_writer, read_keyed_totals
 
+#: Days after an action against a sponsor in which its studies are reported.
+ALERT_DAYS = 90
+#: Keys over which each sponsor's studies are spread.
+ALERT_SPREAD = 16
+PENALTY_ALERT_COLUMNS = ["line_id", "company_line_no", "id", "parent_company", "action_date", "loaded_at"]
+
+
 def utc_instant(ntz) -> F.Column:
     """The TIMESTAMP instant of a UTC wall-clock TIMESTAMP_NTZ, whatever the
     session time zone (watermarks need TIMESTAMP columns)."""
@@ -37,6 +45,11 @@ def registry_line_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
+def company_line_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Company-file lines landing as Parquet files under ``path`` (a folder or a glob)."""
+    return spark.readStream.schema(COMPANY_LINES_SCHEMA).parquet(path)
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
@@ -140,6 +153,34 @@ def start_status_changes(lines: DataFrame, table_path: str, checkpoint: str, ava
     return _trigger(writer, available_now).start()
 
 
+def start_penalty_alerts(lines: DataFrame, company_lines: DataFrame, company_columns: list[str], table_path: str,
+                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """One row per study line that lands within ``ALERT_DAYS`` after an action
+    against its sponsor, appended once.
+
+    Lines must arrive in order of landing and company lines in order of their
+    dates; either stream may run ahead.  Watermarks on both let a row go as soon as
+    nothing to come can match it.  A sponsor's studies are spread over several keys,
+    each of which gets the few actions."""
+    acted = utc_instant(F.col("action_date").cast("timestamp_ntz"))
+    actions = (enforcement_actions(company_lines, company_columns)
+               .select(F.col("line_no").alias("company_line_no"), "parent_company", "action_date", acted.alias("acted"),
+                       F.explode(F.sequence(F.lit(0), F.lit(ALERT_SPREAD - 1))).alias("part"))
+               .withWatermark("acted", "1 second"))
+    studies = (clean_studies(lines, keep=["line_id", "loaded_at"]).where("sponsor IS NOT NULL")
+               .select("line_id", "id", "sponsor", "loaded_at", utc_instant(F.col("loaded_at")).alias("landed"),
+                       F.pmod(F.hash("line_id"), F.lit(ALERT_SPREAD)).alias("study_part"))
+               .withWatermark("landed", "1 second"))
+    # Days can differ in length between time zones: a day more to keep state, and the exact time to match.
+    in_reach = F.expr(f"landed >= acted AND landed <= acted + INTERVAL '{ALERT_DAYS + 1}' DAY")
+    exact = F.unix_micros("landed") - F.unix_micros("acted") <= ALERT_DAYS * 86_400_000_000
+    alerts = studies.join(actions, (F.col("sponsor") == F.col("parent_company")) & (F.col("study_part") == F.col("part"))
+                          & in_reach & exact)
+    writer = (alerts.select(PENALTY_ALERT_COLUMNS).writeStream.format("parquet").outputMode("append")
+              .option("path", table_path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
 def read_table(spark: SparkSession, path: str, columns) -> DataFrame:
     """A streamed table (file sink folder) read back with ``columns``."""
     return spark.read.parquet(path).select(*columns)

@@ -14,9 +14,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialdesk.plans.companies import ENFORCEMENT_ACTIONS_SQL
 from trialdesk.plans.sqltext import sql_date, with_studies
 from trialdesk.plans.studies import _HEADER_SQL, CLEAN_STUDIES_SQL, STUDY_TYPE_FREQUENCIES_SQL
 from trialdesk.session import shared_output_dir
+from trialdesk.sources.csv_lines import read_header
+from trialdesk.sources.tables import company_lines
 from trialdesk.streaming import jobs as sj
 
 
@@ -103,6 +106,22 @@ def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return sj.read_table(spark, out, ["line_id", "id", "old_status", "new_status", "loaded_at"])
 
 
+def run_penalty_alerts(spark: SparkSession, lines_path: str, company_path: str, company_columns: list[str], out: str,
+                       checkpoint: str) -> None:
+    """One availableNow pass of both streams; call again with the same folders to continue."""
+    session = stream_session(spark)
+    sj.start_penalty_alerts(sj.registry_line_stream(session, lines_path), sj.company_line_stream(session, company_path),
+                            company_columns, out, checkpoint).awaitTermination()
+
+
+def stream_penalty_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream an alert for each study line landing soon after an action against its sponsor."""
+    base = shared_output_dir(spark, "stream_penalty_alerts")
+    run_penalty_alerts(spark, table_stream_path(folder, "registry_lines"), table_stream_path(folder, "company_lines"),
+                       read_header(company_lines(spark, folder)), f"{base}/out", f"{base}/checkpoint")
+    return sj.read_table(spark, f"{base}/out", sj.PENALTY_ALERT_COLUMNS)
+
+
 # --- DuckDB reference SQL: each stream's final state as a batch query ------------
 
 _BODY = "regexp_replace(value, '^[\",]+|[\",]+$', '', 'g')"
@@ -133,3 +152,9 @@ STREAM_STATUS_CHANGES_SQL = with_studies(
     "SELECT s.line_id, id, status, loaded_at, "
     "lag(status) OVER (PARTITION BY id ORDER BY loaded_at, source_file, line_no, s.line_id) AS old_status "
     "FROM s JOIN registry_lines l ON l.line_id = s.line_id WHERE id <> '' AND status <> '') WHERE old_status <> status")
+STREAM_PENALTY_ALERTS_SQL = with_studies(
+    CLEAN_STUDIES_SQL,
+    f", a AS ({ENFORCEMENT_ACTIONS_SQL})\n"
+    "SELECT s.line_id, a.line_no AS company_line_no, s.id, parent_company, action_date, loaded_at "
+    "FROM s JOIN registry_lines l ON l.line_id = s.line_id JOIN a ON sponsor = parent_company "
+    "AND loaded_at BETWEEN CAST(action_date AS TIMESTAMP) AND CAST(action_date AS TIMESTAMP) + INTERVAL 90 DAY")
