@@ -61,6 +61,14 @@ def test_shards_are_even_and_keep_groups(spark):
     assert (small.groupby(small["doc_id"] // 3)["shard"].nunique() > 1).sum() <= 8
 
 
+def test_host_with_very_many_labels(spark):
+    host = "a." * 10_000 + "shop.com"
+    pages = spark.createDataFrame([(1, f"http://{host}/de/1"), (2, f"http://{host}/en")], "page_id INT, url STRING")
+    rules = [("block", "shop.com", "/de/"), ("allow", "com", "/")]
+    found = judge_urls(pages, rules, spark.createDataFrame([], "host STRING")).orderBy("page_id").collect()
+    assert [(r.host == host, r.rule, r.verdict) for r in found] == [(True, "shop.com/de/", "block"), (True, "com/", "allow")]
+
+
 def test_mix_meets_targets(spark):
     rng = np.random.default_rng(1)
     rows = [(i, str(rng.choice(["a", "b", "c", "d"])), words("x", int(rng.integers(0, 60)))) for i in range(400)]

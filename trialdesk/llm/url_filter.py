@@ -101,15 +101,13 @@ class BloomCascade:
 def rule_candidates(host: Column, path: Column, rules: list[Rule]) -> Column:
     """Every ``host/path`` a rule could have to fit a URL, the longest first.
 
-    Those are the host and its parent domains, each with the starts of the
-    path that are as long as some rule's."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    lengths = sorted({len(start) for _, _, start in rules}, reverse=True)
-    return F.flatten(F.transform(domains, lambda d: F.filter(
-        F.array(*[F.when(F.length(path) >= n, F.concat(d, F.substring(path, 1, n))) for n in lengths]),
-        lambda c: c.isNotNull())))
+    Those are the end of the host and the start of the path with as many labels
+    and characters as some rule has, so a host may have any number of parents."""
+    labels = F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+    shapes = sorted({(domain.count(".") + 1, len(start)) for _, domain, start in rules}, reverse=True)
+    fitting = [F.when((labels >= n) & (F.length(path) >= size),
+                      F.concat(F.substring_index(host, ".", -n), F.substring(path, 1, size))) for n, size in shapes]
+    return F.filter(F.array(*fitting).cast("array<string>"), lambda c: c.isNotNull())
 
 
 def judged_by_join(parts: DataFrame, rules: list[Rule], blocked_hosts: DataFrame) -> DataFrame:
