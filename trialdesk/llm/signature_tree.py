@@ -14,7 +14,7 @@ import numpy as np
 FANOUT = 16
 BITS = 2048
 #: Pairs of nodes tested at a time.
-SLICE = 1 << 15
+SLICE = 1 << 13
 
 
 def overlaps_enough(shared, a, b, percent: int):
@@ -22,16 +22,22 @@ def overlaps_enough(shared, a, b, percent: int):
     return 100 * shared >= percent * (a + b - shared)
 
 
+def bitmap(found: np.ndarray) -> np.ndarray:
+    """The bits that the elements of one set set."""
+    flags = np.zeros(BITS, np.uint8)
+    flags[found.view(np.uint64) % np.uint64(BITS)] = 1
+    return np.packbits(flags).view(np.uint64)
+
+
 class SignatureTree:
     """Levels of nodes from the sets themselves up to a single root."""
 
     def __init__(self, sets: list[np.ndarray]):
         sizes = np.array([len(s) for s in sets])
-        flags = np.zeros((len(sets), BITS), np.uint8)
-        for row, found in zip(flags, sets):
-            row[found.view(np.uint64) % np.uint64(BITS)] = 1
+        bits = np.stack([bitmap(found) for found in sets])
         # Elements beyond the first on a bit: that many more can be shared than bits are.
-        self.levels = [(np.packbits(flags, axis=1).view(np.uint64), sizes, sizes, sizes - flags.sum(axis=1))]
+        extra = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        self.levels = [(bits, sizes, sizes, extra)]
         while len(self.levels[-1][1]) > 1:
             bits, least, most, extra = self.levels[-1]
             starts = np.arange(0, len(least), FANOUT)

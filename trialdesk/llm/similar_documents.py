@@ -35,6 +35,8 @@ SIMILARITY = 75
 ROUTES = 48
 #: Shingles of the items of one block; a task compares two blocks.
 BLOCK_SHINGLES = 1 << 21
+#: Texts whose shingles are held at once on their way out of a task.
+TEXTS_AT_ONCE = 500
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -47,14 +49,22 @@ def item_of(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches cut into short ones."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start : start + TEXTS_AT_ONCE]
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """For each document (id, text) its item, the size of its shingle set and its routes."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):
                 found = shingle_set(text)
-                rows.append((doc_id, item_of(found), len(found), found[:ROUTES].view(np.int64)))
+                # A copy, as a view would keep the whole set in memory.
+                rows.append((doc_id, item_of(found), len(found), found[:ROUTES].view(np.int64).copy()))
             yield pd.DataFrame(rows, columns=["id", "item", "n", "routes"])
 
     return docs.mapInPandas(scan, "id BIGINT, item BIGINT, n BIGINT, routes ARRAY<BIGINT>")
@@ -63,7 +73,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(item, hashes) of the wanted items (item, id), from the text of one document each."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingle_set(t) for t in batch["text"]]
             yield pd.DataFrame({"item": [item_of(s) for s in sets], "hashes": [s.view(np.int64) for s in sets]})
 
