@@ -5,6 +5,7 @@ double counting."""
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import pandas as pd
@@ -78,6 +79,20 @@ def test_status_changes_after_restarts(spark, data_dir, waves, scratch):
     assert bag(got) == bag(stream_status_changes(spark, os.path.join(data_dir, "sf0.01"))) != Counter()
 
 
+def test_status_changes_of_many_studies_over_replayed_batches(spark, scratch):
+    # Made-up studies: each changes in the second batch, which is replayed, and is left alone by the third.
+    write = sj.status_changes_writer(os.path.join(scratch, "out"), os.path.join(scratch, "statuses"))
+    studies = spark.range(200_000).selectExpr("id AS line_id", "'f' AS source_file", "id AS line_no", "concat('S', id) AS id")
+    began = time.monotonic()
+    for batch_id, status in [(0, "RECRUITING"), (1, "COMPLETED"), (1, "COMPLETED"), (2, "COMPLETED")]:
+        landed = f"TIMESTAMP_NTZ'2023-01-01 00:00:00' + make_interval(0, 0, 0, {batch_id})"
+        batch = studies.selectExpr("*", f"'{status}' AS status", f"{landed} AS loaded_at")
+        write(batch, batch_id)
+    assert time.monotonic() - began < 60  # a call of Python for each study takes minutes
+    got = sj.read_table(spark, os.path.join(scratch, "out"), sj.STATUS_CHANGE_COLUMNS)
+    assert got.groupBy("old_status", "new_status").count().collect() == [("RECRUITING", "COMPLETED", 200_000)]
+
+
 def test_totals_carry_over_to_the_next_volume(spark, scratch):
     write = keyed_totals_writer(scratch, ["k"], batches=2)
     # Made-up running totals: each batch updates one or two keys.

@@ -8,21 +8,22 @@ read the current result back as a batch DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trialdesk.plans.companies import enforcement_actions
 from trialdesk.plans.lines import exported_at
 from trialdesk.plans.studies import COMPLETED, STUDY_COLUMNS, clean_studies, is_data_line, study_fields
 from trialdesk.functions.dates import date_of_text
 from trialdesk.sources.tables import COMPANY_LINES_SCHEMA, REGISTRY_LINES_SCHEMA
-from trialdesk.streaming.sinks import keyed_totals_writer, read_keyed_totals
+from trialdesk.streaming.sinks import keyed_totals_writer, read_keyed_totals, read_totals_before
 
+#: The order in which a study's rows landed.
+LANDING_ORDER = ["loaded_at", "source_file", "line_no", "line_id"]
+STATUS_CHANGE_COLUMNS = ["line_id", "id", "old_status", "new_status", "loaded_at"]
 #: Days after an action against a sponsor in which its studies are reported.
 ALERT_DAYS = 90
 #: Keys over which each sponsor's studies are spread.
@@ -129,27 +130,39 @@ def start_late_files(lines: DataFrame, table_path: str, checkpoint: str, availab
     return _trigger(writer, available_now).start()
 
 
-def status_changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The rows of one study whose status differs from the row before, however long ago that was."""
-    rows = pd.concat(chunks).sort_values(["loaded_at", "source_file", "line_no", "line_id"])
-    before = rows["status"].shift(fill_value=state.get[0] if state.exists else rows["status"].iloc[0])
-    state.update((rows["status"].iloc[-1],))
-    changed = rows.assign(old_status=before, new_status=rows["status"])[before != rows["status"]]
-    yield changed[["line_id", "id", "old_status", "new_status", "loaded_at"]]
+def status_changes_writer(table_path: str, statuses_path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes one batch's changes of status under
+    ``table_path`` and the last status of its studies, as running totals, under ``statuses_path``."""
+    save_statuses = keyed_totals_writer(statuses_path, ["id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        if batch_id:
+            earlier = read_totals_before(batch.sparkSession, statuses_path, batch_id, ["id"], ["status"])
+            # Without a landing time these come first.
+            rows = batch.unionByName(earlier.join(batch.select("id").distinct(), "id", "left_semi"),
+                                     allowMissingColumns=True)
+        by_id = Window.partitionBy("id").orderBy(*[F.col(c).asc_nulls_first() for c in LANDING_ORDER])
+        rows = (rows.select("*", F.lag("status").over(by_id).alias("old_status"),
+                            F.lead("status").over(by_id).isNull().alias("is_last"))
+                .where("line_id IS NOT NULL AND (is_last OR old_status != status)").persist())
+        changes = rows.where("old_status != status").withColumnRenamed("status", "new_status")
+        changes.select(STATUS_CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        save_statuses(rows.where("is_last").select("id", "status"), batch_id)
+        rows.unpersist()
+
+    return write
 
 
 def start_status_changes(lines: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """One row per change of a study's status, appended once.
-
-    The state is the last status of each study and is kept for ever.  Deliveries
-    must arrive in order of landing; within a micro-batch rows are put in order."""
-    order = ["loaded_at", "source_file", "line_no", "line_id"]
-    rows = clean_studies(lines, keep=order).where("id != '' AND status != ''").select(*order, "id", "status")
-    changes = rows.groupBy("id").applyInPandasWithState(
-        status_changes, "line_id BIGINT, id STRING, old_status STRING, new_status STRING, loaded_at TIMESTAMP_NTZ",
-        "status STRING", "append", GroupStateTimeout.NoTimeout)
-    writer = (changes.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint))
+    """One row per change of a study's status, written once.
+
+    The last status of each study is kept for ever, beside the stream's progress in
+    ``checkpoint``.  Deliveries must arrive in order of landing; within a
+    micro-batch rows are put in order."""
+    rows = clean_studies(lines, keep=LANDING_ORDER).where("id != '' AND status != ''").select(*LANDING_ORDER, "id", "status")
+    writer = (rows.writeStream.foreachBatch(status_changes_writer(table_path, f"{checkpoint}/last_statuses"))
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 

@@ -103,7 +103,7 @@ def stream_late_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every change of a study's status, in the order its lines landed."""
     out = _run(spark, folder, "stream_status_changes", sj.start_status_changes)
-    return sj.read_table(spark, out, ["line_id", "id", "old_status", "new_status", "loaded_at"])
+    return sj.read_table(spark, out, sj.STATUS_CHANGE_COLUMNS)
 
 
 def run_penalty_alerts(spark: SparkSession, lines_path: str, company_path: str, company_columns: list[str], out: str,

@@ -50,3 +50,10 @@ def read_keyed_totals(spark: SparkSession, path: str, keys: Sequence[str], value
     log = spark.read.parquet(path)
     volume = max(int(re.search(r"/volume=(\d+)/", file)[1]) for file in log.inputFiles())
     return _latest(log.where(F.col("volume") == volume), keys, values)
+
+
+def read_totals_before(spark: SparkSession, path: str, batch_id: int, keys: Sequence[str], values: Sequence[str],
+                       batches: int = BATCHES_PER_VOLUME) -> DataFrame:
+    """The totals as they were before a batch after the first, also when that batch is replayed."""
+    log = spark.read.parquet(f"{path.rstrip('/')}/volume={(batch_id - 1) // batches}")
+    return _latest(log.where(F.col("batch_id") < batch_id), keys, values)
