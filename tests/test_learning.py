@@ -61,6 +61,15 @@ def test_near_duplicates_on_built_rows(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    # Made-up texts of 12 words and their first 10: 8 of 10 shingles are shared.
+    words = "array_join(transform(sequence(1, {}), i -> concat('w', i, 'x', id)), ' ')"
+    texts = spark.range(20_000).selectExpr("id", f"{words.format(12)} AS title")
+    texts = texts.unionByName(spark.range(20_000).selectExpr("id + 20000 AS id", f"{words.format(10)} AS title"))
+    found = similar_pairs(texts, "id", "title").selectExpr("key_b - key_a AS apart", "similarity")
+    assert found.groupBy("apart", "similarity").count().collect() == [(20_000, 0.8, 20_000)]
+
+
 def test_near_duplicate_titles_against_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     rows = [(r.id, r.study_title) for r in jobs.clean_studies(spark, folder).collect()]

@@ -1,26 +1,26 @@
-"""Near-duplicate detection with word shingles, MinHash and banding (LSH).
-
-Texts with the same shingle set are first collapsed into one class, so exact
-copies cost nothing extra.  Each class gets ``bands * rows`` MinHash values
-(shingles hashed by Spark, minima taken by numpy a batch at a time); classes sharing any band key become
-candidates, and every candidate pair is verified with its exact Jaccard
-similarity, so reported similarities are exact and no pair below the
-threshold is reported.  A pair with similarity s is missed only when no band
-matches, with probability (1 - s^rows)^bands.
+"""Near-duplicate texts by word shingles, found exactly with prefix filtering.
+
+Two texts that share most of their shingles also share one of the first few, if
+all texts list theirs in the same order.  With the rarest first, such a shingle
+joins few texts.  How rare a shingle is comes from a table of counts of fixed
+size, in which shingles with equal remainders count together: that can cost
+time, but no pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from trialdesk.session import checkpoint_dir
 
 # Pieces between characters that are neither letters nor decimal digits.
 NON_WORD_PATTERN = r"[^\p{L}\p{Nd}]+"
+WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+#: Length of the table of counts.
+COUNTS = 2**18
 
 
 def words_of(col) -> Column:
@@ -28,94 +28,59 @@ def words_of(col) -> Column:
     return F.filter(F.split(F.lower(col), NON_WORD_PATTERN), lambda w: w != F.lit(""))
 
 
-def word_shingles(words, size: int = 3) -> Column:
-    """Distinct runs of ``size`` consecutive words of a word array (the whole
-    word list when shorter), sorted; an empty array when there are no words."""
-    words = F.col(words) if isinstance(words, str) else words
-    n = F.size(words)
-    runs = F.transform(F.sequence(F.lit(0), F.greatest(n - size, F.lit(0))),
-                       lambda i: F.array_join(F.slice(words, i + 1, size), " "))
-    whole = F.array(F.array_join(words, " "))
-    return (F.when(n == 0, F.array().cast("array<string>"))
-            .when(n < size, whole).otherwise(F.array_sort(F.array_distinct(runs))))
-
-
-def _hash_params(n_hashes: int, seed: int = 20240601) -> tuple[np.ndarray, np.ndarray]:
-    """Odd multipliers and offsets of a multiply-shift hash family."""
-    rng = np.random.default_rng(seed)
-    a = rng.integers(0, np.iinfo(np.int64).max, size=n_hashes, dtype=np.int64).astype(np.uint64) | np.uint64(1)
-    b = rng.integers(0, np.iinfo(np.int64).max, size=n_hashes, dtype=np.int64).astype(np.uint64)
-    return a, b
-
-
-def _signatures(hashes: pd.Series, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """MinHash values of non-empty lists of 64-bit hashes x, one row for each
-    list: the least of the top 32 bits of (a_i * x + b_i) mod 2^64."""
-    x = np.concatenate(hashes.to_numpy()).astype(np.int64).view(np.uint64)
-    starts = np.cumsum([0, *hashes.map(len)])[:-1]
-    least = [np.minimum.reduceat((x * a_i + b_i) >> np.uint64(32), starts) for a_i, b_i in zip(a, b)]
-    return np.stack(least, axis=1).astype(np.int64)
-
+def word_shingles(words: Column, size: int = 3) -> Column:
+    """Distinct 64-bit hashes of the runs of ``size`` consecutive words of a word array
+    (of the whole word list when shorter)."""
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, size), " "))))
 
-def minhash(shingles: Column, n_hashes: int) -> Column:
-    """``n_hashes`` MinHash values of a non-empty shingle array: Spark hashes
-    each shingle once, and numpy takes the minima of a whole batch."""
-    a, b = _hash_params(n_hashes)
+    # Inside an array the words are a variable of the function, so a text is split once and not for each run.
+    return F.flatten(F.transform(F.array(words), hashes))
 
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def signature(hashes: pd.Series) -> pd.Series:
-        return pd.Series(list(_signatures(hashes, a, b))) if len(hashes) else pd.Series([], dtype=object)
 
-    return signature(F.transform(shingles, lambda s: F.xxhash64(s)))
+def shingle_counts(texts: DataFrame, shingles: str) -> np.ndarray:
+    """How many shingles of all texts have each remainder by ``COUNTS``."""
+    found = (texts.select(F.explode(shingles).alias("s")).groupBy(F.pmod("s", F.lit(COUNTS)).alias("at"))
+             .agg(F.count(F.lit(1)).alias("n")).toPandas())
+    counts = np.zeros(COUNTS, dtype=np.int64)
+    counts[found["at"].to_numpy(dtype=np.int64)] = found["n"]
+    return counts
 
 
-def band_keys(signature: Column, bands: int, rows: int) -> Column:
-    """One key per band: a hash of the band number and its ``rows`` values."""
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                       lambda b: F.xxhash64(b, F.slice(signature, b * rows + 1, rows)))
+def rarest_first(texts: DataFrame, shingles: str, counts: np.ndarray) -> DataFrame:
+    """The rows with the non-empty array ``shingles`` in one order for all texts, rare ones first."""
 
+    def ordered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            flat, sizes = np.concatenate(batch[shingles].to_numpy()), batch[shingles].map(len).to_numpy()
+            order = np.lexsort((flat, counts[flat % COUNTS], np.repeat(np.arange(len(sizes)), sizes)))
+            batch[shingles] = np.split(flat[order], np.cumsum(sizes)[:-1])
+            yield batch
 
-def jaccard(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two arrays taken as sets."""
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    return texts.mapInPandas(ordered, texts.schema)
 
 
-def similar_pairs(docs: DataFrame, key: str, text: str, threshold: float = 0.8,
-                  bands: int = 42, rows: int = 8, shingle_size: int = 3) -> DataFrame:
-    """(key_a, key_b, similarity) for pairs of different keys, key_a < key_b,
+def similar_pairs(docs: DataFrame, key: str, text: str, threshold: float = 0.8, shingle_size: int = 3) -> DataFrame:
+    """(key_a, key_b, similarity) for all pairs of different keys, key_a < key_b,
     with some texts of theirs at Jaccard similarity >= ``threshold``; the
-    highest such similarity is reported.
-
-    With the default 42 bands of 8 rows, a pair at similarity 0.8 is found
-    with probability above 0.999 and one at 0.9 misses with probability
-    about 5e-11, while a pair at 0.5 becomes a candidate only 15% of the time
-    (which keeps the exact verification small for templated titles)."""
-    checkpoint_dir(docs.sparkSession)
-    words = (docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
-             .select(F.col(key).alias("k"), words_of(F.col(text)).alias("words")))
-    with_sets = (words.select("k", word_shingles("words", shingle_size).alias("sh"))
-                 .where(F.size("sh") > 0).distinct()
-                 .withColumn("cls", F.sha2(F.array_join("sh", "\u001f"), 256)))
-    # Written once (reliable checkpoint): members, candidates and the exact
-    # check all read it.
-    with_sets = with_sets.checkpoint(eager=True)
-    members = with_sets.select("cls", "k")
-    classes = with_sets.select("cls", "sh").dropDuplicates(["cls"])
-    signed = classes.select("cls", minhash(F.col("sh"), bands * rows).alias("sig"))
-    keyed = signed.select("cls", F.posexplode(band_keys(F.col("sig"), bands, rows)).alias("band", "bkey"))
+    highest such similarity is reported."""
+    texts = (docs.where(F.col(key).isNotNull() & F.lower(text).rlike(WORD_CHARACTER))
+             .select(F.col(key).alias("k"), F.lower(text).alias("text")))
+    shingled = lambda rows: rows.select("k", word_shingles(words_of("text"), shingle_size).alias("sh"))
+    ordered = rarest_first(shingled(texts.distinct()), "sh", shingle_counts(shingled(texts), "sh"))
+    # Similar sets share at least this part of the larger one, so one of the shingles before it is shared too.
+    # The small number keeps products like 0.8 * 15 from being rounded up.
+    first = F.size("sh") - F.ceil(F.size("sh") * threshold - 1e-9).cast("int") + 1
+    keyed = ordered.select("k", "sh", F.posexplode(F.slice("sh", F.lit(1), first)).alias("at", "s"))
     a, b = keyed.alias("a"), keyed.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bkey") == F.col("b.bkey"))
-                         & (F.col("a.cls") < F.col("b.cls")))
-                  .select(F.col("a.cls").alias("c1"), F.col("b.cls").alias("c2")).distinct())
-    s1, s2 = classes.alias("s1"), classes.alias("s2")
-    class_pairs = (candidates.join(s1, F.col("c1") == F.col("s1.cls")).join(s2, F.col("c2") == F.col("s2.cls"))
-                   .select("c1", "c2", jaccard(F.col("s1.sh"), F.col("s2.sh")).alias("similarity"))
-                   .where(F.col("similarity") >= threshold))
-    same_class = classes.select(F.col("cls").alias("c1"), F.col("cls").alias("c2"), F.lit(1.0).alias("similarity"))
-    m1, m2 = members.alias("m1"), members.alias("m2")
-    pairs = (class_pairs.unionByName(same_class)
-             .join(m1, F.col("c1") == F.col("m1.cls")).join(m2, F.col("c2") == F.col("m2.cls"))
-             .where(F.col("m1.k") != F.col("m2.k"))
-             .select(F.least("m1.k", "m2.k").alias("key_a"), F.greatest("m1.k", "m2.k").alias("key_b"),
-                     "similarity"))
-    return pairs.groupBy("key_a", "key_b").agg(F.max("similarity").cast("double").alias("similarity"))
+    size_a, size_b = F.size("a.sh"), F.size("b.sh")
+    # If this is the first shingle that they share, they share no more than the shorter rest.
+    most = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
+    shared = F.array_intersect("a.sh", "b.sh")
+    similarity = F.size(shared) / (size_a + size_b - F.size(shared))
+    pairs = (a.join(b, (F.col("a.s") == F.col("b.s")) & (F.col("a.k") < F.col("b.k"))
+                    & (most >= (size_a + size_b - most) * threshold - 1e-9)
+                    & (similarity >= threshold) & (F.get(shared, F.lit(0)) == F.col("a.s")))
+             .select(F.col("a.k").alias("key_a"), F.col("b.k").alias("key_b"), similarity.alias("similarity")))
+    return pairs.groupBy("key_a", "key_b").agg(F.max("similarity").alias("similarity"))
