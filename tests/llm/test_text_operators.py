@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trialdesk.llm.credentials import find_credentials
 from trialdesk.llm.language import UNDETERMINED, fit_language, identified, language_of
 from trialdesk.llm.page_text import learn_weights, main_text, page_text
-from trialdesk.llm.quality import fit_quality, quality_score
+from trialdesk.llm.quality import MEASURES, fit_quality, quality_score
 from trialdesk.llm.queries import document_languages, document_quality, page_articles
 from trialdesk.sources.tables import read_table
 
@@ -67,6 +67,19 @@ def test_quality_of_held_out_documents(spark, data_dir):
     assert n > 50 and right > 0.95
 
 
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    # Made-up texts of 1 to 12,000 letters; a tenth of them counts as bad.
+    rows = spark.range(12_000).selectExpr("id AS doc_id", "repeat('a', CAST(id + 1 AS INT)) AS text",
+                                          "CAST(id >= 1200 AS INT) AS quality")
+    model = fit_quality(rows, rows)
+    lengths = np.arange(1, 12_001) / 10
+    at = MEASURES.index("word_length")
+    assert abs(model.centre[at] - np.median(lengths)) <= 0.1
+    assert abs(model.scale[at] - lengths.std()) < 1e-6
+    predicted = rows.select("quality", (quality_score("text", model) >= 0.5).cast("int").alias("predicted"))
+    assert predicted.where("quality != predicted").count() <= 2
+
+
 def test_quality_without_labels_is_undecided(spark):
     labels = spark.createDataFrame([(0, None), (1, 1)], "doc_id BIGINT, quality INT")
     odd = docs(spark, [None, "", "a b c"])

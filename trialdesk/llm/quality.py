@@ -15,14 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialdesk.llm.samples import labelled_sample
-
-#: Labelled documents of each kind to learn from, and pairs drawn for each of them.
-ROWS_PER_LABEL = 4000
+#: Pairs for each labelled document of the commoner kind, on average.
 PAIRS_PER_ROW = 10
+#: Quantiles may be off by this share of all labelled documents.
+QUANTILE_ERROR = 1e-5
 
 MEASURES = ("log_words", "distinct_words", "repeated_next_words", "distinct_lines", "word_length",
             "capitals", "digits", "symbols", "exclamations", "words_without_letters")
@@ -67,51 +68,64 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(self.threshold - self.strengths(rows), -500, 500)))
 
 
-def bradley_terry(better: np.ndarray, worse: np.ndarray, penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
-    """Weights that minimise the penalised logistic loss of the differences (Newton's method)."""
-    gap = better - worse
-    weights = np.zeros(gap.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = penalty * weights - gap.T @ lost / len(gap)
-        curve = (gap * (lost * (1 - lost))[:, None]).T @ gap / len(gap) + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights
+def labelled_pairs(rows: DataFrame, counts: dict[int, int], pairs_per_row: int) -> DataFrame:
+    """(gap): the differences of measures, good less bad, for pairs of one good and one bad document.
+
+    Documents are dealt to cells by their ids, and those of a cell are paired.  The rarer kind goes to
+    several cells each, so that a cell holds about ``pairs_per_row`` of both however uneven the labels are."""
+    rare, common = sorted(counts, key=counts.get)
+    cells = max(1, counts[common] // pairs_per_row)
+    copies = {common: 1, rare: max(1, round(pairs_per_row * cells / counts[rare]))}
+    good, bad = (rows.where(F.col("label") == label)
+                 .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies[label]))))
+                 .select(F.pmod(F.xxhash64("id", "copy"), F.lit(cells)).alias("cell"), F.array(*MEASURES).alias(name))
+                 for label, name in ((1, "good"), (0, "bad")))
+    return good.join(bad, "cell").select(F.zip_with("good", "bad", lambda g, b: g - b).alias("gap"))
+
+
+def bradley_terry(pairs: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Weights that minimise the penalised logistic loss of the differences ``gap``."""
+    won = pairs.select(array_to_vector("gap").alias("features"), F.lit(1.0).alias("label"))
+    return LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty,
+                              tol=1e-9).fit(won).coefficients.toArray()
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",
-                text_col: str = "text", rows_per_label: int = ROWS_PER_LABEL,
-                pairs_per_row: int = PAIRS_PER_ROW) -> QualityModel:
-    """Learn from labels 1 (good) and 0 (bad) of a bounded sample of documents.
+                text_col: str = "text", pairs_per_row: int = PAIRS_PER_ROW) -> QualityModel:
+    """Learn from all documents with label 1 (good) or 0 (bad).
 
     Null labels and texts are left out.  Without documents of both kinds
     nothing can be compared, and the model gives every text a score of 0.5."""
-    known = labels.where(F.col(label_col).isin(0, 1))
-    sample = labelled_sample(docs, known, label_col, rows_per_label, id_col, text_col)
+    known = (labels.where(F.col(label_col).isin(0, 1))
+             .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct())
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "row": [measures(t) for t in batch["text"]]})
-
-    found = sample.mapInPandas(measure, "label INT, row ARRAY<DOUBLE>").toPandas()
-    width = len(MEASURES)
-    if found["label"].nunique() < 2:
+            found = pd.DataFrame([measures(t) for t in batch["text"]], columns=MEASURES, dtype=float)
+            yield found.assign(id=batch["id"].to_numpy())
+
+    schema = ", ".join([*(f"{m} DOUBLE" for m in MEASURES), f"id {texts.schema['id'].dataType.simpleString()}"])
+    # Only the measures are joined with the labels, so no text is shuffled.
+    rows = texts.mapInPandas(measure, schema).join(known, "id").persist()
+    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(counts) < 2:
+        rows.unpersist()
+        width = len(MEASURES)
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    rows = np.stack(found["row"].to_numpy())
-    rows = rows[order := np.lexsort(rows.T)]  # the order of collected rows can differ between runs
-    good = found["label"].to_numpy()[order] == 1
-    centre, scale = np.median(rows, axis=0), rows.std(axis=0)
-    model = QualityModel(centre, np.where(scale > 0, scale, 1.0), np.zeros(width), 0.0)
-    scaled = np.clip((rows - model.centre) / model.scale, -8, 8)
-    rng = np.random.default_rng(0)
-    pairs = pairs_per_row * max(good.sum(), (~good).sum())
-    weights = bradley_terry(rng.choice(scaled[good], pairs), rng.choice(scaled[~good], pairs))
-    strengths = np.sort(scaled @ weights)
-    bad = int((~good).sum())
-    return QualityModel(model.centre, model.scale, weights, float(strengths[bad - 1 : bad + 1].mean()))
+    centre = np.array(rows.approxQuantile(list(MEASURES), [0.5], QUANTILE_ERROR))[:, 0]
+    scale = np.array(rows.agg(*[F.stddev_pop(m) for m in MEASURES]).first())
+    scale = np.where(scale > 0, scale, 1.0)
+    scaled = rows.select("id", "label", *[
+        F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (F.col(m) - float(c)) / float(s))).alias(m)
+        for m, c, s in zip(MEASURES, centre, scale)])
+    weights = bradley_terry(labelled_pairs(scaled, counts, pairs_per_row))
+    strength = sum(F.col(m) * float(w) for m, w in zip(MEASURES, weights))
+    # The strengths on both sides of the border, if there are as many below it as bad documents.
+    places = [(counts[0] + side) / sum(counts.values()) for side in (-0.5, 0.5)]
+    border = scaled.select(strength.alias("strength")).approxQuantile("strength", places, QUANTILE_ERROR)
+    rows.unpersist()
+    return QualityModel(centre, scale, weights, float(np.mean(border)))
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
